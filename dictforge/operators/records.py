@@ -75,6 +75,11 @@ def split_children(latest: DataFrame) -> DataFrame:
         *[F.col(f"_occ.{n}").alias(n) for _, n in GROUP_FIELDS], *AUDIT_FIELDS)
 
 
+def _field_at(name: str):
+    """A one-argument lambda reading field ``name`` of the occurrence at position i."""
+    return lambda i: F.col("_m")[i][name]
+
+
 def assemble_records(base: DataFrame, children: DataFrame) -> DataFrame:
     """Rebuild the parallel arrays from child rows, each value at its position.
 
@@ -87,7 +92,7 @@ def assemble_records(base: DataFrame, children: DataFrame) -> DataFrame:
         F.map_from_entries(F.collect_list(F.struct(
             "occ_index", F.struct(*[n for _, n in GROUP_FIELDS])))).alias("_m"))
     positions = F.sequence(F.lit(0), F.col("_max"))
-    arrays = [F.transform(positions, lambda i, n=n: F.col("_m")[i][n]).alias(a) for a, n in GROUP_FIELDS]
+    arrays = [F.transform(positions, _field_at(n)).alias(a) for a, n in GROUP_FIELDS]
     rebuilt = per_record.select(*RECORD_KEYS, *arrays)
     joined = base.select(*RECORD_KEYS).join(rebuilt, RECORD_KEYS, "left")
     return joined.select(*RECORD_KEYS, *[_empty_if_null(a).alias(a) for a, _ in GROUP_FIELDS])
@@ -127,7 +132,7 @@ def parse_yyyymmdd(c: Column | str) -> Column:
     """A raw yyyymmdd text as a date when it is exactly eight digits and a real
     calendar date, else null."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
 DEFAULT_CLOCK = _dt.datetime(2023, 1, 1)

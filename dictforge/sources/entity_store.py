@@ -90,16 +90,27 @@ class EntityStore:
         return {r["step"]: r["rows"] for r in rows}
 
     def write(self, table: str, df: DataFrame, run_id: str | None = None,
-              step: str | None = None, cluster_by: tuple[str, ...] | None = KEY_COLUMNS) -> int:
+              step: str | None = None, cluster_by: tuple[str, ...] | None = KEY_COLUMNS,
+              partition_by: str | None = None) -> int:
         """Store ``df`` as the new state of ``table`` and commit it; returns rows written.
 
         Rows are counted with an observation during the write itself, so the
-        data is not scanned twice.
+        data is not scanned twice. ``partition_by`` gives each value of that
+        column its own folder (for example one per target table); the rows are
+        then hash-distributed on it and ``cluster_by``, so a large value still
+        spreads over many tasks.
         """
         snap = f"{self.root}/{table}/snapshot-{uuid.uuid4().hex}"
         obs = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
-        out = clustered(df, cluster_by) if cluster_by else df
-        out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(snap)
+        if partition_by:
+            keys = (partition_by, *(cluster_by or ()))
+            out = df.repartition(*keys).sortWithinPartitions(*keys)
+        else:
+            out = clustered(df, cluster_by) if cluster_by else df
+        writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(snap)
         rows = int(obs.get.get("rows", 0) or 0)
         self._commit(table, snap, rows, run_id, step or table)
         return rows
