@@ -300,3 +300,16 @@ def dictionary_validation(spark: SparkSession, base_dir: str, store_root: str |
 
 def dictionary_version_diff(spark: SparkSession, base_dir: str, a: int = 242, b: int = 243) -> DataFrame:
     return version_diff(_dd(spark, base_dir), a, b)
+
+
+def replace_source_partition(spark: SparkSession, base_dir: str, target: DataFrame, v: int = DEFAULT_VERSION,
+                             env: str = DEFAULT_ENV, store_root: str | None = None) -> DataFrame:
+    """Store ``target`` as the source entity table, then empty partition
+    ``env-v`` and refill it with the source entities of version ``v``; other
+    partitions are left untouched. Returns the resulting table."""
+    store = EntityStore(spark, store_root or new_run_folder(spark, "replace_partition"))
+    if not store.exists("sources"):
+        store.write("sources", target)
+    fresh = source_entities(spark, base_dir, v, env)
+    store.write("sources", ent.replace_partition(store.read("sources"), f"{env}-{int(v)}", fresh))
+    return store.read("sources")
