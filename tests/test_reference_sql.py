@@ -31,9 +31,10 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", [n for n in reference_sql_names()])
-def test_matches_reference_sql(spark, name):
-    sf_dir = data_dir("sf0.01")
+def test_matches_reference_sql(spark, name, folder):
+    sf_dir = data_dir(folder)
     result = job(name)(spark, sf_dir)
     expected = duck(sf_dir).execute(reference_sql(name))
     exp_cols = [d[0] for d in expected.description]
