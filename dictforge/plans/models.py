@@ -81,6 +81,7 @@ def derive_stage_schemas(spark: SparkSession, base_dir: str, v: int = DEFAULT_VE
     store = EntityStore(spark, root)
     if not (store.exists("sources") and store.exists("stage")):
         publish_dictionary_version(spark, base_dir, v, env, store_root=root)
+        store.refresh()
     sources = store.read("sources")
     stage = store.read("stage").where(F.col("row_key").startswith(f"{int(v)}-"))
     active = dops.active_sources(sources, f"{env}-{int(v)}", include_history=False)

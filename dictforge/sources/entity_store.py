@@ -47,6 +47,7 @@ class EntityStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list | None = None
 
     @property
     def log_path(self) -> str:
@@ -58,11 +59,21 @@ class EntityStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def entries(self) -> list:
+        """Commit-log entries, read once per store object and then kept current
+        by its own commits. The log has one small row per commit."""
+        if self._entries is None:
+            self._entries = [r.asDict() for r in self.log().collect()]
+        return self._entries
+
+    def refresh(self) -> "EntityStore":
+        """Forget the cached log, after another writer committed to this store."""
+        self._entries = None
+        return self
+
     def _latest_entry(self, table: str):
-        rows = (self.log().where(F.col("table_name") == table)
-                .orderBy(F.col("committed_at").desc(), F.col("snapshot").desc())
-                .limit(1).collect())
-        return rows[0] if rows else None
+        mine = [e for e in self.entries() if e["table_name"] == table]
+        return max(mine, key=lambda e: (e["committed_at"], e["snapshot"])) if mine else None
 
     def snapshot_path(self, table: str) -> str | None:
         entry = self._latest_entry(table)
@@ -85,9 +96,7 @@ class EntityStore:
 
     def completed_steps(self, run_id: str) -> dict[str, int]:
         """Steps of ``run_id`` already committed, with the rows each stored."""
-        rows = (self.log().where(F.col("run_id") == run_id)
-                .select("step", "rows").collect())
-        return {r["step"]: r["rows"] for r in rows}
+        return {e["step"]: e["rows"] for e in self.entries() if e["run_id"] == run_id}
 
     def write(self, table: str, df: DataFrame, run_id: str | None = None,
               step: str | None = None, cluster_by: tuple[str, ...] | None = KEY_COLUMNS,
@@ -116,10 +125,10 @@ class EntityStore:
         return rows
 
     def _commit(self, table: str, snap: str, rows: int, run_id: str | None, step: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(table, snap, rows, run_id, step, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        values = (table, snap, rows, run_id, step, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+        entries = self.entries()
+        self.spark.createDataFrame([values], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        entries.append(dict(zip(LOG_SCHEMA.fieldNames(), values)))
 
     def abandon_write(self, table: str, df: DataFrame) -> str:
         """Write a snapshot without committing it, as a job stopped mid-write leaves one."""
