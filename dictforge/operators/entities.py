@@ -20,18 +20,18 @@ KEYS = ["partition_key", "row_key"]
 def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str]) -> DataFrame:
     """One row per ``keys``: the row that is greatest in ``order``, then in all columns.
 
-    Implemented as ``max_by`` in a hash/sort aggregate, which combines map-side
-    before the shuffle: a key delivered millions of times still shrinks to one
-    row per input partition before it is exchanged, so a hot key cannot stall a task.
+    The row is packed into one struct led by the ordering values and reduced with
+    ``max``, an aggregate that combines map-side before the shuffle: a key
+    delivered millions of times still shrinks to one row per input partition
+    before it is exchanged, so a hot key cannot stall a task.
     """
     cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     rest = [c for c in cols if c not in keys]
-    ranking = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                       *[F.col(c).alias(f"_t{i}") for i, c in enumerate(rest)])
-    picked = (df.groupBy(*keys)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), ranking).alias("_w")))
-    return picked.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest]).select(*cols)
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
+                      *[F.col(c).alias(f"_t{i}") for i, c in enumerate(rest)])
+    picked = df.groupBy(*keys).agg(F.max(packed).alias("_w"))
+    return picked.select(*keys, *[F.col(f"_w._t{i}").alias(c) for i, c in enumerate(rest)]).select(*cols)
 
 
 def upsert(target: DataFrame, updates: DataFrame, order: list[Column | str],
@@ -72,27 +72,32 @@ def insert_only(target: DataFrame, updates: DataFrame, order: list[Column | str]
             .drop("_rank", "_exists"))
 
 
-def assign_batches(entities: DataFrame, size: int = 100, salt_buckets: int = 64) -> DataFrame:
+def assign_batches(entities: DataFrame, size: int = 100, rows_per_bucket: int = 1_000_000) -> DataFrame:
     """Add ``batch_no``: batches of at most ``size`` rows that never mix partition keys.
 
     A partition key with n entities uses exactly ceil(n / size) batch numbers.
-    Rows are numbered within (partition_key, salt bucket) so a hot partition key is
-    spread over ``salt_buckets`` tasks; per-bucket and per-key offsets come from
-    small aggregates (one row per bucket or key), and batch numbers are made
-    globally unique with a distributed running sum over partition keys.
+    Rows are numbered within (partition_key, salt bucket), where a key gets
+    ceil(n / rows_per_bucket) buckets: a hot key is spread over as many tasks as
+    its size needs, and no numbering window holds more than about
+    ``rows_per_bucket`` rows. Per-key and per-bucket offsets come from aggregates
+    (one row per key or bucket), and batch numbers are made globally unique with
+    a distributed running sum over partition keys.
     """
-    if size < 1:
-        raise ValueError("batch size must be positive")
-    salted = entities.withColumn(
-        "_salt", F.pmod(F.xxhash64("row_key"), F.lit(salt_buckets)).cast("int"))
+    if size < 1 or rows_per_bucket < 1:
+        raise ValueError("batch size and bucket size must be positive")
+    key_counts = (entities.groupBy("partition_key").agg(F.count(F.lit(1)).alias("_n"))
+                  .withColumn("_nb", F.ceil(F.col("_n") / F.lit(size)).cast("long"))
+                  .withColumn("_b", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))).cast("long")))
+    salted = (entities.join(key_counts.select("partition_key", "_b"), "partition_key")
+              .withColumn("_salt", F.pmod(F.xxhash64("row_key"), F.col("_b")).cast("long"))
+              .drop("_b"))
     w = Window.partitionBy("partition_key", "_salt").orderBy("row_key")
     numbered = salted.withColumn("_r", F.row_number().over(w) - 1)
     bucket_counts = salted.groupBy("partition_key", "_salt").agg(F.count(F.lit(1)).alias("_c"))
     wb = Window.partitionBy("partition_key").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     bucket_offsets = bucket_counts.withColumn("_boff", F.coalesce(F.sum("_c").over(wb), F.lit(0)))
-    key_batches = (bucket_counts.groupBy("partition_key").agg(F.sum("_c").alias("_n"))
-                   .withColumn("_nb", F.ceil(F.col("_n") / F.lit(size)).cast("long")))
-    key_base = with_running_sum(key_batches, ["partition_key"], "_nb", "_base", inclusive=False)
+    key_base = with_running_sum(key_counts.select("partition_key", "_nb"), ["partition_key"], "_nb", "_base",
+                                inclusive=False)
     return (numbered.join(bucket_offsets.select("partition_key", "_salt", "_boff"),
                           ["partition_key", "_salt"])
             .join(key_base.select("partition_key", "_base"), "partition_key")

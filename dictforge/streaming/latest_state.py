@@ -27,12 +27,13 @@ from dictforge.sources.tables import SCHEMAS, table_path
 def latest_per_key_stream(stream: DataFrame, keys: list[str], order: list[Column | str],
                           values: list[str]) -> DataFrame:
     """Streaming aggregate: per key, the values of the row greatest in ``order``
-    (then in the values themselves, for a total order)."""
+    (then in the values themselves, for a total order). The state per key is one
+    struct of the ordering values and the kept values."""
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranking = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
-                       *[F.col(v).alias(f"_t{i}") for i, v in enumerate(values)])
-    agg = stream.groupBy(*keys).agg(F.max_by(F.struct(*values), ranking).alias("_w"))
-    return agg.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
+    packed = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
+                      *[F.col(v).alias(f"_t{i}") for i, v in enumerate(values)])
+    agg = stream.groupBy(*keys).agg(F.max(packed).alias("_w"))
+    return agg.select(*keys, *[F.col(f"_w._t{i}").alias(v) for i, v in enumerate(values)])
 
 
 def run_to_change_log(state: DataFrame, out_dir: str, checkpoint_dir: str,

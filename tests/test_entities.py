@@ -56,7 +56,7 @@ def test_insert_only_marks_conflicts(spark):
 def test_batches_never_mix_keys_or_overflow(spark, sizes, size):
     rows = [(f"k{i}", f"r{j:05d}") for i, n in enumerate(sizes) for j in range(n)]
     df = spark.createDataFrame(rows, "partition_key string, row_key string").repartition(5)
-    got = ent.assign_batches(df, size, salt_buckets=7).collect()
+    got = ent.assign_batches(df, size, rows_per_bucket=37).collect()
     assert len(got) == len(rows)
     assert len({(r.partition_key, r.row_key) for r in got}) == len(rows)
     by_batch = {}
