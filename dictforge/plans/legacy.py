@@ -58,9 +58,14 @@ def load_legacy_records(spark: SparkSession, base_dir: str, store_root: str | No
     """Load the latest live version of every record into its base table and, per
     occurrence, its child table; report rows per target table.
 
-    Base and child rows are each written once, partitioned by target table (one
-    folder per table), and committed atomically under ``run_id``: a rerun or a
-    restart after a stop skips committed writes and redoes the rest.
+    Target tables (one per file, record type and history flag, and their
+    children) number in the thousands, so they are stored as two datasets, base
+    and child, range-clustered by (target_table, file_source, record_key): each
+    target table is a contiguous, sorted run of rows, and a reader of one table
+    skips the others through Parquet min/max statistics (see
+    :func:`read_target_table`) without a folder and small files per table. Each
+    dataset is committed atomically under ``run_id``: a rerun or a restart after
+    a stop skips committed writes and redoes the rest.
     """
     store = EntityStore(spark, store_root or new_run_folder(spark, "legacy_load"))
     done = store.completed_steps(run_id)
@@ -69,17 +74,21 @@ def load_legacy_records(spark: SparkSession, base_dir: str, store_root: str | No
         routed = ops.route_records(latest).checkpoint()
         if "base" not in done:
             base = ops.split_base(routed).withColumnRenamed("base_table", "target_table").drop("child_table")
-            _write_by_table(store, "base", base, run_id)
+            store.write("base", base, run_id=run_id, step="base", cluster_by=TARGET_CLUSTER)
         if "child" not in done:
             children = ops.split_children(routed.where(F.col("child_table").isNotNull()))
             tables = routed.select(*ops.RECORD_KEYS, F.col("child_table").alias("target_table"))
-            _write_by_table(store, "child", children.join(tables, ops.RECORD_KEYS), run_id)
-    base_rows = store.read("base").groupBy("target_table").agg(F.count(F.lit(1)).alias("rows"))
-    child_rows = store.read("child").groupBy("target_table").agg(F.count(F.lit(1)).alias("rows"))
-    return base_rows.unionByName(child_rows)
+            store.write("child", children.join(tables, ops.RECORD_KEYS), run_id=run_id, step="child",
+                        cluster_by=TARGET_CLUSTER)
+    counts = [store.read(kind).groupBy("target_table").agg(F.count(F.lit(1)).alias("rows"))
+              for kind in ("base", "child")]
+    return counts[0].unionByName(counts[1])
 
 
-def _write_by_table(store: EntityStore, name: str, df: DataFrame, run_id: str) -> None:
-    """One snapshot per write, with a folder per target table inside it."""
-    store.write(name, df, run_id=run_id, step=name, cluster_by=tuple(ops.RECORD_KEYS),
-                partition_by="target_table")
+TARGET_CLUSTER = ("target_table", *ops.RECORD_KEYS)
+
+
+def read_target_table(store: EntityStore, kind: str, table: str) -> DataFrame:
+    """Rows of one target table ('base' or 'child' kind); the equality on the
+    leading cluster column is pushed into the Parquet scan."""
+    return store.read(kind).where(F.col("target_table") == F.lit(table))

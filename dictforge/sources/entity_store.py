@@ -106,14 +106,13 @@ class EntityStore:
         Rows are counted with an observation during the write itself, so the
         data is not scanned twice. ``partition_by`` gives each value of that
         column its own folder (for example one per target table); the rows are
-        then hash-distributed on it and ``cluster_by``, so a large value still
-        spreads over many tasks.
+        range-partitioned on it and ``cluster_by``, so each task writes into one
+        or a few folders while a large value still spreads over several tasks.
         """
         snap = f"{self.root}/{table}/snapshot-{uuid.uuid4().hex}"
         obs = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
         if partition_by:
-            keys = (partition_by, *(cluster_by or ()))
-            out = df.repartition(*keys).sortWithinPartitions(*keys)
+            out = clustered(df, (partition_by, *(cluster_by or ())))
         else:
             out = clustered(df, cluster_by) if cluster_by else df
         writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
