@@ -224,9 +224,6 @@ def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFA
         else:
             updates = builders[step]()
             current = store.read(step, updates.schema)
-            if updates.isEmpty():
-                counts[step] = current.count()
-                continue
             state = ent.upsert(current, updates, order=[])
         counts[step] = store.write(step, state, run_id=run_id, step=step)
     if set(steps) >= set(PUBLISH_STEPS) and "highest_version" not in done:
