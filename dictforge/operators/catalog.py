@@ -46,3 +46,13 @@ def harvest_layouts(catalog: DataFrame) -> DataFrame:
     return typed.select("schema_name", "table_name", "column_id", "column_name", "logical_type",
                         "max_length", "precision", "scale", "column_default",
                         (F.col("is_nullable") == "NO").alias("required"))
+
+
+def name_collisions(catalog: DataFrame) -> DataFrame:
+    """User-table names that exist in more than one schema, with the schemas
+    (sorted, comma-joined). Keying such tables by name alone would merge them."""
+    tables = catalog_tables(catalog)
+    return (tables.groupBy("table_name")
+            .agg(F.array_join(F.array_sort(F.collect_set("schema_name")), ",").alias("schemas"),
+                 F.countDistinct("object_id").alias("tables"))
+            .where(F.col("tables") > 1))

@@ -47,13 +47,6 @@ def upsert(target: DataFrame, updates: DataFrame, order: list[Column | str],
     return kept.unionByName(winners)
 
 
-def merge_newer(target: DataFrame, updates: DataFrame, order: list[Column | str],
-                keys: list[str] = KEYS) -> DataFrame:
-    """Keep per key whichever of the stored entity and the updates is latest in ``order``;
-    a late update never overwrites a newer stored entity."""
-    return latest_per_key(target.unionByName(updates.select(*target.columns)), keys, order)
-
-
 def insert_only(target: DataFrame, updates: DataFrame, order: list[Column | str],
                 keys: list[str] = KEYS) -> DataFrame:
     """Classify each update row as 'inserted' or 'conflict' under insert-only semantics.

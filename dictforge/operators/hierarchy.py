@@ -90,14 +90,14 @@ def backorder_chain_ends(orders: DataFrame) -> DataFrame:
         F.col("nxt").isNull().alias("done")).checkpoint()
     resolved_before = state.where("done").count()
     while True:
+        # Only unresolved orders move; resolved ones pass through unchanged.
         t = state.select(F.col("order_id").alias("_t"), F.col("target").alias("_tt"),
                          F.col("hops").alias("_th"), F.col("done").alias("_td"))
-        stepped = (state.join(t, state["target"] == t["_t"], "left")
-                   .select("order_id",
-                           F.when(F.col("done"), F.col("target")).otherwise(F.col("_tt")).alias("target"),
-                           F.when(F.col("done"), F.col("hops")).otherwise(F.col("hops") + F.col("_th")).alias("hops"),
-                           (F.col("done") | F.col("_td")).alias("done")))
-        state = stepped.checkpoint()
+        pending = state.where(~F.col("done"))
+        stepped = (pending.join(t, pending["target"] == t["_t"], "left")
+                   .select("order_id", F.col("_tt").alias("target"),
+                           (F.col("hops") + F.col("_th")).alias("hops"), F.col("_td").alias("done")))
+        state = state.where(F.col("done")).unionByName(stepped).checkpoint()
         resolved = state.where("done").count()
         if resolved == resolved_before:
             break

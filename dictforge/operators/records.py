@@ -194,3 +194,18 @@ def stamp_audit_columns(df: DataFrame, ts: _dt.datetime = DEFAULT_CLOCK, user: s
     return df.withColumns({
         "source_deleted": F.lit(False), "create_ts": timestamp_literal(ts),
         "modify_ts": timestamp_literal(ts), "modify_id": F.lit(user)})
+
+
+def rectype_spellings(raw: DataFrame) -> DataFrame:
+    """Raw discriminator spellings per file that route to the same record type
+    (trimmed, upper-cased), with the rows carrying each normalised type. Only
+    types spelt more than one way are listed."""
+    norm = F.upper(F.trim(F.col("RECTYPE")))
+    per_spelling = (raw.where(norm.isNotNull() & (norm != ""))
+                    .groupBy(F.col("FileSource").alias("file_source"), norm.alias("rectype"),
+                             F.col("RECTYPE").alias("spelling"))
+                    .agg(F.count(F.lit(1)).alias("n")))
+    return (per_spelling.groupBy("file_source", "rectype")
+            .agg(F.array_join(F.array_sort(F.collect_list(F.concat(F.lit("["), F.col("spelling"), F.lit("]")))), ",")
+                 .alias("spellings"), F.count(F.lit(1)).alias("_k"), F.sum("n").alias("rows"))
+            .where(F.col("_k") > 1).drop("_k"))

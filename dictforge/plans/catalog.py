@@ -33,3 +33,7 @@ def harvest_catalog_schemas(spark: SparkSession, base_dir: str, store_root: str
     store.write("layouts", ops.harvest_layouts(_catalog(spark, base_dir)),
                 cluster_by=("schema_name", "table_name", "column_id"))
     return store.read("layouts")
+
+
+def catalog_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.name_collisions(_catalog(spark, base_dir))

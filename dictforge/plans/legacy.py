@@ -92,3 +92,7 @@ def read_target_table(store: EntityStore, kind: str, table: str) -> DataFrame:
     """Rows of one target table ('base' or 'child' kind); the equality on the
     leading cluster column is pushed into the Parquet scan."""
     return store.read(kind).where(F.col("target_table") == F.lit(table))
+
+
+def legacy_rectype_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return ops.rectype_spellings(Tables(spark, base_dir).legacy_records)

@@ -88,3 +88,13 @@ def derive_stage_schemas(spark: SparkSession, base_dir: str, v: int = DEFAULT_VE
     store.write("stage_layout", ops.stage_layout(active, stage),
                 cluster_by=("file_source", "item_name", "position"))
     return store.read("stage_layout").drop("is_base64")
+
+
+def stage_type_gaps(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
+                    env: str = DEFAULT_ENV) -> DataFrame:
+    """Staging types of version ``v`` that map to no layout type, with how many
+    stage columns of each file carry them: what a migration must map by hand."""
+    typed = map_stage_types(spark, base_dir, v, env).where(F.col("data_type").isNull())
+    return (typed.select(F.split(F.col("row_key"), "-", 3).getItem(1).alias("file_source"),
+                         "stage_easy_data_type")
+            .groupBy("file_source", "stage_easy_data_type").agg(F.count(F.lit(1)).alias("columns")))
