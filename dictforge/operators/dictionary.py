@@ -253,7 +253,8 @@ def source_entities_of_version(dd, tables, rectypes, v: int, env: str = "MAIN",
 
 
 def current_source_entities(dd, tables, rectypes, env: str = "MAIN"):
-    return source_entities(dd, tables, rectypes, F.col("IsCurrent") == 1, env)
+    """Source entities of the current rows, one per (row_key, rectype)."""
+    return source_entities(dd, tables, rectypes, F.col("IsCurrent") == 1, env).distinct()
 
 
 def active_sources(sources: DataFrame, pk: str, include_history: bool = False) -> DataFrame:

@@ -10,6 +10,6 @@ hist_files AS (SELECT DISTINCT FileSource FROM dict_columns WHERE IsCurrent = 1
 typed AS (SELECT DISTINCT FileSource FROM dict_columns WHERE IsHistoryTable = 'Y' AND RecordType IS NOT NULL)
 SELECT 'MAIN' AS partition_key, f.FileSource AS row_key, l.rectype, true AS is_active
 FROM live_files f JOIN lookup l ON l.FileSource = f.FileSource
-UNION ALL
+UNION
 SELECT 'MAIN', h.FileSource, CASE WHEN t.FileSource IS NOT NULL THEN 'RECTYPE' ELSE 'No Rectype' END, true
 FROM hist_files h LEFT JOIN typed t ON t.FileSource = h.FileSource
