@@ -36,24 +36,35 @@ NAMED_COLUMNS = ["file", "rectype", "field", "occflg", "table", "column", "seq",
 DICTIONARY_SHEET = "Data Dictionary Output"
 
 
+_M = f"{{{_NS['m']}}}"
+_ROW, _CELL, _VALUE, _INLINE, _TEXT = f"{_M}row", f"{_M}c", f"{_M}v", f"{_M}is", f"{_M}t"
+_LETTERS = re.compile(r"[A-Z]+")
+_COLUMN_CACHE: dict[str, int] = {}
+
+
 def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
+    """Zero-based column of a cell reference such as 'AB12'."""
+    letters = _LETTERS.match(ref).group(0)
+    index = _COLUMN_CACHE.get(letters)
+    if index is None:
+        n = 0
+        for ch in letters:
+            n = n * 26 + (ord(ch) - 64)
+        index = _COLUMN_CACHE[letters] = n - 1
+    return index
 
 
 def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
     t = cell.get("t")
-    if t == "inlineStr":
-        node = cell.find("m:is", _NS)
-        text = "".join(x.text or "" for x in node.iter(f"{{{_NS['m']}}}t")) if node is not None else ""
-        return text or None
-    v = cell.find("m:v", _NS)
-    if v is None or v.text is None:
+    raw = None
+    for child in cell:
+        if child.tag == _INLINE:
+            text = "".join(x.text or "" for x in child.iter(_TEXT))
+            return text or None
+        if child.tag == _VALUE:
+            raw = child.text
+    if raw is None:
         return None
-    raw = v.text
     if t == "s":
         return shared[int(raw)] or None
     if t == "b":
@@ -92,9 +103,9 @@ def iter_sheet_rows(content: bytes, sheet_name: str | None = None) -> Iterator[d
                 shared.append("".join(x.text or "" for x in si.iter(f"{{{_NS['m']}}}t")))
         with zf.open(_sheet_path(zf, sheet_name)) as fh:
             for _, elem in ET.iterparse(fh):
-                if elem.tag == f"{{{_NS['m']}}}row":
+                if elem.tag == _ROW:
                     cells = {}
-                    for i, c in enumerate(elem.findall("m:c", _NS)):
+                    for i, c in enumerate(x for x in elem if x.tag == _CELL):
                         ref = c.get("r")
                         cells[_col_index(ref) if ref else i] = _cell_text(c, shared)
                     yield cells
@@ -106,9 +117,15 @@ def _file_name(path: str) -> str:
 
 
 def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One row per workbook: ``path`` and ``content`` (the file's bytes)."""
-    return (spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-            .select("path", "content"))
+    """One row per workbook: ``path`` and ``content`` (the file's bytes).
+
+    The file source packs small files into one read partition; workbooks are
+    spread over one task each instead (the count comes from the file listing
+    alone), so they are decoded in parallel.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    n = files.select("path").count()
+    return files.select("path", "content").repartition(max(1, n), "path")
 
 
 SCAN_SCHEMA = ("file_name string, sheet_row int, error string, "
