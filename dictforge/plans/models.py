@@ -75,12 +75,12 @@ def stage_layout(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
 def derive_stage_schemas(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                          env: str = DEFAULT_ENV, store_root: str | None = None) -> DataFrame:
     """Staging layouts of all active files, derived from the published source and
-    stage entity tables (publishing them first when the store has none) and
+    stage entity tables (publishing those two first when the store has none) and
     written as one layout table."""
     root = store_root or new_run_folder(spark, "stage_schemas")
     store = EntityStore(spark, root)
     if not (store.exists("sources") and store.exists("stage")):
-        publish_dictionary_version(spark, base_dir, v, env, store_root=root)
+        publish_dictionary_version(spark, base_dir, v, env, store_root=root, steps=("sources", "stage"))
         store.refresh()
     sources = store.read("sources")
     stage = store.read("stage").where(F.col("row_key").startswith(f"{int(v)}-"))
