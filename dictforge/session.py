@@ -51,3 +51,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Partition settings for a cluster run over ``input_bytes`` of input.
+
+    Shuffles start with enough partitions for ~``partition_bytes`` each (at least
+    three waves of the cluster's cores) and adaptive execution coalesces them down
+    to the advisory size after each stage; scans split files into
+    ``partition_bytes`` pieces; skewed join partitions over four times the median
+    are split at run time. Apply with ``build_session(conf=scale_conf(...))``.
+    """
+    initial = max(3 * total_cores, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }

@@ -80,3 +80,12 @@ def test_stage_and_record_types(spark):
     got = [r[0] for r in df.select(TY.record_value_type("t", "l", "d")).collect()]
     assert got == ["int", "int", "long", "String", "String", "char", "String", "DateType", "TimeType", "long",
                    "int", "double", None, None]
+
+
+def test_scale_conf_sizes_partitions():
+    from dictforge.session import scale_conf
+
+    conf = scale_conf(100 * 2**40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 << 20)
+    small = scale_conf(10 << 20, 8)
+    assert small["spark.sql.shuffle.partitions"] == "24"
