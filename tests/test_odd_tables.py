@@ -1,10 +1,14 @@
-"""Every job runs over the odd tables (nulls, repeated rows, repeated keys) and
-keeps its declared columns."""
+"""Every job runs over the odd tables (nulls, repeated rows, repeated keys),
+keeps its declared columns, evaluates no Python in its plan and has no window
+that gathers all rows into one partition."""
 
 from __future__ import annotations
 
+import contextlib
 import inspect
+import io
 import os
+import re
 
 import pytest
 
@@ -12,6 +16,8 @@ from dictforge.plans import catalog, dictionary, legacy, models, trade
 from dictforge.streaming import latest_state
 
 MODULES = (catalog, dictionary, legacy, models, trade, latest_state)
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
+WINDOW_LINE = re.compile(r"\s*[:+\- ]*\*?(\(\d+\) )?Window \[")
 
 
 def jobs():
@@ -35,3 +41,11 @@ def test_job_runs_on_odd_tables(spark, job):
     rows = df.collect()
     assert len(rows) >= 0
     assert len(df.columns) == len(set(df.columns))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("simple")
+    plan = buf.getvalue()
+    assert not any(node in plan for node in PYTHON_NODES)
+    for line in plan.splitlines():
+        if WINDOW_LINE.match(line):
+            assert "], [], [" not in line, line
