@@ -1,0 +1 @@
+"""Column expressions: keys, sentinels, identifiers and type-mapping rules."""

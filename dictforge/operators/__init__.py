@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators over dictionaries, entities, records and catalogs."""

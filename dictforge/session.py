@@ -37,12 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that store tables or cut lineage write below it, so that every executor
-    can read what another one wrote. A session without the setting is a
-    configuration error, never a reason to fall back to a machine-local folder.
+    can read what another one wrote. A folder set with ``setCheckpointDir`` is
+    used when the setting is absent; a session with neither is a configuration
+    error, never a reason to fall back to a machine-local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")

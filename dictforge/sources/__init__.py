@@ -1,0 +1 @@
+"""Table schemas and readers, the entity store, workbooks and JDBC."""
