@@ -140,8 +140,9 @@ def stage_layout(active: DataFrame, stage: DataFrame) -> DataFrame:
     extract stamp, the file's discriminators (unless 'No Rectype'), its payload
     columns by name (DATE and TIME renamed DATE_R and TIME_R), then the audit
     envelope. ``active`` holds (file_source, rectype); ``stage`` holds stage
-    entities; an active file without any stage entity gives no rows. A file's columns are gathered into one sorted array per item,
-    bounded by the width of a record layout, and exploded with their positions.
+    entities; an active file without any stage entity gives no rows. A file's
+    columns are gathered into one sorted array per item, bounded by the width of
+    a record layout, and exploded with their positions.
     """
     discriminators = (active.where(F.col("rectype") != NO_RECTYPE)
                       .groupBy("file_source").agg(F.array_sort(F.collect_set("rectype")).alias("_disc")))
