@@ -65,7 +65,8 @@ def insert_only(target: DataFrame, updates: DataFrame, order: list[Column | str]
             .drop("_rank", "_exists"))
 
 
-def assign_batches(entities: DataFrame, size: int = 100, rows_per_bucket: int = 1_000_000) -> DataFrame:
+def assign_batches(entities: DataFrame, size: int = 100, rows_per_bucket: int = 1_000_000,
+                   global_numbers: bool = True) -> DataFrame:
     """Add ``batch_no``: batches of at most ``size`` rows that never mix partition keys.
 
     A partition key with n entities uses exactly ceil(n / size) batch numbers.
@@ -74,7 +75,9 @@ def assign_batches(entities: DataFrame, size: int = 100, rows_per_bucket: int =
     its size needs, and no numbering window holds more than about
     ``rows_per_bucket`` rows. Per-key and per-bucket offsets come from aggregates
     (one row per key or bucket), and batch numbers are made globally unique with
-    a distributed running sum over partition keys.
+    a distributed running sum over partition keys. With ``global_numbers=False``
+    a batch is identified by (partition_key, batch_no), numbered from 0 within
+    each key, which needs no pass over all keys.
     """
     if size < 1 or rows_per_bucket < 1:
         raise ValueError("batch size and bucket size must be positive")
@@ -89,11 +92,14 @@ def assign_batches(entities: DataFrame, size: int = 100, rows_per_bucket: int =
     bucket_counts = salted.groupBy("partition_key", "_salt").agg(F.count(F.lit(1)).alias("_c"))
     wb = Window.partitionBy("partition_key").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
     bucket_offsets = bucket_counts.withColumn("_boff", F.coalesce(F.sum("_c").over(wb), F.lit(0)))
-    key_base = with_running_sum(key_counts.select("partition_key", "_nb"), ["partition_key"], "_nb", "_base",
-                                inclusive=False)
+    if global_numbers:
+        key_base = with_running_sum(key_counts.select("partition_key", "_nb"), ["partition_key"], "_nb", "_base",
+                                    inclusive=False).select("partition_key", "_base")
+    else:
+        key_base = key_counts.select("partition_key", F.lit(0).cast("long").alias("_base"))
     return (numbered.join(bucket_offsets.select("partition_key", "_salt", "_boff"),
                           ["partition_key", "_salt"])
-            .join(key_base.select("partition_key", "_base"), "partition_key")
+            .join(key_base, "partition_key")
             .withColumn("batch_no", (F.col("_base") + F.floor((F.col("_boff") + F.col("_r")) / F.lit(size)))
                         .cast("long"))
             .drop("_salt", "_r", "_boff", "_base"))

@@ -161,7 +161,8 @@ def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str |
 
     Rows with a missing parent are written to a quarantine table and held back.
     Each table is upserted (orders in edit order, the others by full row), split
-    into write batches of at most ``batch_size`` per partition key, and committed
+    into write batches of at most ``batch_size`` per partition key (numbered within
+    the key), and committed
     atomically; a rerun skips tables whose commit is recorded for ``run_id``.
     """
     t = Tables(spark, base_dir)
@@ -195,7 +196,7 @@ def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str |
         build, order = builds[name]
         updates = build()
         state = ent.upsert(store.read(name, updates.schema), updates, order)
-        batched = ent.assign_batches(state, batch_size)
+        batched = ent.assign_batches(state, batch_size, global_numbers=False)
         counts[name] = store.write(name, batched, run_id=run_id, step=name,
                                    cluster_by=("partition_key", "batch_no", "row_key"))
     return spark.createDataFrame([(n, int(counts[n])) for n in EXPORT_TABLES], "entity_table string, rows bigint")

@@ -69,6 +69,17 @@ def test_batches_never_mix_keys_or_overflow(spark, sizes, size):
     assert min(by_batch) >= 0
 
 
+def test_batches_numbered_within_keys(spark):
+    rows = [("hot", f"r{j:04d}") for j in range(250)] + [("cold", "r1")]
+    got = ent.assign_batches(spark.createDataFrame(rows, "partition_key string, row_key string"), 100,
+                             rows_per_bucket=60, global_numbers=False).collect()
+    per_key = {}
+    for r in got:
+        per_key.setdefault((r.partition_key, r.batch_no), 0)
+        per_key[(r.partition_key, r.batch_no)] += 1
+    assert per_key == {("hot", 0): 100, ("hot", 1): 100, ("hot", 2): 50, ("cold", 0): 1}
+
+
 def test_send_batches_hands_each_batch_once(spark):
     rows = [("hot", f"r{j:04d}") for j in range(530)] + [("cold", "r1")]
     batched = ent.assign_batches(spark.createDataFrame(rows, "partition_key string, row_key string"), 100)

@@ -75,7 +75,11 @@ def test_loads_are_repeatable(spark, store_root):
     e2 = rows_of(trade.export_trade_entities(spark, data_dir(), store_root=store_root))
     assert e1 == e2
     store = EntityStore(spark, store_root)
-    batches = store.read("orders").groupBy("batch_no").agg({"partition_key": "count"}).collect()
-    assert max(r[1] for r in batches) <= 100
-    per_batch_keys = store.read("orders").groupBy("batch_no").agg({"partition_key": "approx_count_distinct"})
-    assert max(r[1] for r in per_batch_keys.collect()) == 1
+    batches = store.read("orders").groupBy("partition_key", "batch_no").count().collect()
+    assert max(r["count"] for r in batches) <= 100
+    per_key = {}
+    for r in batches:
+        per_key.setdefault(r.partition_key, []).append((r.batch_no, r["count"]))
+    for key, used in per_key.items():
+        n = sum(c for _, c in used)
+        assert sorted(b for b, _ in used) == list(range(-(-n // 100))), key
