@@ -89,3 +89,10 @@ def test_scale_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (128 << 20)
     small = scale_conf(10 << 20, 8)
     assert small["spark.sql.shuffle.partitions"] == "24"
+
+
+def test_lower_case_columns(spark):
+    from dictforge.sources.jdbc import lower_case_columns
+
+    df = spark.createDataFrame([(1, "a")], "CustomerID long, CustomerName string")
+    assert lower_case_columns(df).columns == ["customerid", "customername"]
