@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,10 +56,47 @@ def run_to_change_log(state: DataFrame, out_dir: str, checkpoint_dir: str,
 
 
 def read_current(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current table: per key, the change from the latest batch."""
+    """Current table: per key, the latest of the compacted base (if any) and the
+    changes of the batches after it.
+
+    Each base lives in ``<out_dir>/base/upto=<batch id>``; only the newest one is
+    read (partition pruning on ``upto``), with the change folders past it.
+    """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    upto = _latest_base(spark, out_dir)
     changes = spark.read.schema(full).parquet(f"{out_dir}/changes")
-    return latest_per_key(changes, keys, ["batch_id"]).drop("batch_id")
+    if upto is None:
+        merged = changes
+    else:
+        base_schema = T.StructType([*full.fields, T.StructField("upto", T.LongType())])
+        base = (spark.read.schema(base_schema).parquet(f"{out_dir}/base")
+                .where(F.col("upto") == F.lit(upto)).drop("upto"))
+        merged = base.unionByName(changes.where(F.col("batch_id") > F.lit(upto)))
+    return latest_per_key(merged, keys, ["batch_id"]).drop("batch_id")
+
+
+def _latest_base(spark: SparkSession, out_dir: str) -> int | None:
+    """Newest compacted base, from the ``upto`` partition values alone."""
+    try:
+        row = spark.read.parquet(f"{out_dir}/base").agg(F.max("upto")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def compact(spark: SparkSession, out_dir: str, keys: list[str], schema: T.StructType) -> int | None:
+    """Fold the change log into a new base snapshot, so later reads scan the
+    current state plus recent batches instead of the whole history. Returns the
+    last batch id the base covers. Older bases and changes stay in place."""
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    last = spark.read.schema(full).parquet(f"{out_dir}/changes").agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return None
+    current = read_current(spark, out_dir, keys, schema)
+    # Every row of the base takes the batch id it is valid up to.
+    (current.withColumn("batch_id", F.lit(last).cast("long"))
+     .write.mode("errorifexists").parquet(f"{out_dir}/base/upto={last}"))
+    return int(last)
 
 
 # ---------------------------------------------------------------- the two maintained tables

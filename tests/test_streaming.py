@@ -38,7 +38,13 @@ def test_late_edits_never_win_and_restart_resumes(spark):
     src = tempfile.mkdtemp(prefix="orders-src-")
     write_files(spark, rows, src, 2)
     work = tempfile.mkdtemp(prefix="orders-work-")
-    S.maintain_order_entities(spark, f"{src}/part*", work_dir=work, max_files_per_trigger=1)
+    first = S.maintain_order_entities(spark, f"{src}/part*", work_dir=work, max_files_per_trigger=1)
+    before = sorted(map(tuple, first.collect()))
+    # Folding the change log into a base leaves the current table unchanged.
+    schema = first.schema
+    assert S.compact(spark, f"{work}/out", ["partition_key", "row_key"], schema) is not None
+    assert sorted(map(tuple, S.read_current(spark, f"{work}/out", ["partition_key", "row_key"], schema)
+                      .collect())) == before
     # More files arrive after a stop; the restarted query resumes from its checkpoint.
     more = [tuple(r[:-1]) + (r[-1] - dt.timedelta(days=1),) for r in order_rows(40, 1)]
     spark.createDataFrame(more, SCHEMAS["trade_orders"]).write.parquet(f"{src}/part9")
