@@ -7,6 +7,8 @@ and return what they stored, read back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -194,10 +196,10 @@ def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFA
     warehouse-source entity tables, then the version index and highest version.
 
     Each table is upserted (whole entity replaced, one row per key) and committed
-    atomically; the commit log records each completed step under ``run_id``, so
-    a rerun after a stop skips completed tables and redoes the others from
-    scratch, leaving no duplicates and no partial table visible. Returns the
-    entities stored per table.
+    atomically, the four independent tables as concurrent jobs. The commit log
+    records each completed step under ``run_id``, so a rerun after a stop skips
+    completed tables and redoes the others from scratch, leaving no duplicates
+    and no partial table visible. Returns the entities stored per table.
     """
     t = Tables(spark, base_dir)
     dd = t.dict_columns
@@ -210,22 +212,23 @@ def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFA
         "dw_columns": lambda: ops.dw_entities(dd, t.conversion_rules, t.type_overrides, v, env, source_env),
         "dw_sources": lambda: ops.dw_sources(dd, v, env),
     }
-    counts: dict[str, int] = {}
-    for step in PUBLISH_STEPS:
-        if step in done:
-            counts[step] = done[step]
-            continue
-        if step not in steps:
-            continue
-        if step == "versions":
-            updates = ops.list_versions(store.read("stage", ops.stage_entities(dd, v, env).schema), env)
-            current = store.read("versions", updates.schema)
-            state = ent.replace_partition(current, env, updates)
-        else:
-            updates = builders[step]()
-            current = store.read(step, updates.schema)
-            state = ent.upsert(current, updates, order=[])
-        counts[step] = store.write(step, state, run_id=run_id, step=step)
+    counts: dict[str, int] = {s: done[s] for s in PUBLISH_STEPS if s in done}
+
+    def publish_table(step: str) -> int:
+        updates = builders[step]()
+        current = store.read(step, updates.schema)
+        return store.write(step, ent.upsert(current, updates, order=[]), run_id=run_id, step=step)
+
+    # The four entity tables are independent: their writes run as concurrent jobs.
+    todo = [s for s in builders if s in steps and s not in done]
+    if todo:
+        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+            counts.update(zip(todo, pool.map(publish_table, todo)))
+    if "versions" in steps and "versions" not in done:
+        updates = ops.list_versions(store.read("stage", ops.stage_entities(dd, v, env).schema), env)
+        current = store.read("versions", updates.schema)
+        counts["versions"] = store.write("versions", ent.replace_partition(current, env, updates),
+                                         run_id=run_id, step="versions")
     if set(steps) >= set(PUBLISH_STEPS) and "highest_version" not in done:
         store.write("highest_version", ops.highest_version(dd), run_id=run_id, step="highest_version",
                     cluster_by=None)

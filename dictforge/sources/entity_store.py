@@ -12,6 +12,7 @@ over a path that is being read.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -48,6 +49,9 @@ class EntityStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list | None = None
+        # Table writes may run as concurrent jobs from several threads; commits,
+        # which append to one log folder, are serialised.
+        self._lock = threading.RLock()
 
     @property
     def log_path(self) -> str:
@@ -62,13 +66,15 @@ class EntityStore:
     def entries(self) -> list:
         """Commit-log entries, read once per store object and then kept current
         by its own commits. The log has one small row per commit."""
-        if self._entries is None:
-            self._entries = [r.asDict() for r in self.log().collect()]
-        return self._entries
+        with self._lock:
+            if self._entries is None:
+                self._entries = [r.asDict() for r in self.log().collect()]
+            return self._entries
 
     def refresh(self) -> "EntityStore":
         """Forget the cached log, after another writer committed to this store."""
-        self._entries = None
+        with self._lock:
+            self._entries = None
         return self
 
     def _latest_entry(self, table: str):
@@ -124,10 +130,11 @@ class EntityStore:
         return rows
 
     def _commit(self, table: str, snap: str, rows: int, run_id: str | None, step: str) -> None:
-        values = (table, snap, rows, run_id, step, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
-        entries = self.entries()
-        self.spark.createDataFrame([values], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        entries.append(dict(zip(LOG_SCHEMA.fieldNames(), values)))
+        with self._lock:
+            values = (table, snap, rows, run_id, step, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+            entries = self.entries()
+            self.spark.createDataFrame([values], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            entries.append(dict(zip(LOG_SCHEMA.fieldNames(), values)))
 
     def abandon_write(self, table: str, df: DataFrame) -> str:
         """Write a snapshot without committing it, as a job stopped mid-write leaves one."""
