@@ -7,8 +7,6 @@ and return what they stored, read back.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from dictforge.operators import dictionary as ops
 from dictforge.operators import entities as ent
 from dictforge.operators.indexing import with_position
 from dictforge.operators.quality import validation_flags, version_diff
-from dictforge.session import new_run_folder
+from dictforge.session import new_run_folder, run_concurrently
 from dictforge.sources.entity_store import EntityStore
 from dictforge.sources.tables import Tables
 
@@ -221,9 +219,7 @@ def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFA
 
     # The four entity tables are independent: their writes run as concurrent jobs.
     todo = [s for s in builders if s in steps and s not in done]
-    if todo:
-        with ThreadPoolExecutor(max_workers=len(todo)) as pool:
-            counts.update(zip(todo, pool.map(publish_table, todo)))
+    counts.update(zip(todo, run_concurrently(publish_table, todo)))
     if "versions" in steps and "versions" not in done:
         updates = ops.list_versions(store.read("stage", ops.stage_entities(dd, v, env).schema), env)
         current = store.read("versions", updates.schema)
@@ -266,13 +262,15 @@ def delete_versions(spark: SparkSession, base_dir: str, v: int = 243, env: str =
         "dw_columns": ops.dw_entities(dd, t.conversion_rules, t.type_overrides, None, env),
         "dw_sources": ops.dw_sources(dd, None, env),
     }
-    remaining = []
-    for name, df in tables.items():
-        store.write(name, df)
+    def purge(name: str) -> DataFrame:
+        store.write(name, tables[name])
         store.write(name, ent.purge_versions(store.read(name), v, and_later))
-        remaining.append(store.read(name).groupBy(ent.row_key_version().alias("version"))
-                         .agg(F.count(F.lit(1)).alias("rows"))
-                         .select(F.lit(name).alias("entity_table"), "version", "rows"))
+        return (store.read(name).groupBy(ent.row_key_version().alias("version"))
+                .agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(name).alias("entity_table"), "version", "rows"))
+
+    # The three tables are independent: they are written and rewritten concurrently.
+    remaining = run_concurrently(purge, list(tables))
     return remaining[0].unionByName(remaining[1]).unionByName(remaining[2])
 
 

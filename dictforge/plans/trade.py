@@ -14,7 +14,7 @@ from dictforge.operators import trade as ops
 from dictforge.operators.indexing import with_position
 from dictforge.operators.records import stamp_audit_columns as _stamp
 from dictforge.operators.records import timestamp_literal
-from dictforge.session import new_run_folder
+from dictforge.session import new_run_folder, run_concurrently
 from dictforge.sources.entity_store import EntityStore
 from dictforge.sources.tables import Tables
 
@@ -188,17 +188,19 @@ def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str |
         "orders": (lambda: ops.order_entities(orders), ORDER_EDIT_ORDER),
         "order_lines": (lambda: ops.order_line_entities(lines), []),
     }
-    counts = {}
-    for name in EXPORT_TABLES:
-        if name in done:
-            counts[name] = done[name]
-            continue
+    counts = {n: done[n] for n in EXPORT_TABLES if n in done}
+
+    def export(name: str) -> int:
         build, order = builds[name]
         updates = build()
         state = ent.upsert(store.read(name, updates.schema), updates, order)
         batched = ent.assign_batches(state, batch_size, global_numbers=False)
-        counts[name] = store.write(name, batched, run_id=run_id, step=name,
-                                   cluster_by=("partition_key", "batch_no", "row_key"))
+        return store.write(name, batched, run_id=run_id, step=name,
+                           cluster_by=("partition_key", "batch_no", "row_key"))
+
+    # The four tables are independent: their writes run as concurrent jobs.
+    todo = [n for n in EXPORT_TABLES if n not in done]
+    counts.update(zip(todo, run_concurrently(export, todo)))
     return spark.createDataFrame([(n, int(counts[n])) for n in EXPORT_TABLES], "entity_table string, rows bigint")
 
 

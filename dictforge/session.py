@@ -74,3 +74,17 @@ def scale_conf(input_bytes: int, total_cores: int, partition_bytes: int = 128 <<
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
     }
+
+
+def run_concurrently(fn, items: list) -> list:
+    """Run ``fn`` on each item in its own thread, so independent Spark jobs (such
+    as writes of unrelated tables) are scheduled together instead of one after
+    another. Results come back in item order; the first error is raised after
+    every call has finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    if not items:
+        return []
+    with ThreadPoolExecutor(max_workers=len(items)) as pool:
+        futures = [pool.submit(fn, item) for item in items]
+    return [f.result() for f in futures]
