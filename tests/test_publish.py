@@ -71,6 +71,15 @@ def test_loads_are_repeatable(spark, store_root):
     latest = legacy.legacy_records_latest(spark, data_dir()).where("not coalesce(is_deleted, false)")
     base_total = sum(n for t, n in a if not t.endswith("_REOCCUR"))
     assert base_total == latest.count()
+    table, n = max((r for r in a if not r[0].endswith("_REOCCUR")), key=lambda r: r[1])
+    one = legacy.read_target_table(EntityStore(spark, store_root), "base", table)
+    assert one.count() == n
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one.explain()
+    assert f"EqualTo(target_table,{table})" in buf.getvalue()
     e1 = rows_of(trade.export_trade_entities(spark, data_dir(), store_root=store_root))
     e2 = rows_of(trade.export_trade_entities(spark, data_dir(), store_root=store_root))
     assert e1 == e2
