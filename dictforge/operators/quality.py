@@ -73,3 +73,22 @@ def version_diff(dd: DataFrame, a: int, b: int) -> DataFrame:
             .select(F.col("FileSource").alias("file_source"), F.col("TableName").alias("table_name"),
                     F.col("ColumnName").alias("column_name"), "status",
                     listing("_a").alias("type_a"), listing("_b").alias("type_b")))
+
+
+def rule_usage(dd: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule name known to the rules table or named by the dictionary, with
+    the dictionary rows and versions that name it and a status: 'unused' (never
+    named), 'unknown' (named but not a rule), 'inactive' (named, switched off) or
+    'active'. The dictionary side is aggregated per rule name before the join."""
+    named = (dd.where(F.col("TranslationRule").isNotNull())
+             .groupBy(F.col("TranslationRule").alias("rule"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("VersionNumber").alias("versions")))
+    known = rules.select(F.col("ConversionRule").alias("rule"), F.col("IsActive").cast("int").alias("is_active"),
+                         F.lit(True).alias("_known"))
+    joined = known.join(named, "rule", "full_outer")
+    status = (F.when(F.col("rows").isNull(), F.lit("unused"))
+              .when(F.col("_known").isNull(), F.lit("unknown"))
+              .when(F.col("is_active") == 1, F.lit("active"))
+              .otherwise(F.lit("inactive")))
+    return joined.select("rule", "is_active", F.coalesce("rows", F.lit(0)).alias("rows"),
+                         F.coalesce("versions", F.lit(0)).alias("versions"), status.alias("status"))

@@ -14,7 +14,7 @@ from dictforge.functions import keys as K
 from dictforge.operators import dictionary as ops
 from dictforge.operators import entities as ent
 from dictforge.operators.indexing import with_position
-from dictforge.operators.quality import validation_flags, version_diff
+from dictforge.operators.quality import rule_usage, validation_flags, version_diff
 from dictforge.session import new_run_folder, run_concurrently
 from dictforge.sources.entity_store import EntityStore
 from dictforge.sources.tables import Tables
@@ -311,3 +311,8 @@ def replace_source_partition(spark: SparkSession, base_dir: str, target: DataFra
     fresh = source_entities(spark, base_dir, v, env)
     store.write("sources", ent.replace_partition(store.read("sources"), f"{env}-{int(v)}", fresh))
     return store.read("sources")
+
+
+def conversion_rule_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return rule_usage(t.dict_columns, t.conversion_rules)
