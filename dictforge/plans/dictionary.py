@@ -238,7 +238,7 @@ def republish_after_stop(spark: SparkSession, base_dir: str, v: int = DEFAULT_VE
     """Resume a publish that stopped part-way.
 
     The first attempt commits the source and stage tables and stops inside the
-    warehouse-column write (its snapshot is on disk but never committed); the
+    warehouse-column write (its files are all on disk but never committed); the
     second attempt, with the same run id, skips what completed and finishes.
     """
     root = store_root or new_run_folder(spark, "republish")
@@ -246,7 +246,7 @@ def republish_after_stop(spark: SparkSession, base_dir: str, v: int = DEFAULT_VE
     publish_dictionary_version(spark, base_dir, v, env, source_env, root, run_id, steps=("sources", "stage"))
     t = Tables(spark, base_dir)
     partial = ops.dw_entities(t.dict_columns, t.conversion_rules, t.type_overrides, v, env, source_env)
-    EntityStore(spark, root).abandon_write("dw_columns", partial.limit(1))
+    EntityStore(spark, root).abandon_write("dw_columns", partial)
     return publish_dictionary_version(spark, base_dir, v, env, source_env, root, run_id)
 
 

@@ -108,7 +108,8 @@ def entity_insert(spark: SparkSession, base_dir: str, cutoff: _dt.datetime = _dt
     entities = ops.order_entities(Tables(spark, base_dir).trade_orders)
     before = entities.where(F.col("last_edited_when") < timestamp_literal(cutoff))
     after = entities.where(F.col("last_edited_when") >= timestamp_literal(cutoff))
-    store.write("orders", ent.upsert(before.limit(0), before, ORDER_EDIT_ORDER))
+    empty = spark.createDataFrame([], before.schema)
+    store.write("orders", ent.upsert(empty, before, ORDER_EDIT_ORDER))
     target = store.read("orders")
     classified = ent.insert_only(target, after, ORDER_EDIT_ORDER)
     store.write("insert_results", classified, cluster_by=None)
