@@ -15,7 +15,7 @@ from dictforge.operators import dictionary as ops
 from dictforge.operators import entities as ent
 from dictforge.operators.indexing import with_position
 from dictforge.operators.quality import rule_usage, validation_flags, version_diff
-from dictforge.session import new_run_folder, run_concurrently
+from dictforge.session import new_run_folder, new_run_id, run_concurrently
 from dictforge.sources.entity_store import EntityStore
 from dictforge.sources.tables import Tables
 
@@ -195,14 +195,15 @@ def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFA
 
     Each table is upserted (whole entity replaced, one row per key) and committed
     atomically, the four independent tables as concurrent jobs. The commit log
-    records each completed step under ``run_id``, so a rerun after a stop skips
-    completed tables and redoes the others from scratch, leaving no duplicates
-    and no partial table visible. Returns the entities stored per table.
+    records each completed step under ``run_id`` (a fresh id unless given), so
+    a rerun with the stopped run's id skips completed tables and redoes the
+    others from scratch, leaving no duplicates and no partial table visible.
+    Returns the entities stored per table.
     """
     t = Tables(spark, base_dir)
     dd = t.dict_columns
     store = EntityStore(spark, store_root or new_run_folder(spark, "publish"))
-    run_id = run_id or f"publish:{env}:{int(v)}:{source_env}"
+    run_id = run_id or new_run_id("publish")
     done = store.completed_steps(run_id)
     builders = {
         "sources": lambda: ops.source_entities_of_version(dd, t.dict_tables, t.dict_rectypes, v, env),
@@ -242,7 +243,7 @@ def republish_after_stop(spark: SparkSession, base_dir: str, v: int = DEFAULT_VE
     second attempt, with the same run id, skips what completed and finishes.
     """
     root = store_root or new_run_folder(spark, "republish")
-    run_id = f"publish:{env}:{int(v)}:{source_env}"
+    run_id = new_run_id("publish")
     publish_dictionary_version(spark, base_dir, v, env, source_env, root, run_id, steps=("sources", "stage"))
     t = Tables(spark, base_dir)
     partial = ops.dw_entities(t.dict_columns, t.conversion_rules, t.type_overrides, v, env, source_env)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictforge.operators import records as ops
-from dictforge.session import new_run_folder
+from dictforge.session import new_run_folder, new_run_id
 from dictforge.sources.entity_store import EntityStore
 from dictforge.sources.tables import Tables
 
@@ -54,7 +54,7 @@ def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_legacy_records(spark: SparkSession, base_dir: str, store_root: str | None = None,
-                        run_id: str = "load_legacy_records") -> DataFrame:
+                        run_id: str | None = None) -> DataFrame:
     """Load the latest live version of every record into its base table and, per
     occurrence, its child table; report rows per target table.
 
@@ -64,10 +64,12 @@ def load_legacy_records(spark: SparkSession, base_dir: str, store_root: str | No
     target table is a contiguous, sorted run of rows, and a reader of one table
     skips the others through Parquet min/max statistics (see
     :func:`read_target_table`) without a folder and small files per table. Each
-    dataset is committed atomically under ``run_id``: a rerun or a restart after
-    a stop skips committed writes and redoes the rest.
+    dataset is committed atomically under ``run_id`` (a fresh id unless given):
+    a restart after a stop, with the same id, skips committed writes and redoes
+    the rest.
     """
     store = EntityStore(spark, store_root or new_run_folder(spark, "legacy_load"))
+    run_id = run_id or new_run_id("legacy_load")
     done = store.completed_steps(run_id)
     if not {"base", "child"} <= set(done):
         latest = _latest(spark, base_dir).where(~F.coalesce(F.col("is_deleted"), F.lit(False)))

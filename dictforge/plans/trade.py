@@ -14,7 +14,7 @@ from dictforge.operators import trade as ops
 from dictforge.operators.indexing import with_position
 from dictforge.operators.records import stamp_audit_columns as _stamp
 from dictforge.operators.records import timestamp_literal
-from dictforge.session import new_run_folder, run_concurrently
+from dictforge.session import new_run_folder, new_run_id, run_concurrently
 from dictforge.sources.entity_store import EntityStore
 from dictforge.sources.tables import Tables
 
@@ -157,17 +157,19 @@ EXPORT_TABLES = ("categories", "customers", "orders", "order_lines")
 
 
 def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str | None = None,
-                          run_id: str = "export_trade_entities", batch_size: int = 100) -> DataFrame:
+                          run_id: str | None = None, batch_size: int = 100) -> DataFrame:
     """Re-key categories, customers, orders and order lines into four entity tables.
 
     Rows with a missing parent are written to a quarantine table and held back.
     Each table is upserted (orders in edit order, the others by full row), split
     into write batches of at most ``batch_size`` per partition key (numbered within
     the key), and committed
-    atomically; a rerun skips tables whose commit is recorded for ``run_id``.
+    atomically; a rerun with the same ``run_id`` (a fresh id unless given)
+    skips the tables whose commit is recorded for it.
     """
     t = Tables(spark, base_dir)
     store = EntityStore(spark, store_root or new_run_folder(spark, "trade_export"))
+    run_id = run_id or new_run_id("trade_export")
     done = store.completed_steps(run_id)
     if "quarantine" not in done:
         q = ops.referential_quarantine(t.trade_customers, t.customer_categories, t.cities,

@@ -51,6 +51,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def new_run_id(job: str) -> str:
+    """An id for one run of a job; pass it again to resume that run after a stop."""
+    return f"{job}-{uuid.uuid4().hex}"
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

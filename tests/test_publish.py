@@ -34,7 +34,7 @@ def test_resume_after_stop(spark, stop_after):
     reference = rows_of(dictionary.publish_dictionary_version(spark, data_dir(), store_root=new_run_folder(spark, "t")))
     root = new_run_folder(spark, "t")
     steps = dictionary.PUBLISH_STEPS
-    run_id = "publish:MAIN:242:MAIN"
+    run_id = "publish-resume-test"
     dictionary.publish_dictionary_version(spark, data_dir(), store_root=root, run_id=run_id,
                                           steps=steps[:stop_after])
     t = Tables(spark, data_dir())
@@ -65,9 +65,10 @@ def test_stage_schemas_from_published_tables(spark, store_root):
 
 
 def test_loads_are_repeatable(spark, store_root):
-    a = rows_of(legacy.load_legacy_records(spark, data_dir(), store_root=store_root))
-    b = rows_of(legacy.load_legacy_records(spark, data_dir(), store_root=store_root))
-    assert a == b
+    a = rows_of(legacy.load_legacy_records(spark, data_dir(), store_root=store_root, run_id="load"))
+    b = rows_of(legacy.load_legacy_records(spark, data_dir(), store_root=store_root, run_id="load"))
+    c = rows_of(legacy.load_legacy_records(spark, data_dir(), store_root=store_root))
+    assert a == b == c
     latest = legacy.legacy_records_latest(spark, data_dir()).where("not coalesce(is_deleted, false)")
     base_total = sum(n for t, n in a if not t.endswith("_REOCCUR"))
     assert base_total == latest.count()
@@ -82,7 +83,9 @@ def test_loads_are_repeatable(spark, store_root):
     assert f"EqualTo(target_table,{table})" in buf.getvalue()
     e1 = rows_of(trade.export_trade_entities(spark, data_dir(), store_root=store_root))
     e2 = rows_of(trade.export_trade_entities(spark, data_dir(), store_root=store_root))
-    assert e1 == e2
+    e3 = rows_of(trade.export_trade_entities(spark, data_dir(), store_root=store_root, run_id="export"))
+    e4 = rows_of(trade.export_trade_entities(spark, data_dir(), store_root=store_root, run_id="export"))
+    assert e1 == e2 == e3 == e4
     store = EntityStore(spark, store_root)
     batches = store.read("orders").groupBy("partition_key", "batch_no").count().collect()
     assert max(r["count"] for r in batches) <= 100
