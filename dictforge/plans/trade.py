@@ -162,10 +162,10 @@ def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str |
 
     Rows with a missing parent are written to a quarantine table and held back.
     Each table is upserted (orders in edit order, the others by full row), split
-    into write batches of at most ``batch_size`` per partition key (numbered within
-    the key), and committed
-    atomically; a rerun with the same ``run_id`` (a fresh id unless given)
-    skips the tables whose commit is recorded for it.
+    into write batches of at most ``batch_size`` per partition key (numbered
+    within the key) and committed atomically; the four writes run as concurrent
+    jobs. A rerun with the same ``run_id`` (a fresh id unless given) skips the
+    tables whose commit is recorded for it.
     """
     t = Tables(spark, base_dir)
     store = EntityStore(spark, store_root or new_run_folder(spark, "trade_export"))
