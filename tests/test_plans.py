@@ -31,3 +31,20 @@ def test_partition_and_prefix_scans_push_filters(spark, store_root):
 def test_scans_prune_columns(spark):
     df = trade.partition_key_heavy_hitters(spark, data_dir("sf0.001"))
     assert "ReadSchema: struct<CustomerID:bigint>" in plan_of(df)
+
+
+def test_winners_combine_before_the_shuffle(spark):
+    from dictforge.plans import legacy
+
+    plan = plan_of(legacy.legacy_records_latest(spark, data_dir("sf0.001")))
+    partial = plan.find("partial_max(")
+    exchange = plan.find("Exchange hashpartitioning(file_source")
+    assert partial != -1 and exchange != -1 and exchange < partial, plan
+
+
+def test_batch_numbering_windows_are_salted(spark):
+    rows = [("hot", f"r{j:03d}") for j in range(300)]
+    df = spark.createDataFrame(rows, "partition_key string, row_key string")
+    plan = plan_of(ent.assign_batches(df, 100, rows_per_bucket=50))
+    window_lines = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
+    assert window_lines and all("_salt" in line for line in window_lines), plan
