@@ -96,3 +96,14 @@ def test_lower_case_columns(spark):
 
     df = spark.createDataFrame([(1, "a")], "CustomerID long, CustomerName string")
     assert lower_case_columns(df).columns == ["customerid", "customername"]
+
+
+def test_command_line_runs_a_job_with_parameters(spark, tmp_path):
+    from conftest import data_dir
+    from dictforge.__main__ import main
+
+    out = tmp_path / "sources"
+    main(["active_sources", data_dir("sf0.001"), "--set", "v=243", "--set", "include_history=true",
+          "--out", str(out)], spark=spark)
+    rows = spark.read.parquet(str(out)).collect()
+    assert rows and any(r.file_source.endswith("_HIST") for r in rows)
