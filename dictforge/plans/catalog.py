@@ -15,14 +15,17 @@ def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User tables of the catalog with their schema, temporal history tables left out."""
     return ops.catalog_tables(_catalog(spark, base_dir))
 
 
 def catalog_columns_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned column descriptors of every listed table."""
     return ops.clean_columns(_catalog(spark, base_dir))
 
 
 def map_catalog_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The logical layout type of every cleaned catalog column."""
     return ops.map_catalog_types(ops.clean_columns(_catalog(spark, base_dir))).select(
         "object_id", "column_id", "data_type", "logical_type")
 
@@ -36,4 +39,5 @@ def harvest_catalog_schemas(spark: SparkSession, base_dir: str, store_root: str
 
 
 def catalog_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User-table names present in more than one schema."""
     return ops.name_collisions(_catalog(spark, base_dir))

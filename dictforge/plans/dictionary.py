@@ -32,6 +32,8 @@ def _dd(spark, base_dir):
 
 def filter_dictionary(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                       not_in=ops.STAGE_EXCLUDED_COLUMNS, not_like="%RECORD_KEY") -> DataFrame:
+    """Dictionary rows of version ``v`` with a staging table and a staging column not in ``not_in``
+    and not matching ``not_like``."""
     return ops.filter_dictionary(_dd(spark, base_dir), v, not_in, not_like).select(
         "dd_id", F.col("FileSource").alias("file_source"),
         F.col("LegacyTableName").alias("legacy_table_name"),
@@ -39,45 +41,59 @@ def filter_dictionary(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSI
 
 
 def drop_system_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(dd_id, profile) of the rows each profile keeps: 'record' without system columns and history
+    rows, 'stage' without system, history-date and key columns."""
     return ops.drop_system_columns(_dd(spark, base_dir))
 
 
 def lookup_with_default(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Rule function ('No Rule' by default) and type override (else the SQL type) of each row of
+    version ``v``."""
     t = Tables(spark, base_dir)
     return ops.lookup_with_default(t.dict_columns, t.conversion_rules, t.type_overrides, v)
 
 
 def history_twin_join(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Each row of version ``v`` with its twins in the history file of the same version."""
     return ops.history_twin_join(_dd(spark, base_dir), v)
 
 
 def sibling_exists_join(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Non-repeating rows of version ``v``, flagged when their file and record type also have
+    repeating rows."""
     return ops.sibling_exists_join(_dd(spark, base_dir), v)
 
 
 def partition_flags(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                     source_env: str = DEFAULT_ENV) -> DataFrame:
+    """Group-wide Y/N flags of each row of version ``v`` in ``source_env``: repeating table,
+    repeating staging table, memory-optimised."""
     return ops.partition_flags(_dd(spark, base_dir), v, source_env)
 
 
 def distinct_by_expressions(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Distinct (file, translated record type) of version ``v``."""
     return ops.distinct_by_expressions(_dd(spark, base_dir), v)
 
 
 def combination_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row count per (record type, history flag), rows with a null in either dropped."""
     return ops.combination_counts(_dd(spark, base_dir), ["RecordType", "IsHistoryTable"],
                                   ["record_type", "is_history_table"])
 
 
 def union_branches(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Live then history (file, column) lists of version ``v``, duplicates kept."""
     return ops.union_branches(_dd(spark, base_dir), v)
 
 
 def highest_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The highest dictionary version present."""
     return ops.highest_version(_dd(spark, base_dir))
 
 
 def composite_key(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse and staging row keys of every dictionary row."""
     return _dd(spark, base_dir).select(
         "dd_id",
         K.join_key("VersionNumber", "FileSource", "TableName", K.pad3("SequenceNumber")).alias("dw_key"),
@@ -85,6 +101,8 @@ def composite_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def blank_to_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record types and translated record types with null or blank values replaced by their
+    sentinels."""
     return _dd(spark, base_dir).select(
         "dd_id",
         K.blank_to_sentinel("RecordType", K.NO_RECTYPE, also=("Blank Rectype",)).alias("record_type"),
@@ -92,6 +110,7 @@ def blank_to_sentinel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pascal, lower-camel, staging and accessor names of every distinct column name."""
     names = _dd(spark, base_dir).select(F.col("ColumnName").alias("column_name")).distinct()
     j = K.java_name("column_name")
     return names.select("column_name", j.alias("java_name"), K.lower_first(j).alias("model_name"),
@@ -109,17 +128,21 @@ def version_from_path(paths: DataFrame) -> DataFrame:
 
 def source_entities(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                     env: str = DEFAULT_ENV) -> DataFrame:
+    """Files of version ``v`` with their discriminator columns, keyed ``env-v``."""
     t = Tables(spark, base_dir)
     return ops.source_entities_of_version(t.dict_columns, t.dict_tables, t.dict_rectypes, v, env)
 
 
 def current_source_entities(spark: SparkSession, base_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Files of the current dictionary rows with their discriminator columns, keyed ``env``."""
     t = Tables(spark, base_dir)
     return ops.current_source_entities(t.dict_columns, t.dict_tables, t.dict_rectypes, env)
 
 
 def active_sources(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION, env: str = DEFAULT_ENV,
                    include_history: bool = False) -> DataFrame:
+    """Files and discriminators of the active source entities of version ``v``, history files left
+    out unless asked."""
     return ops.active_sources(source_entities(spark, base_dir, v, env), f"{env}-{int(v)}", include_history)
 
 
@@ -144,26 +167,34 @@ def preview_top(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION, en
 
 def stage_entities(spark: SparkSession, base_dir: str, v: int | None = DEFAULT_VERSION,
                    env: str = DEFAULT_ENV) -> DataFrame:
+    """Distinct staging columns of version ``v`` (every version when None), numbered within their
+    table."""
     return ops.stage_entities(_dd(spark, base_dir), v, env)
 
 
 def stage_single_table_entities(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                                 env: str = DEFAULT_ENV) -> DataFrame:
+    """One staging entity per row of version ``v``, child tables folded into their base per
+    translated record type."""
     return ops.stage_single_table_entities(_dd(spark, base_dir), v, env)
 
 
 def dw_entities(spark: SparkSession, base_dir: str, v: int | None = DEFAULT_VERSION, env: str = DEFAULT_ENV,
                 source_env: str = DEFAULT_ENV) -> DataFrame:
+    """Warehouse column entities of version ``v`` (every version when None) from ``source_env``."""
     t = Tables(spark, base_dir)
     return ops.dw_entities(t.dict_columns, t.conversion_rules, t.type_overrides, v, env, source_env)
 
 
 def dw_sources(spark: SparkSession, base_dir: str, v: int | None = DEFAULT_VERSION,
                env: str = DEFAULT_ENV) -> DataFrame:
+    """Distinct non-repeating warehouse tables of version ``v`` per file and translated record
+    type."""
     return ops.dw_sources(_dd(spark, base_dir), v, env)
 
 
 def conversion_rule_entities(spark: SparkSession, base_dir: str, env: str = DEFAULT_ENV) -> DataFrame:
+    """Conversion rules as entities keyed by rule name."""
     return ops.conversion_rule_entities(Tables(spark, base_dir).conversion_rules, env)
 
 
@@ -298,6 +329,7 @@ def dictionary_validation(spark: SparkSession, base_dir: str, store_root: str |
 
 
 def dictionary_version_diff(spark: SparkSession, base_dir: str, a: int = 242, b: int = 243) -> DataFrame:
+    """Columns added, removed or changed in type between versions ``a`` and ``b``."""
     return version_diff(_dd(spark, base_dir), a, b)
 
 
@@ -315,5 +347,6 @@ def replace_source_partition(spark: SparkSession, base_dir: str, target: DataFra
 
 
 def conversion_rule_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every rule name with the dictionary rows and versions naming it and its status."""
     t = Tables(spark, base_dir)
     return rule_usage(t.dict_columns, t.conversion_rules)

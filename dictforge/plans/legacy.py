@@ -18,6 +18,7 @@ def _latest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def legacy_records_latest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest delivery of every staging record."""
     return _latest(spark, base_dir)
 
 
@@ -31,25 +32,32 @@ def split_repeating(spark: SparkSession, base_dir: str, store_root: str | None =
 
 
 def assemble_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records rebuilt from their base and child rows, each child value at its position."""
     latest = _latest(spark, base_dir)
     return ops.assemble_records(ops.split_base(latest), ops.split_children(latest))
 
 
 def route_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Base and child table of each latest staging record."""
     return ops.route_records(_latest(spark, base_dir)).select(
         "file_source", "record_key", "base_table", "child_table")
 
 
 def access_occurrence(spark: SparkSession, base_dir: str, i: int = 2, value: int = 0) -> DataFrame:
+    """Occurrence ``i`` of the quantity and price groups, and the quantity group with it set to
+    ``value``."""
     return ops.access_occurrence(_latest(spark, base_dir), i, value)
 
 
 def conform_to_schema(spark: SparkSession, base_dir: str,
                       clock: _dt.datetime = ops.DEFAULT_CLOCK) -> DataFrame:
+    """Raw staging fields cast to declared types, with declared defaults and ``clock`` for missing
+    times."""
     return ops.conform_to_schema(Tables(spark, base_dir).legacy_records, clock)
 
 
 def check_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violations per staging layout constraint over all raw extracts."""
     return ops.check_constraints(Tables(spark, base_dir).legacy_records)
 
 
@@ -97,4 +105,5 @@ def read_target_table(store: EntityStore, kind: str, table: str) -> DataFrame:
 
 
 def legacy_rectype_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw discriminator spellings per file that route to the same record type."""
     return ops.rectype_spellings(Tables(spark, base_dir).legacy_records)

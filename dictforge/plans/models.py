@@ -20,22 +20,28 @@ def _dw(spark: SparkSession, base_dir: str, v: int, env: str = DEFAULT_ENV) -> D
 
 
 def distinct_columns(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """One descriptor per file and column of version ``v``'s live warehouse columns."""
     return ops.distinct_columns(_dw(spark, base_dir, v))
 
 
 def map_record_types(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Value type of each record-model column of version ``v``."""
     return ops.map_record_types(ops.distinct_columns(_dw(spark, base_dir, v)))
 
 
 def widen_column_types(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Date, time and char columns widened to varchar where a same-named column of the file is
+    varchar."""
     return ops.widen_column_types(_dw(spark, base_dir, v))
 
 
 def table_profiles(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """One profile per live base warehouse table of version ``v``."""
     return ops.table_profiles(_dw(spark, base_dir, v))
 
 
 def field_routing_map(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION) -> DataFrame:
+    """Live and history routes of each record type and column of version ``v``."""
     dw = _dw(spark, base_dir, v)
     return ops.field_routing_map(dw, ops.table_profiles(dw))
 
@@ -56,6 +62,7 @@ def derive_record_model(spark: SparkSession, base_dir: str, v: int = DEFAULT_VER
 
 def map_stage_types(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                     env: str = DEFAULT_ENV) -> DataFrame:
+    """Layout type, length, precision and scale of every stage entity of version ``v``."""
     stage = dops.stage_entities(Tables(spark, base_dir).dict_columns, v, env)
     st = stage_type(F.upper(F.col("stage_easy_data_type")))
     return stage.select("row_key", "stage_easy_data_type", st["data_type"].alias("data_type"),
@@ -65,6 +72,7 @@ def map_stage_types(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION
 
 def stage_layout(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                  env: str = DEFAULT_ENV) -> DataFrame:
+    """Staging layout of each active file of version ``v``: base item and repeating child item."""
     t = Tables(spark, base_dir)
     dd = t.dict_columns
     sources = dops.source_entities_of_version(dd, t.dict_tables, t.dict_rectypes, v, env)

@@ -23,27 +23,33 @@ ORDER_EDIT_ORDER = ["last_edited_when"]
 
 
 def category_entities(spark: SparkSession, base_dir: str, pk: str = "category") -> DataFrame:
+    """Customer categories as entities of partition ``pk``."""
     return ops.category_entities(Tables(spark, base_dir).customer_categories, pk)
 
 
 def customer_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers with category and delivery-city names, keyed by category and customer."""
     t = Tables(spark, base_dir)
     return ops.customer_entities(t.trade_customers, t.customer_categories, t.cities)
 
 
 def order_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One order entity per extracted order row, keyed by customer and order."""
     return ops.order_entities(Tables(spark, base_dir).trade_orders)
 
 
 def order_line_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One order-line entity per row, keyed by order and line, money as decimal text."""
     return ops.order_line_entities(Tables(spark, base_dir).trade_order_lines)
 
 
 def coerce_properties(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer money as decimal text and the credit-hold flag as 1/0 and Y/N."""
     return ops.coerce_properties(Tables(spark, base_dir).trade_customers)
 
 
 def inner_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders with customer and category names; unmatched rows dropped."""
     t = Tables(spark, base_dir)
     return ops.inner_enrich(t.trade_orders, t.trade_customers, t.customer_categories)
 
@@ -59,11 +65,13 @@ def trade_referential_quarantine(spark: SparkSession, base_dir: str, store_root:
 
 
 def partition_key_heavy_hitters(spark: SparkSession, base_dir: str, phi: float = 0.01) -> DataFrame:
+    """Order partition keys holding at least ``phi`` of all order rows, with their counts."""
     return ops.heavy_partition_keys(Tables(spark, base_dir).trade_orders, phi)
 
 
 def stamp_audit_columns(spark: SparkSession, base_dir: str, ts: _dt.datetime = _dt.datetime(2023, 1, 1),
                         user: str = "loader") -> DataFrame:
+    """The staging envelope (deleted flag, create and modify times, modifier) for every order row."""
     orders = Tables(spark, base_dir).trade_orders.select(F.col("OrderID").alias("order_id"))
     return _stamp(orders, ts, user)
 
@@ -86,6 +94,8 @@ def entity_upsert(spark: SparkSession, base_dir: str, store_root: str | None = N
 
 def entity_partition_scan(spark: SparkSession, base_dir: str, pk: str = "1000001",
                           store_root: str | None = None) -> DataFrame:
+    """Every order entity of partition ``pk`` in the upserted order table, read
+    with the key filter pushed into the Parquet scan."""
     store = EntityStore(spark, store_root or new_run_folder(spark, "orders"))
     return ent.partition_scan(_upserted_orders(spark, base_dir, store), pk).select(
         "partition_key", "row_key", "order_date", "last_edited_when")
@@ -211,13 +221,16 @@ def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str |
 
 
 def nest_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per customer with its latest orders and each order's distinct lines, nested."""
     t = Tables(spark, base_dir)
     return hier.nest_hierarchy(t.trade_customers, t.customer_categories, t.trade_orders, t.trade_order_lines)
 
 
 def flatten_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nested customers flattened back to one row per order line."""
     return hier.flatten_hierarchy(nest_hierarchy(spark, base_dir))
 
 
 def backorder_chain_ends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last order of each order's backorder chain and the hops to it (null on loops)."""
     return hier.backorder_chain_ends(Tables(spark, base_dir).trade_orders)

@@ -12,16 +12,19 @@ from dictforge.sources.entity_store import EntityStore
 
 
 def workbook_scan(spark: SparkSession, folder: str, sheet: str = wb.DICTIONARY_SHEET) -> DataFrame:
+    """Rows of the named dictionary sheet of every workbook in ``folder``, header names as columns."""
     rows = wb.scan_named_sheet(wb.list_workbooks(spark, folder), sheet)
     return rows.where(F.col("error").isNull()).drop("error")
 
 
 def workbook_dictionary_scan(spark: SparkSession, folder: str, max_rows: int | None = None) -> DataFrame:
+    """First-sheet rows of every workbook in ``folder``, 18 of the 22 columns named by position."""
     rows = wb.scan_first_sheet(wb.list_workbooks(spark, folder), max_rows)
     return rows.where(F.col("error").isNull()).drop("error")
 
 
 def workbook_source_entities(spark: SparkSession, folder: str, env: str = "MAIN") -> DataFrame:
+    """Workbook dictionary rows as source entities, without deduplication."""
     return wb.workbook_source_entities(workbook_dictionary_scan(spark, folder), env)
 
 

@@ -164,10 +164,12 @@ def maintain_legacy_records(spark: SparkSession, source: str, work_dir: str | No
 
 
 def stream_order_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order entity table kept current from a stream of the order extracts."""
     return maintain_order_entities(spark, table_path(base_dir, "trade_orders")).select(
         "partition_key", "row_key", *ORDER_STATE_COLUMNS)
 
 
 def stream_legacy_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest state of each staging record kept from a stream of the raw extracts."""
     return maintain_legacy_records(spark, table_path(base_dir, "legacy_records")).select(
         *RECORD_KEYS, *LEGACY_STATE_COLUMNS)
