@@ -137,3 +137,41 @@ def heavy_partition_keys(orders: DataFrame, phi: float = 0.01) -> DataFrame:
         F.count(F.lit(1)).alias("est_rows"))
     total = counts.select(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= F.lit(phi) * total)
+
+
+def heavy_partition_keys_sketch(orders: DataFrame, phi: float = 0.01, epsilon: float = 0.001) -> DataFrame:
+    """Heavy partition keys from mergeable Misra-Gries summaries, in one pass.
+
+    Each task keeps at most k = ceil(1 / epsilon) counters for its rows (Arrow
+    batches counted with pandas), so the shuffle carries k rows per partition
+    whatever the key cardinality. Summed summaries undercount a key by at most
+    epsilon * N: every key holding phi * N rows is reported, none holding less
+    than (phi - epsilon) * N is, and ``est_rows`` is within epsilon * N.
+    """
+    import math
+
+    import pandas as pd
+
+    k = math.ceil(1 / epsilon)
+
+    def summarize(batches):
+        counters: dict[str, int] = {}
+        seen = 0
+        for batch in batches:
+            seen += len(batch)
+            for key, n in batch["partition_key"].value_counts(dropna=False).items():
+                counters[key] = counters.get(key, 0) + int(n)
+            if len(counters) > k:
+                cut = sorted(counters.values(), reverse=True)[k]
+                counters = {key: n - cut for key, n in counters.items() if n > cut}
+        rows = [(key, n, 0) for key, n in counters.items()] + [(None, 0, seen)]
+        yield pd.DataFrame(rows, columns=["partition_key", "est_rows", "n"]).astype(
+            {"est_rows": "int64", "n": "int64"})
+
+    keys = orders.select(id_text("CustomerID").alias("partition_key"))
+    summaries = keys.mapInPandas(summarize, "partition_key string, est_rows long, n long")
+    merged = summaries.groupBy("partition_key").agg(F.sum("est_rows").alias("est_rows"), F.sum("n").alias("n"))
+    total = merged.select(F.sum("n")).scalar()
+    return (merged.where(F.col("partition_key").isNotNull()
+                         & (F.col("est_rows") >= F.lit(phi - epsilon) * total))
+            .select("partition_key", "est_rows"))

@@ -143,3 +143,19 @@ def test_entity_store_commits_and_reads_latest(spark, store_root):
     store.write("t", ent.upsert(store.read("t"), spark.createDataFrame([("p", "2", "b", 2)], SCHEMA), ["ts"]))
     assert store.read("t").count() == 2
     assert store.completed_steps("r") == {"t": 1}
+
+
+def test_heavy_key_sketch_bounds(spark):
+    from conftest import data_dir
+    from dictforge.operators.trade import heavy_partition_keys_sketch
+    from dictforge.sources.tables import Tables
+
+    orders = Tables(spark, data_dir("sf0.1")).trade_orders.repartition(6)
+    n = orders.count()
+    exact = {r[0]: r[1] for r in orders.groupBy(F.col("CustomerID").cast("string")).count().collect()}
+    phi, eps = 0.002, 0.0005
+    got = {r.partition_key: r.est_rows for r in heavy_partition_keys_sketch(orders, phi, eps).collect()}
+    for key, est in got.items():
+        assert est <= exact[key] and exact[key] - est <= eps * n
+        assert exact[key] >= (phi - eps) * n
+    assert {key for key, c in exact.items() if c >= phi * n} <= set(got)
