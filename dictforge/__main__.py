@@ -20,12 +20,26 @@ from dictforge.streaming import latest_state
 JOB_MODULES = (dictionary, trade, legacy, catalog, models, workbooks, latest_state)
 
 
-def find_job(name: str):
+def job_names() -> list[str]:
+    """Names of the jobs: public functions of the job modules taking (spark, folder, ...)."""
+    names = []
     for module in JOB_MODULES:
-        fn = getattr(module, name, None)
-        if inspect.isfunction(fn) and fn.__module__ == module.__name__ and not name.startswith("_"):
-            return fn
-    raise SystemExit(f"unknown job {name!r}")
+        for name, fn in vars(module).items():
+            if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != module.__name__:
+                continue
+            params = list(inspect.signature(fn).parameters)
+            if params[:1] == ["spark"] and len(params) > 1 and params[1] in ("base_dir", "folder"):
+                names.append(name)
+    return sorted(names)
+
+
+def find_job(name: str):
+    if name in job_names():
+        for module in JOB_MODULES:
+            fn = getattr(module, name, None)
+            if inspect.isfunction(fn):
+                return fn
+    raise SystemExit(f"unknown job {name!r}; jobs: {', '.join(job_names())}")
 
 
 def convert(value: str, default):
