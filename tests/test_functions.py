@@ -107,3 +107,15 @@ def test_command_line_runs_a_job_with_parameters(spark, tmp_path):
           "--out", str(out)], spark=spark)
     rows = spark.read.parquet(str(out)).collect()
     assert rows and any(r.file_source.endswith("_HIST") for r in rows)
+
+
+def test_command_line_rejects_unknown_jobs_and_parameters(spark):
+    import pytest
+
+    from conftest import data_dir
+    from dictforge.__main__ import main
+
+    with pytest.raises(SystemExit, match="unknown job"):
+        main(["no_such_job", data_dir("sf0.001")], spark=spark)
+    with pytest.raises(SystemExit, match="no parameter"):
+        main(["active_sources", data_dir("sf0.001"), "--set", "nope=1"], spark=spark)
