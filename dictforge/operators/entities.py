@@ -65,66 +65,59 @@ def insert_only(target: DataFrame, updates: DataFrame, order: list[Column | str]
             .drop("_rank", "_exists"))
 
 
-def assign_batches(entities: DataFrame, size: int = 100, rows_per_bucket: int = 1_000_000,
-                   global_numbers: bool = True) -> DataFrame:
+def assign_batches(entities: DataFrame, size: int = 100, global_numbers: bool = True) -> DataFrame:
     """Add ``batch_no``: batches of at most ``size`` rows that never mix partition keys.
 
-    A partition key with n entities uses exactly ceil(n / size) batch numbers.
-    Rows are numbered within (partition_key, salt bucket), where a key gets
-    ceil(n / rows_per_bucket) buckets: a hot key is spread over as many tasks as
-    its size needs, and no numbering window holds more than about
-    ``rows_per_bucket`` rows. Per-key and per-bucket offsets come from aggregates
-    (one row per key or bucket), and batch numbers are made globally unique with
-    a distributed running sum over partition keys. With ``global_numbers=False``
-    a batch is identified by (partition_key, batch_no), numbered from 0 within
-    each key, which needs no pass over all keys.
+    A partition key with n entities uses exactly ceil(n / size) batch numbers. Rows are
+    range-partitioned on both keys, so a hot partition key spreads over as many tasks
+    as its size needs, and checkpointed once. They are numbered within their part of a
+    key; where a part starts comes from aggregates with one row per part and key. Batch
+    numbers are unique over all keys, or with ``global_numbers=False`` count from 0
+    within each key, which needs no pass over all keys.
     """
-    if size < 1 or rows_per_bucket < 1:
-        raise ValueError("batch size and bucket size must be positive")
-    key_counts = (entities.groupBy("partition_key").agg(F.count(F.lit(1)).alias("_n"))
-                  .withColumn("_nb", F.ceil(F.col("_n") / F.lit(size)).cast("long"))
-                  .withColumn("_b", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(rows_per_bucket))).cast("long")))
-    salted = (entities.join(key_counts.select("partition_key", "_b"), "partition_key")
-              .withColumn("_salt", F.pmod(F.xxhash64("row_key"), F.col("_b")).cast("long"))
-              .drop("_b"))
-    w = Window.partitionBy("partition_key", "_salt").orderBy("row_key")
-    numbered = salted.withColumn("_r", F.row_number().over(w) - 1)
-    bucket_counts = salted.groupBy("partition_key", "_salt").agg(F.count(F.lit(1)).alias("_c"))
-    wb = Window.partitionBy("partition_key").orderBy("_salt").rowsBetween(Window.unboundedPreceding, -1)
-    bucket_offsets = bucket_counts.withColumn("_boff", F.coalesce(F.sum("_c").over(wb), F.lit(0)))
+    if size < 1:
+        raise ValueError("batch size must be positive")
+    parts = (entities.repartitionByRange("partition_key", "row_key")
+             .withColumn("_part", F.spark_partition_id()).checkpoint())
+    counts = parts.groupBy("partition_key", "_part").agg(F.count(F.lit(1)).alias("_c"))
+    earlier = Window.partitionBy("partition_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_c").over(earlier), F.lit(0)))
     if global_numbers:
-        key_base = with_running_sum(key_counts.select("partition_key", "_nb"), ["partition_key"], "_nb", "_base",
-                                    inclusive=False).select("partition_key", "_base")
+        batches = counts.groupBy("partition_key").agg(F.ceil(F.sum("_c") / F.lit(size)).cast("long").alias("_nb"))
+        base = with_running_sum(batches, ["partition_key"], "_nb", "_base", inclusive=False)
+        starts = starts.join(base.select("partition_key", "_base"), "partition_key")
     else:
-        key_base = key_counts.select("partition_key", F.lit(0).cast("long").alias("_base"))
-    return (numbered.join(bucket_offsets.select("partition_key", "_salt", "_boff"),
-                          ["partition_key", "_salt"])
-            .join(key_base, "partition_key")
-            .withColumn("batch_no", (F.col("_base") + F.floor((F.col("_boff") + F.col("_r")) / F.lit(size)))
+        starts = starts.withColumn("_base", F.lit(0))
+    within = Window.partitionBy("_part", "partition_key").orderBy("row_key")
+    return (parts.withColumn("_r", F.row_number().over(within) - 1)
+            .join(starts.drop("_c"), ["_part", "partition_key"])
+            .withColumn("batch_no", (F.col("_base") + F.floor((F.col("_start") + F.col("_r")) / F.lit(size)))
                         .cast("long"))
-            .drop("_salt", "_r", "_boff", "_base"))
+            .select(*entities.columns, "batch_no"))
 
 
 def send_batches(batched: DataFrame, send: Callable[[int, list], None]) -> None:
-    """Hand every batch to ``send(batch_no, rows)`` exactly once, as one unit.
+    """Hand every batch to ``send(batch_no, rows)`` as one unit.
 
-    Batches are hash-partitioned by number and sorted within partitions, so each
+    Batches are partitioned by key and number and sorted within partitions, so each
     task streams its batches one after another and holds at most one batch
-    (``size`` rows) in memory.
+    (``size`` rows) in memory. A task that is retried sends its batches again, so
+    ``send`` must be able to take the same batch twice.
     """
     def run(rows: Iterable) -> None:
         current, buf = None, []
         for row in rows:
-            if row["batch_no"] != current and buf:
-                send(current, buf)
+            batch = (row["partition_key"], row["batch_no"])
+            if batch != current and buf:
+                send(current[1], buf)
                 buf = []
-            current = row["batch_no"]
+            current = batch
             buf.append(row)
         if buf:
-            send(current, buf)
+            send(current[1], buf)
 
-    (batched.repartition("batch_no").sortWithinPartitions("batch_no", "row_key")
-     .foreachPartition(run))
+    keys = ("partition_key", "batch_no")
+    batched.repartition(*keys).sortWithinPartitions(*keys, "row_key").foreachPartition(run)
 
 
 def partition_scan(entities: DataFrame, pk: str) -> DataFrame:

@@ -6,7 +6,7 @@ aggregates keyed by file (or file and table), never a loop over files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dictforge.functions.keys import NO_RECTYPE, accessor_name, java_name
@@ -132,6 +132,14 @@ def _layout_entry(name, data_type, length=None, precision=None, scale=None, is_b
                     lit(scale, "int").alias("scale"), lit(is_base64, "int").alias("is_base64"))
 
 
+def file_of_entity() -> Column:
+    """File of a stage entity: its row key without the version before it and the table
+    and column names after it, any of which may hold the separator."""
+    key, start = F.col("row_key"), F.instr("row_key", "-") + 1
+    rest = F.length("stage_table_name") + F.length("stage_column_name") + 2
+    return F.substring(key, start, F.length(key) - start + 1 - rest)
+
+
 def stage_layout(active: DataFrame, stage: DataFrame) -> DataFrame:
     """Staging layout of each active file: a base item and, when it has columns, a
     repeating child item.
@@ -147,13 +155,13 @@ def stage_layout(active: DataFrame, stage: DataFrame) -> DataFrame:
     discriminators = (active.where(F.col("rectype") != NO_RECTYPE)
                       .groupBy("file_source").agg(F.array_sort(F.collect_set("rectype")).alias("_disc")))
     # A file without any stage entity has no layout at all.
-    staged = stage.select(F.split(F.col("row_key"), "-", 3).getItem(1).alias("file_source")).distinct()
+    staged = stage.select(file_of_entity().alias("file_source")).distinct()
     files = (active.select("file_source").distinct().join(staged, "file_source", "left_semi")
              .join(discriminators, "file_source", "left"))
     cols = stage.where(~F.col("stage_column_name").endswith("RECORD_KEY")
                        & ~F.col("stage_column_name").isin(*LAYOUT_EXCLUDED))
     cols = cols.select(
-        F.split(F.col("row_key"), "-", 3).getItem(1).alias("_file_from_key"),
+        file_of_entity().alias("_file_from_key"),
         "stage_table_name", "stage_column_name", "stage_easy_data_type", "is_base64", "sequence_number")
     cols = cols.withColumn("is_child", F.col("stage_table_name").endswith(REOCCUR))
     st = stage_type(F.upper(F.col("stage_easy_data_type")))

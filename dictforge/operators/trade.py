@@ -9,6 +9,8 @@ a shuffle join if a lookup ever outgrows it.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +114,7 @@ def referential_quarantine(customers: DataFrame, categories: DataFrame, cities:
     offending row and reason, repeats kept."""
     def missing(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str, reason: str,
                 own_id: str) -> DataFrame:
-        keys = parent.select(F.col(pk).alias(fk)).distinct()
+        keys = parent.select(F.col(pk).alias(fk))  # an anti-join needs no distinct keys
         return child.join(keys, fk, "left_anti").select(
             F.lit(table).alias("source_table"), F.lit(reason).alias("reason"),
             F.col(own_id).cast("long").alias("record_id"), F.col(fk).cast("long").alias("parent_id"))
@@ -136,7 +138,7 @@ def heavy_partition_keys(orders: DataFrame, phi: float = 0.01) -> DataFrame:
     counts = orders.groupBy(id_text("CustomerID").alias("partition_key")).agg(
         F.count(F.lit(1)).alias("est_rows"))
     total = counts.select(F.sum("est_rows")).scalar()
-    return counts.where(F.col("est_rows") >= F.lit(phi) * total)
+    return counts.where(F.col("est_rows") >= F.lit(Decimal(str(phi))) * total)
 
 
 def heavy_partition_keys_sketch(orders: DataFrame, phi: float = 0.01, epsilon: float = 0.001) -> DataFrame:

@@ -207,7 +207,8 @@ def list_versions(spark: SparkSession, base_dir: str, env: str = DEFAULT_ENV,
     partition ``env``, replacing that partition, and return it."""
     store = EntityStore(spark, store_root or new_run_folder(spark, "list_versions"))
     stage = stage_entities(spark, base_dir, None, env)
-    store.write("stage", stage)
+    if not store.exists("stage"):
+        store.write("stage", stage)
     versions = ops.list_versions(store.read("stage"), env)
     current = store.read("versions", versions.schema)
     store.write("versions", ent.replace_partition(current, env, versions))
@@ -295,7 +296,8 @@ def delete_versions(spark: SparkSession, base_dir: str, v: int = 243, env: str =
         "dw_sources": ops.dw_sources(dd, None, env),
     }
     def purge(name: str) -> DataFrame:
-        store.write(name, tables[name])
+        if not store.exists(name):
+            store.write(name, tables[name])
         store.write(name, ent.purge_versions(store.read(name), v, and_later))
         return (store.read(name).groupBy(ent.row_key_version().alias("version"))
                 .agg(F.count(F.lit(1)).alias("rows"))
@@ -311,9 +313,10 @@ def entity_prefix_scan(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERS
     """Warehouse column entities of version ``v`` and file ``name`` by row-key
     range over the stored table of all versions, with their count."""
     store = EntityStore(spark, store_root or new_run_folder(spark, "prefix_scan"))
-    t = Tables(spark, base_dir)
-    dw = ops.dw_entities(t.dict_columns, t.conversion_rules, t.type_overrides, None, env)
-    store.write("dw_columns", ent.latest_per_key(dw, ["row_key"], []), cluster_by=("row_key",))
+    if not store.exists("dw_columns"):
+        t = Tables(spark, base_dir)
+        dw = ops.dw_entities(t.dict_columns, t.conversion_rules, t.type_overrides, None, env)
+        store.write("dw_columns", ent.latest_per_key(dw, ["row_key"], []), cluster_by=("row_key",))
     hits = ent.prefix_scan(store.read("dw_columns"), f"{int(v)}-{name}").select(
         "row_key", "table_name", "column_name")
     return hits.withColumn("n", hits.select(F.count(F.lit(1))).scalar())

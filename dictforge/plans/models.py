@@ -83,15 +83,16 @@ def stage_layout(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
 def derive_stage_schemas(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                          env: str = DEFAULT_ENV, store_root: str | None = None) -> DataFrame:
     """Staging layouts of all active files, derived from the published source and
-    stage entity tables (publishing those two first when the store has none) and
+    stage entity tables (publishing those two first when the store lacks the version) and
     written as one layout table."""
     root = store_root or new_run_folder(spark, "stage_schemas")
     store = EntityStore(spark, root)
-    if not (store.exists("sources") and store.exists("stage")):
+    version = F.col("row_key").startswith(f"{int(v)}-")
+    if not (store.exists("sources") and store.exists("stage")) or store.read("stage").where(version).isEmpty():
         publish_dictionary_version(spark, base_dir, v, env, store_root=root, steps=("sources", "stage"))
         store.refresh()
     sources = store.read("sources")
-    stage = store.read("stage").where(F.col("row_key").startswith(f"{int(v)}-"))
+    stage = store.read("stage").where(version)
     active = dops.active_sources(sources, f"{env}-{int(v)}", include_history=False)
     store.write("stage_layout", ops.stage_layout(active, stage),
                 cluster_by=("file_source", "item_name", "position"))
@@ -102,7 +103,7 @@ def stage_type_gaps(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION
                     env: str = DEFAULT_ENV) -> DataFrame:
     """Staging types of version ``v`` that map to no layout type, with how many
     stage columns of each file carry them: what a migration must map by hand."""
-    typed = map_stage_types(spark, base_dir, v, env).where(F.col("data_type").isNull())
-    return (typed.select(F.split(F.col("row_key"), "-", 3).getItem(1).alias("file_source"),
-                         "stage_easy_data_type")
+    stage = dops.stage_entities(Tables(spark, base_dir).dict_columns, v, env)
+    untyped = stage.where(stage_type(F.upper("stage_easy_data_type"))["data_type"].isNull())
+    return (untyped.select(ops.file_of_entity().alias("file_source"), "stage_easy_data_type")
             .groupBy("file_source", "stage_easy_data_type").agg(F.count(F.lit(1)).alias("columns")))

@@ -38,10 +38,10 @@ UNION ALL
 SELECT 'MAIN-242', h.FileSource, CASE WHEN t.FileSource IS NOT NULL THEN 'RECTYPE' ELSE 'No Rectype' END, true
 FROM hist_files h LEFT JOIN typed t ON t.FileSource = h.FileSource),
 active AS (SELECT DISTINCT row_key AS file_source, rectype FROM src WHERE NOT ends_with(row_key, '_HIST')),
-staged AS (SELECT DISTINCT split_part(row_key, '-', 2) AS file_source FROM se),
+staged AS (SELECT DISTINCT substr(row_key, 5, length(row_key) - 6 - length(stage_table_name) - length(stage_column_name)) AS file_source FROM se),
 files AS (SELECT DISTINCT file_source FROM active WHERE file_source IN (SELECT file_source FROM staged)),
 cols AS (
-  SELECT split_part(row_key, '-', 2) AS file_source, ends_with(stage_table_name, '_REOCCUR') AS is_child,
+  SELECT substr(row_key, 5, length(row_key) - 6 - length(stage_table_name) - length(stage_column_name)) AS file_source, ends_with(stage_table_name, '_REOCCUR') AS is_child,
     stage_column_name, sequence_number, upper(stage_easy_data_type) AS t, is_base64
   FROM se
   WHERE NOT ends_with(stage_column_name, 'RECORD_KEY') AND stage_column_name NOT IN ('Create_TS', 'Modify_ID', 'Modify_TS', 'OCCNO', 'RowID', 'PartitionKey', 'SOURCEDELETED', 'DTS_DTTMSP', 'HASH', 'Distributed_KEY', 'Modification_Count', 'HistoryAsOfDate', 'PurgeAfterDate')),

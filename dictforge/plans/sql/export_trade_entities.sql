@@ -1,23 +1,12 @@
--- Entities stored per table by the trade export, quarantined rows held back.
-WITH q AS (
-  SELECT 'trade_customers' AS source_table, CustomerID AS record_id FROM trade_customers c
-  WHERE NOT EXISTS (SELECT 1 FROM customer_categories k WHERE k.CustomerCategoryID = c.CustomerCategoryID)
-     OR NOT EXISTS (SELECT 1 FROM cities t WHERE t.CityID = c.DeliveryCityID)
-  UNION ALL
-  SELECT 'trade_orders', OrderID FROM trade_orders o
-  WHERE NOT EXISTS (SELECT 1 FROM trade_customers c WHERE c.CustomerID = o.CustomerID)
-  UNION ALL
-  SELECT 'trade_order_lines', OrderLineID FROM trade_order_lines l
-  WHERE NOT EXISTS (SELECT 1 FROM trade_orders o WHERE o.OrderID = l.OrderID))
+-- Entities stored per table by the trade export: rows whose parents exist.
 SELECT 'categories' AS entity_table, count(DISTINCT CustomerCategoryID) AS rows FROM customer_categories
 UNION ALL
 SELECT 'customers', count(DISTINCT (c.CustomerCategoryID, c.CustomerID)) FROM trade_customers c
   JOIN customer_categories k ON k.CustomerCategoryID = c.CustomerCategoryID
   JOIN cities t ON t.CityID = c.DeliveryCityID
-  WHERE c.CustomerID NOT IN (SELECT record_id FROM q WHERE source_table = 'trade_customers')
 UNION ALL
 SELECT 'orders', count(DISTINCT (CustomerID, OrderID)) FROM trade_orders
-  WHERE OrderID NOT IN (SELECT record_id FROM q WHERE source_table = 'trade_orders')
+  WHERE CustomerID IN (SELECT CustomerID FROM trade_customers)
 UNION ALL
 SELECT 'order_lines', count(DISTINCT (OrderID, OrderLineID)) FROM trade_order_lines
-  WHERE OrderLineID NOT IN (SELECT record_id FROM q WHERE source_table = 'trade_order_lines')
+  WHERE OrderID IN (SELECT OrderID FROM trade_orders)

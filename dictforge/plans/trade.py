@@ -4,6 +4,7 @@ maintain them, and check their references."""
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,10 +95,11 @@ def entity_upsert(spark: SparkSession, base_dir: str, store_root: str | None = N
 
 def entity_partition_scan(spark: SparkSession, base_dir: str, pk: str = "1000001",
                           store_root: str | None = None) -> DataFrame:
-    """Every order entity of partition ``pk`` in the upserted order table, read
-    with the key filter pushed into the Parquet scan."""
+    """Every order entity of partition ``pk`` in the stored order table (built from
+    the extracts if missing), with the key filter pushed into the Parquet scan."""
     store = EntityStore(spark, store_root or new_run_folder(spark, "orders"))
-    return ent.partition_scan(_upserted_orders(spark, base_dir, store), pk).select(
+    orders = store.read("orders") if store.exists("orders") else _upserted_orders(spark, base_dir, store)
+    return ent.partition_scan(orders, pk).select(
         "partition_key", "row_key", "order_date", "last_edited_when")
 
 
@@ -105,7 +107,8 @@ def ordered_export(spark: SparkSession, base_dir: str, store_root: str | None =
     """The order entity table with 1-based positions in (partition_key, row_key)
     text order, numbered with a distributed running count."""
     store = EntityStore(spark, store_root or new_run_folder(spark, "orders"))
-    keys = _upserted_orders(spark, base_dir, store).select("partition_key", "row_key")
+    orders = store.read("orders") if store.exists("orders") else _upserted_orders(spark, base_dir, store)
+    keys = orders.select("partition_key", "row_key")
     return with_position(keys, ["partition_key", "row_key"]).select(
         "position", "partition_key", "row_key")
 
@@ -130,12 +133,10 @@ def entity_insert(spark: SparkSession, base_dir: str, cutoff: _dt.datetime = _dt
 
 
 def entity_table_write(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
-    """Store the order line entities (creating the table if missing), clustered by
-    key, and report the rows written."""
+    """Store the order line entities as the table's new state, clustered by key, and
+    report the rows written."""
     store = EntityStore(spark, store_root or new_run_folder(spark, "order_lines"))
     entities = ops.order_line_entities(Tables(spark, base_dir).trade_order_lines)
-    if store.exists("order_lines"):
-        entities = store.read("order_lines").unionByName(entities)
     rows = store.write("order_lines", entities)
     return spark.createDataFrame([(rows,)], "rows_written bigint")
 
@@ -153,13 +154,14 @@ class BatchCheck:
             raise ValueError(f"batch {batch_no} has {len(rows)} rows over {len(keys)} partition keys")
 
 
-def entity_batches(spark: SparkSession, base_dir: str, size: int = 100) -> DataFrame:
-    """Customer entities numbered into write batches and handed to the writer, one
-    batch at a time. The numbering is checkpointed so the writer and the returned
-    table see the same batches."""
+def entity_batches(spark: SparkSession, base_dir: str, size: int = 100,
+                   send: Callable[[int, list], None] | None = None) -> DataFrame:
+    """Customer entities numbered into write batches and handed to ``send(batch_no,
+    rows)``, one batch at a time; without a writer the batches are only verified. The
+    numbering is checkpointed so the writer and the returned table see the same batches."""
     entities = customer_entities(spark, base_dir).select("partition_key", "row_key")
     batched = ent.assign_batches(entities, size).checkpoint()
-    ent.send_batches(batched, BatchCheck(size))
+    ent.send_batches(batched, send or BatchCheck(size))
     return batched.select("partition_key", "row_key", "batch_no")
 
 
@@ -170,7 +172,8 @@ def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str |
                           run_id: str | None = None, batch_size: int = 100) -> DataFrame:
     """Re-key categories, customers, orders and order lines into four entity tables.
 
-    Rows with a missing parent are written to a quarantine table and held back.
+    Rows with a missing parent are written to a quarantine table and held back; other
+    extracts of the same id are stored.
     Each table is upserted (orders in edit order, the others by full row), split
     into write batches of at most ``batch_size`` per partition key (numbered
     within the key) and committed atomically; the four writes run as concurrent
@@ -187,14 +190,15 @@ def export_trade_entities(spark: SparkSession, base_dir: str, store_root: str |
         store.write("quarantine", q, run_id=run_id, step="quarantine", cluster_by=("source_table", "record_id"))
     held = store.read("quarantine")
 
-    def held_ids(table: str) -> DataFrame:
-        return held.where(F.col("source_table") == table).select(F.col("record_id").alias("_id")).distinct()
+    def passed(rows: DataFrame, own_id: str, parent: str, reason: str) -> DataFrame:
+        listed = held.where(F.col("reason") == reason).select("record_id", "parent_id")
+        return rows.join(listed, F.col(own_id).eqNullSafe(F.col("record_id"))
+                         & F.col(parent).eqNullSafe(F.col("parent_id")), "left_anti")
 
-    customers = t.trade_customers.join(held_ids("trade_customers"),
-                                       F.col("CustomerID") == F.col("_id"), "left_anti")
-    orders = t.trade_orders.join(held_ids("trade_orders"), F.col("OrderID") == F.col("_id"), "left_anti")
-    lines = t.trade_order_lines.join(held_ids("trade_order_lines"),
-                                     F.col("OrderLineID") == F.col("_id"), "left_anti")
+    customers = passed(passed(t.trade_customers, "CustomerID", "CustomerCategoryID", "missing_category"),
+                       "CustomerID", "DeliveryCityID", "missing_city")
+    orders = passed(t.trade_orders, "OrderID", "CustomerID", "missing_customer")
+    lines = passed(t.trade_order_lines, "OrderLineID", "OrderID", "missing_order")
     builds = {
         "categories": (lambda: ops.category_entities(t.customer_categories), []),
         "customers": (lambda: ops.customer_entities(customers, t.customer_categories, t.cities), []),

@@ -11,16 +11,23 @@ from dictforge.sources import workbook as wb
 from dictforge.sources.entity_store import EntityStore
 
 
+def readable(rows: DataFrame) -> DataFrame:
+    """Rows of a workbook scan; the scan fails, naming the file, if one can't be read."""
+    problem = F.concat_ws(": ", F.lit("unreadable workbook"), "file_name", "error")
+    return rows.where(F.when(F.col("error").isNull(), True).otherwise(F.raise_error(problem).cast("boolean"))) \
+        .drop("error")
+
+
 def workbook_scan(spark: SparkSession, folder: str, sheet: str = wb.DICTIONARY_SHEET) -> DataFrame:
     """Rows of the named dictionary sheet of every workbook in ``folder``, header names as columns."""
     rows = wb.scan_named_sheet(wb.list_workbooks(spark, folder), sheet)
-    return rows.where(F.col("error").isNull()).drop("error")
+    return readable(rows)
 
 
 def workbook_dictionary_scan(spark: SparkSession, folder: str, max_rows: int | None = None) -> DataFrame:
     """First-sheet rows of every workbook in ``folder``, 18 of the 22 columns named by position."""
     rows = wb.scan_first_sheet(wb.list_workbooks(spark, folder), max_rows)
-    return rows.where(F.col("error").isNull()).drop("error")
+    return readable(rows)
 
 
 def workbook_source_entities(spark: SparkSession, folder: str, env: str = "MAIN") -> DataFrame:

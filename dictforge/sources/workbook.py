@@ -150,6 +150,8 @@ def _decode(batches: Iterator[pd.DataFrame], by_name: bool, sheet: str | None,
             out: list[dict] = []
             name = _file_name(path)
             try:
+                for _ in iter_sheet_rows(bytes(content), sheet):
+                    pass  # a sheet that breaks further on gives an error, not its first rows
                 rows = iter_sheet_rows(bytes(content), sheet)
                 header = next(rows, {})
                 if by_name:

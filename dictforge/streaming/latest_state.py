@@ -79,7 +79,9 @@ def _latest_base(spark: SparkSession, out_dir: str) -> int | None:
     """Newest compacted base, from the ``upto`` partition values alone."""
     try:
         row = spark.read.parquet(f"{out_dir}/base").agg(F.max("upto")).first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None or row[0] is None else int(row[0])
 

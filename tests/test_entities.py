@@ -56,7 +56,7 @@ def test_insert_only_marks_conflicts(spark):
 def test_batches_never_mix_keys_or_overflow(spark, sizes, size):
     rows = [(f"k{i}", f"r{j:05d}") for i, n in enumerate(sizes) for j in range(n)]
     df = spark.createDataFrame(rows, "partition_key string, row_key string").repartition(5)
-    got = ent.assign_batches(df, size, rows_per_bucket=37).collect()
+    got = ent.assign_batches(df, size).collect()
     assert len(got) == len(rows)
     assert len({(r.partition_key, r.row_key) for r in got}) == len(rows)
     by_batch = {}
@@ -72,7 +72,7 @@ def test_batches_never_mix_keys_or_overflow(spark, sizes, size):
 def test_batches_numbered_within_keys(spark):
     rows = [("hot", f"r{j:04d}") for j in range(250)] + [("cold", "r1")]
     got = ent.assign_batches(spark.createDataFrame(rows, "partition_key string, row_key string"), 100,
-                             rows_per_bucket=60, global_numbers=False).collect()
+                             global_numbers=False).collect()
     per_key = {}
     for r in got:
         per_key.setdefault((r.partition_key, r.batch_no), 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import contextlib
 import io
 import re
@@ -42,9 +44,18 @@ def test_winners_combine_before_the_shuffle(spark):
     assert partial != -1 and exchange != -1 and exchange < partial, plan
 
 
-def test_batch_numbering_windows_are_salted(spark):
-    rows = [("hot", f"r{j:03d}") for j in range(300)]
-    df = spark.createDataFrame(rows, "partition_key string, row_key string")
-    plan = plan_of(ent.assign_batches(df, 100, rows_per_bucket=50))
-    window_lines = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
-    assert window_lines and all("_salt" in line for line in window_lines), plan
+def test_a_hot_key_is_numbered_in_many_tasks(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        df = spark.range(20_000).selectExpr("if(id % 10 < 9, 'hot', cast(id as string)) as partition_key",
+                                            "cast(id as string) as row_key")
+        batched = ent.assign_batches(df, 100)
+        # Rows are never dealt by the partition key alone; only counts per key are.
+        assert batched.where("partition_key = 'hot'").select(F.spark_partition_id()).distinct().count() > 1
+        assert batched.where("partition_key = 'hot'").select("batch_no").distinct().count() == 180
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
