@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dictforge.llm.storage import bit_filter, corpus_table, stored
+from dictforge.llm.storage import bit_filter, corpus_table, in_filter, stored
 from dictforge.llm.text import WORD_CHARACTERS, shingles, text_blocks, word_hashes
 
 WINDOW = 13  # words that must agree
@@ -96,7 +96,6 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.frombuffer(shared.value, np.uint64)
         for batch in batches:
             texts = batch.column(batch.num_columns - 1)
             for row, data, offsets in text_blocks(texts, lower=True):
@@ -104,8 +103,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 n, found, owner = len(first) - 1, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for size in sizes:
                     prints, text = fingerprints(hashes, first, size)
-                    slot = prints.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
-                    maybe = (known[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
+                    maybe = in_filter(shared.value, prints)
                     found.append(prints[maybe])
                     owner.append(text[maybe])
                 owners = np.concatenate(owner)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictforge.llm.components import connected_components
-from dictforge.llm.storage import corpus_table, stored
+from dictforge.llm.storage import corpus_table, probable_matches, stored
 from dictforge.llm.text import BETWEEN_SPACES, mix, shingles, text_blocks, word_hashes
 
 WORDS = 5
@@ -148,7 +148,8 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     both = candidates.select(F.col("a").alias("key"), F.col("b").alias("partner"), "bands") \
         .union(candidates.select(F.col("b").alias("key"), F.col("a").alias("partner"), "bands"))
-    needed = stored(texts.select("key", "text").join(both.select("key").distinct(), "key", "left_semi")
+    keys = both.select("key").distinct()
+    needed = stored(probable_matches(texts.select("key", "text"), keys, "key").join(keys, "key", "left_semi")
                     .groupBy("key").agg(F.first("text").alias("text")), "texts")
 
     def verified(pairs: DataFrame) -> DataFrame:
