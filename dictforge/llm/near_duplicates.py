@@ -3,7 +3,8 @@
 A text is the multiset of its runs of five words. Its signature comes from Poisson
 processes over the weight of each run, split at powers of two, so that two signatures
 agree in a position with the probability of the weighted Jaccard similarity. Texts
-that agree in a whole band of positions are compared exactly.
+that agree in a whole band of positions, and in enough positions overall, are compared
+exactly.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from dictforge.llm.text import BETWEEN_SPACES, mix, shingles, text_blocks, word_
 WORDS = 5
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 meet in a band with probability 0.9999
 SIZE = BANDS * ROWS
+PIVOTS = 4  # growth of the number of texts per band that the others are compared with
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,24 +88,40 @@ def signatures(text: np.ndarray, element: np.ndarray, weight: np.ndarray, texts:
     return out.reshape(texts, SIZE)
 
 
-def band_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash per band for every text, and which texts have words at all."""
+def band_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every text a hash per band, a byte per position, and whether it has words."""
     texts = len(offsets) - 1
-    found = signatures(*weighted_shingles(data, offsets), texts).view(np.uint64).reshape(texts, BANDS, ROWS)
+    found = signatures(*weighted_shingles(data, offsets), texts).view(np.uint64)
+    filled = ~np.isinf(found[:, 0].view(np.float64))
+    short = (mix(found) & np.uint64(255)).astype(np.uint8)
+    found = found.reshape(texts, BANDS, ROWS)
     h = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (texts, BANDS))
     for row in range(ROWS):
         h = mix(h * _STEP + found[:, :, row])
-    return h.view(np.int64), ~np.isinf(found[:, 0, 0].view(np.float64))
+    return h.view(np.int64), short, filled
 
 
 def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, data, offsets in text_blocks(batch.column(2)):
-            bands, filled = band_hashes(data, offsets)
+            bands, short, filled = band_hashes(data, offsets)
             ends = np.concatenate(([0], np.cumsum(np.where(filled, BANDS, 0))))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(bands[filled].reshape(-1)))
-            yield pa.RecordBatch.from_arrays([*(c.slice(row, len(filled)) for c in batch.columns[:2]), lists],
-                                             names=["doc_id", "key", "bands"])
+            yield pa.RecordBatch.from_arrays(
+                [*(c.slice(row, len(filled)) for c in batch.columns[:2]), lists,
+                 pa.array([x.tobytes() for x in short], pa.binary())], names=["doc_id", "key", "bands", "signature"])
+
+
+def _promising(threshold: float):
+    """Keep pairs whose signatures agree as often as similar texts' do, but for one in 300,000."""
+    least = SIZE * threshold - 4.5 * (SIZE * threshold * (1 - threshold)) ** 0.5
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, SIZE) for i in (2, 3))
+            yield batch.select([0, 1]).filter(pa.array((one == two).sum(axis=1) >= least))
+
+    return keep
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +139,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["a", "b", "similarity"])
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int | None = 2) -> DataFrame:
     """One row per document: doc_id, ``key`` (hash of its text) and ``class_id``, the
     least document id among the texts it is linked with, directly or through others.
 
@@ -130,44 +148,59 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     share a class, all null and empty ones too. Null ids get rows as well, and are a
     class id only where a class has no other.
 
-    Copies count once, and in each band a text is compared with the least and the
-    greatest text that share it, not with all: links grow with the texts, whatever the
-    size of a group. A text first tries the partner it shares most bands with; others
-    only where they could join two groups.
+    Copies count once. In each band, texts are compared with the one that shares most
+    bands with others, which is the original if the rest are its edited copies. Where
+    that leaves several groups in a band, four more of its texts take that part, then
+    sixteen, and so on for ``rounds``. With two, cost grows with the number of texts
+    whatever the size of a group, but two texts of a large family that is mostly less
+    alike than ``threshold`` may not meet. With None, rounds go on until each text was
+    compared with all texts of other groups in its bands: no such link is missed, at a
+    cost that is quadratic in the size of such families.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    banded = stored(texts.mapInArrow(_banded, "doc_id long, key long, bands array<long>"), "bands")
+    banded = stored(texts.mapInArrow(_banded, "doc_id long, key long, bands array<long>, signature binary"), "bands")
     places = banded.select("key", F.explode("bands").alias("band")).distinct()
-    shared = places.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    partners = places.join(shared, "band").groupBy("key", "low", "high").count()
-    candidates = stored(
-        partners.select("key", F.explode(F.array("low", "high")).alias("partner"), "count").where("key <> partner")
-        .groupBy(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b"))
-        .agg(F.sum("count").alias("bands")), "candidates")
-
-    both = candidates.select(F.col("a").alias("key"), F.col("b").alias("partner"), "bands") \
-        .union(candidates.select(F.col("b").alias("key"), F.col("a").alias("partner"), "bands"))
-    keys = both.select("key").distinct()
-    needed = stored(probable_matches(texts.select("key", "text"), keys, "key").join(keys, "key", "left_semi")
-                    .groupBy("key").agg(F.first("text").alias("text")), "texts")
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        with_texts = pairs.select("a", "b").join(needed.select(F.col("key").alias("a"), F.col("text").alias("one")), "a") \
-            .join(needed.select(F.col("key").alias("b"), F.col("text").alias("two")), "b").select("a", "b", "one", "two")
-        return stored(with_texts.mapInArrow(_similar, "a long, b long, similarity double")
-                      .where(F.col("similarity") >= threshold).select("a", "b"), "verified")
-
-    best = both.groupBy("key").agg(F.max(F.struct("bands", "partner")).alias("best")) \
-        .select(F.least("key", "best.partner").alias("a"), F.greatest("key", "best.partner").alias("b")).distinct()
-    first = stored(best, "first")
-    links = verified(first)
-    groups = connected_components(links)
-    rest = candidates.join(first, ["a", "b"], "left_anti") \
-        .join(groups.select(F.col("node").alias("a"), F.col("root").alias("root_a")), "a", "left") \
-        .join(groups.select(F.col("node").alias("b"), F.col("root").alias("root_b")), "b", "left") \
-        .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b"))
-    groups = connected_components(links.union(verified(rest)))
+    shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    places = stored(places.join(shared, "band"), "places")
+    members = places.join(places.groupBy("key").agg(F.sum("n").alias("weight")), "key").select("key", "band", "weight")
+
+    keys = stored(places.select("key").distinct(), "keys")
+
+    def of_keys(rows: DataFrame, column: str) -> DataFrame:
+        found = probable_matches(rows.select("key", column), keys, "key").join(keys, "key", "left_semi")
+        return stored(found.groupBy("key").agg(F.first(column).alias(column)), column)
+
+    known_texts, known_signatures = of_keys(texts, "text"), of_keys(banded, "signature")
+
+    def with_both(pairs: DataFrame, known: DataFrame) -> DataFrame:
+        return pairs.join(known.toDF("a", "one"), "a").join(known.toDF("b", "two"), "b").select("a", "b", "one", "two")
+
+    groups = docs.sparkSession.createDataFrame([], "node long, root long")
+    compared, pivots = [], 1
+    while rounds is None or len(compared) < rounds:
+        located = members.join(groups.withColumnRenamed("node", "key"), "key", "left") \
+            .select("key", "band", "weight", F.coalesce("root", "key").alias("root"))
+        mixed = located.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        members = stored(located.join(mixed, "band", "left_semi"), "members")
+        if members.isEmpty():
+            break
+        chosen = stored(members.groupBy("band", F.pmod(F.xxhash64("key", F.lit(pivots)), F.lit(pivots)).alias("share"))
+                        .agg(F.max(F.struct("weight", "key", "root")).alias("pivot"))
+                        .select("band", F.col("pivot.key").alias("partner"), F.col("pivot.root").alias("other")), "pivots")
+        pairs = members.join(chosen, "band").where("root <> other") \
+            .select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b")).distinct()
+        for earlier in compared:
+            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
+        pairs = stored(with_both(pairs, known_signatures).mapInArrow(_promising(threshold), "a long, b long"), "pairs")
+        compared.append(pairs)
+        links = stored(with_both(pairs, known_texts).mapInArrow(_similar, "a long, b long, similarity double")
+                       .where(F.col("similarity") >= threshold).select("a", "b"), "verified")
+        if not links.isEmpty():
+            groups = connected_components(links.union(groups.toDF("a", "b")))
+        members = members.join(chosen.select("band", F.col("partner").alias("key")), ["band", "key"], "left_anti") \
+            .select("key", "band", "weight")
+        pivots *= PIVOTS
 
     located = stored(banded.select("doc_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
                      .select("doc_id", "key", F.coalesce("root", "key").alias("root")), "roots")

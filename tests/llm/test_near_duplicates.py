@@ -37,24 +37,42 @@ def test_signatures_estimate_weighted_similarity():
         assert abs(agree - truth) < 4 * (truth * (1 - truth) / SIZE) ** 0.5 + 0.01
 
 
-def test_classes_match_all_pairs(spark, odd_documents):
-    texts = [prose(i, 30 + 7 * (i % 40)) for i in range(60)]
-    texts += [edited(texts[i % 20], i, 1 + i % 5) for i in range(120)] + texts[5:9] + ["a b", "a b", "b a"]
-    rows = list(enumerate(texts, 100))
-    parent = {i: i for i, _ in rows}
+def classes(texts: list[str]) -> dict[int, int]:
+    """Class of each text by comparing all pairs."""
+    parent = list(range(len(texts)))
 
     def root(i):
         while parent[i] != i:
             i = parent[i]
         return i
 
-    for i, a in rows:
-        for j, b in rows:
-            if i < j and similarity(a, b) >= 0.8 or a == b:
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts[:i]):
+            if root(i) != root(j) and (a == b or similarity(a, b) >= 0.8):
                 parent[max(root(i), root(j))] = min(root(i), root(j))
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
-    assert found == {i: root(i) for i, _ in rows}
+    return {i: root(i) for i in range(len(texts))}
+
+
+def found_classes(spark, texts: list[str], **options) -> dict[int, int]:
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.class_id for r in near_duplicates(docs, **options).collect()}
+
+
+def test_classes_match_all_pairs(spark):
+    texts = [prose(i, 30 + 7 * (i % 40)) for i in range(60)]
+    texts += [edited(texts[i % 20], i, 1 + i % 5) for i in range(120)] + texts[5:9] + ["a b", "a b", "b a"]
+    assert found_classes(spark, texts) == classes(texts)
+
+
+def test_edited_copies_meet_through_their_originals(spark):
+    # Copies resemble their original but not each other, and the originals share half their text.
+    shared = prose(900, 150)
+    originals = [f"{shared} {prose(901 + i, 150)}" for i in range(6)]
+    texts = [edited(originals[i % 6], i, 5) for i in range(150)] + originals
+    expected = classes(texts)
+    assert len(set(expected.values())) < 12
+    assert found_classes(spark, texts, rounds=None) == expected
+    assert found_classes(spark, texts) == expected
 
 
 def test_one_document_of_each_class_stays(odd_documents, no_documents):
