@@ -13,17 +13,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictforge.llm.components import connected_components
 from dictforge.llm.storage import corpus_table, probable_matches, stored
-from dictforge.llm.text import BETWEEN_SPACES, mix, shingles, text_blocks, word_hashes
+from dictforge.llm.text import BETWEEN_SPACES, BLOCK_BYTES, mix, shingles, text_blocks, word_hashes
 
 WORDS = 5
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 meet in a band with probability 0.9999
-SIZE = BANDS * ROWS
-PIVOTS = 4  # growth of the number of texts per band that the others are compared with
+SIZE = 2 * BANDS * ROWS  # the rest of the positions only sharpens the estimate
+BLOCK_TEXTS = 256  # texts of a band that meet in one task
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -94,7 +95,7 @@ def band_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     found = signatures(*weighted_shingles(data, offsets), texts).view(np.uint64)
     filled = ~np.isinf(found[:, 0].view(np.float64))
     short = (mix(found) & np.uint64(255)).astype(np.uint8)
-    found = found.reshape(texts, BANDS, ROWS)
+    found = found[:, :BANDS * ROWS].reshape(texts, BANDS, ROWS)
     h = np.broadcast_to(np.arange(1, BANDS + 1, dtype=np.uint64), (texts, BANDS))
     for row in range(ROWS):
         h = mix(h * _STEP + found[:, :, row])
@@ -112,9 +113,14 @@ def _banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array([x.tobytes() for x in short], pa.binary())], names=["doc_id", "key", "bands", "signature"])
 
 
+def _least_agreement(threshold: float) -> float:
+    """Positions in which signatures of similar texts agree, but for one pair in 30,000."""
+    return SIZE * threshold - 4 * (SIZE * threshold * (1 - threshold)) ** 0.5
+
+
 def _promising(threshold: float):
-    """Keep pairs whose signatures agree as often as similar texts' do, but for one in 300,000."""
-    least = SIZE * threshold - 4.5 * (SIZE * threshold * (1 - threshold)) ** 0.5
+    """Keep pairs whose signatures agree as often as similar texts' do."""
+    least = _least_agreement(threshold)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,22 +130,51 @@ def _promising(threshold: float):
     return keep
 
 
+def _promising_in_blocks(threshold: float):
+    """The promising pairs among the texts of each row that are of different groups and,
+    where the row holds two blocks, of different blocks."""
+    least = _least_agreement(threshold)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in batch.column(0):
+                key, root, block, signature = texts.values.flatten()
+                key, root, block = (x.to_numpy() for x in (key, root, block))
+                signature = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(-1, SIZE)
+                inner = block.min() == block.max()
+                found = []
+                for i in range(len(key) - 1):
+                    other = i + 1 + np.flatnonzero((root[i + 1:] != root[i]) & (inner | (block[i + 1:] != block[i])))
+                    other = other[(signature[other] == signature[i]).sum(axis=1) >= least]
+                    found.append(np.stack((np.minimum(key[i], key[other]), np.maximum(key[i], key[other]))))
+                a, b = np.concatenate(found, axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    return find
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact weighted Jaccard similarity of pairs of texts."""
     for batch in batches:
-        scores = []
-        for pair in zip(batch.column(2), batch.column(3)):
-            sides = [weighted_shingles(data, offsets)[1:] for text in pair
-                     for _, data, offsets in text_blocks(pa.array([text.as_py()]))]
-            (one, n), (two, m) = sides
-            _, i, j = np.intersect1d(one, two, assume_unique=True, return_indices=True)
-            common = int(np.minimum(n[i], m[j]).sum())
-            scores.append(common / max(1, int(n.sum() + m.sum()) - common))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(scores, pa.float64())],
-                                         names=["a", "b", "similarity"])
-
-
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int | None = 2) -> DataFrame:
+        size = np.add(*(pc.binary_length(batch.column(i)).to_numpy(zero_copy_only=False).astype(np.int64) for i in (2, 3)))
+        block = np.cumsum(size) // BLOCK_BYTES
+        starts = np.flatnonzero(np.diff(block, prepend=-1))
+        for start, end in zip(starts, [*starts[1:], len(block)]):
+            part = batch.slice(start, end - start)
+            pair, run, count = (np.concatenate(x) for x in zip(*(
+                (row + text, runs, counts) for side in (2, 3) for row, data, offsets in text_blocks(part.column(side))
+                for text, runs, counts in [weighted_shingles(data, offsets)])))
+            place = mix(run + _STEP * pair.astype(np.uint64))
+            order = np.argsort(place)
+            place, pair, count = place[order], pair[order], count[order]
+            both = np.flatnonzero(place[1:] == place[:-1])
+            common = np.bincount(pair[both], weights=np.minimum(count[both], count[both + 1]), minlength=len(part))
+            total = np.bincount(pair, weights=count, minlength=len(part))
+            yield pa.RecordBatch.from_arrays([*part.columns[:2], pa.array(common / np.maximum(1, total - common))],
+                                             names=["a", "b", "similarity"])
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: doc_id, ``key`` (hash of its text) and ``class_id``, the
     least document id among the texts it is linked with, directly or through others.
 
@@ -148,14 +183,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int | None
     share a class, all null and empty ones too. Null ids get rows as well, and are a
     class id only where a class has no other.
 
-    Copies count once. In each band, texts are compared with the one that shares most
-    bands with others, which is the original if the rest are its edited copies. Where
-    that leaves several groups in a band, four more of its texts take that part, then
-    sixteen, and so on for ``rounds``. With two, cost grows with the number of texts
-    whatever the size of a group, but two texts of a large family that is mostly less
-    alike than ``threshold`` may not meet. With None, rounds go on until each text was
-    compared with all texts of other groups in its bands: no such link is missed, at a
-    cost that is quadratic in the size of such families.
+    Copies count once. In each band, all texts are first compared with the one that
+    shares most bands with others, which is the original if the rest are its edited
+    copies. Where that leaves several groups in a band, each text is compared with all
+    those of other groups, in blocks, so that no link within a band is missed. The cost
+    of that second step is quadratic in the texts of a band, but only signatures are
+    compared there, and a task never holds more than two blocks.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -163,9 +196,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int | None
     places = banded.select("key", F.explode("bands").alias("band")).distinct()
     shared = places.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     places = stored(places.join(shared, "band"), "places")
-    members = places.join(places.groupBy("key").agg(F.sum("n").alias("weight")), "key").select("key", "band", "weight")
-
-    keys = stored(places.select("key").distinct(), "keys")
+    keys = stored(places.groupBy("key").agg(F.sum("n").alias("weight")), "keys")
 
     def of_keys(rows: DataFrame, column: str) -> DataFrame:
         found = probable_matches(rows.select("key", column), keys, "key").join(keys, "key", "left_semi")
@@ -176,31 +207,34 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, rounds: int | None
     def with_both(pairs: DataFrame, known: DataFrame) -> DataFrame:
         return pairs.join(known.toDF("a", "one"), "a").join(known.toDF("b", "two"), "b").select("a", "b", "one", "two")
 
-    groups = docs.sparkSession.createDataFrame([], "node long, root long")
-    compared, pivots = [], 1
-    while rounds is None or len(compared) < rounds:
-        located = members.join(groups.withColumnRenamed("node", "key"), "key", "left") \
-            .select("key", "band", "weight", F.coalesce("root", "key").alias("root"))
-        mixed = located.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        members = stored(located.join(mixed, "band", "left_semi"), "members")
-        if members.isEmpty():
-            break
-        chosen = stored(members.groupBy("band", F.pmod(F.xxhash64("key", F.lit(pivots)), F.lit(pivots)).alias("share"))
-                        .agg(F.max(F.struct("weight", "key", "root")).alias("pivot"))
-                        .select("band", F.col("pivot.key").alias("partner"), F.col("pivot.root").alias("other")), "pivots")
-        pairs = members.join(chosen, "band").where("root <> other") \
-            .select(F.least("key", "partner").alias("a"), F.greatest("key", "partner").alias("b")).distinct()
-        for earlier in compared:
-            pairs = pairs.join(earlier, ["a", "b"], "left_anti")
-        pairs = stored(with_both(pairs, known_signatures).mapInArrow(_promising(threshold), "a long, b long"), "pairs")
-        compared.append(pairs)
-        links = stored(with_both(pairs, known_texts).mapInArrow(_similar, "a long, b long, similarity double")
-                       .where(F.col("similarity") >= threshold).select("a", "b"), "verified")
-        if not links.isEmpty():
-            groups = connected_components(links.union(groups.toDF("a", "b")))
-        members = members.join(chosen.select("band", F.col("partner").alias("key")), ["band", "key"], "left_anti") \
-            .select("key", "band", "weight")
-        pivots *= PIVOTS
+    def links(pairs: DataFrame) -> DataFrame:
+        return with_both(pairs, known_texts).mapInArrow(_similar, "a long, b long, similarity double") \
+            .where(F.col("similarity") >= threshold).select("a", "b")
+
+    members = places.join(keys, "key").select("key", "band", "weight")
+    originals = stored(members.groupBy("band").agg(F.max(F.struct("weight", "key")).alias("original"))
+                       .select("band", F.col("original.key").alias("original")), "originals")
+    pairs = members.join(originals, "band").where("key <> original") \
+        .select(F.least("key", "original").alias("a"), F.greatest("key", "original").alias("b")).distinct()
+    compared = stored(with_both(pairs, known_signatures).mapInArrow(_promising(threshold), "a long, b long"), "pairs")
+    groups = connected_components(links(compared))
+
+    rest = members.join(originals.toDF("band", "key"), ["band", "key"], "left_anti") \
+        .join(groups.withColumnRenamed("node", "key"), "key", "left").select("key", "band", F.coalesce("root", "key").alias("root"))
+    rest = stored(rest, "rest")
+    mixed = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")) \
+        .where("low < high").select("band", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    blocks = rest.join(mixed, "band").join(known_signatures, "key") \
+        .withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int")) \
+        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .groupBy("band", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two")) \
+        .agg(F.collect_list(F.struct("key", "root", "block", "signature")).alias("texts"), F.min("root").alias("low"),
+             F.max("root").alias("high")).where("low < high").select("texts")
+    pairs = stored(blocks.mapInArrow(_promising_in_blocks(threshold), "a long, b long").distinct()
+                   .join(compared, ["a", "b"], "left_anti"), "pairs")
+    more = stored(links(pairs), "links")
+    if not more.isEmpty():
+        groups = connected_components(more.union(groups.toDF("a", "b")))
 
     located = stored(banded.select("doc_id", "key").join(groups.withColumnRenamed("node", "key"), "key", "left")
                      .select("doc_id", "key", F.coalesce("root", "key").alias("root")), "roots")

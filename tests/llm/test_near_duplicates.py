@@ -53,9 +53,9 @@ def classes(texts: list[str]) -> dict[int, int]:
     return {i: root(i) for i in range(len(texts))}
 
 
-def found_classes(spark, texts: list[str], **options) -> dict[int, int]:
+def found_classes(spark, texts: list[str]) -> dict[int, int]:
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    return {r.doc_id: r.class_id for r in near_duplicates(docs, **options).collect()}
+    return {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
 
 
 def test_classes_match_all_pairs(spark):
@@ -71,7 +71,6 @@ def test_edited_copies_meet_through_their_originals(spark):
     texts = [edited(originals[i % 6], i, 5) for i in range(150)] + originals
     expected = classes(texts)
     assert len(set(expected.values())) < 12
-    assert found_classes(spark, texts, rounds=None) == expected
     assert found_classes(spark, texts) == expected
 
 
