@@ -19,6 +19,7 @@ from dictforge.llm.storage import corpus_table
 from dictforge.llm.text import mix, text_blocks
 
 GRAM = 4  # bytes
+TRAINING_ROWS = 4_000
 BITS = 18
 
 
@@ -72,7 +73,7 @@ def dual_coordinate_descent(rows: list[np.ndarray], labels: np.ndarray, scale: n
     return weights * scale
 
 
-def learn_quality(labelled: DataFrame, max_rows: int = 4_000, cost: float = 1.0, epochs: int = 15) -> QualityModel:
+def learn_quality(labelled: DataFrame, max_rows: int = TRAINING_ROWS, cost: float = 1.0, epochs: int = 15) -> QualityModel:
     """Fit on ``text`` and ``label`` (1 good, 0 bad) of about ``max_rows`` random rows.
 
     A quarter of them is kept from the descent to turn margins into probabilities.
@@ -139,7 +140,10 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality of every document, learned from labels of those not held out."""
     docs = corpus_table(spark, sf_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    labels = corpus_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = learn_quality(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    labels = corpus_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label")) \
+        .where(~held_out & F.col("label").isNotNull())
+    # The sample is drawn from the labels, so that texts are not shuffled to meet them.
+    chosen = labels.sample(min(1.0, TRAINING_ROWS / max(labels.count(), 1)), seed=1)
+    model = learn_quality(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return score_quality(docs.select("doc_id", held_out.alias("held_out"), "text"), model) \
         .withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
