@@ -41,15 +41,16 @@ def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return repeated.join(sure.union(exact), "line", "left_semi")
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, and ``n_removed`` of them.
 
     A line found on ``min_sites`` distinct values of ``site`` stays only in one
-    document, so no content is lost altogether. Lines are compared without the white
-    space around them; blank lines and the order of the rest stay. No document is
-    dropped: one of boilerplate alone keeps an empty text, and a null text stays null.
-    Rows that repeat both ``doc_id`` and text are treated alike. Other columns pass
-    through under any name, except that an existing ``n_removed`` is replaced.
+    document, so no content is lost altogether. The default is low because a site that
+    holds much of a corpus leaves few others to spread to. Lines are compared without
+    the white space around them; blank lines and the order of the rest stay. No document
+    is dropped: one of boilerplate alone keeps an empty text, and a null text stays
+    null. Rows that repeat both ``doc_id`` and text are treated alike. Other columns
+    pass through under any name, except that an existing ``n_removed`` is replaced.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("text"),
                        F.xxhash64("doc_id", "text").alias("doc"))
@@ -69,6 +70,6 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
 
 
 def document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents without the lines that ten or more sources share."""
+    """All documents without the lines that five or more sources share."""
     return remove_boilerplate(corpus_table(spark, sf_dir, "documents").select("doc_id", "source", "text")) \
         .select("doc_id", "text", "n_removed")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 from dictforge.llm.line_dedup import remove_boilerplate
 from tests.llm.conftest import prose
@@ -21,7 +22,7 @@ def test_matches_plain_counting(spark):
     assert {"shared by 10", "shared by 11", "All rights reserved."} <= wide and "shared by 9" not in wide
     left = defaultdict(int)
     texts = {i: text for i, text, _ in rows}
-    for r in remove_boilerplate(docs).collect():
+    for r in remove_boilerplate(docs, min_sites=10).collect():
         own = texts[r.doc_id].split("\n")
         assert [x for x in own if x.strip() not in wide] == [x for x in r.text.split("\n") if x.strip() not in wide]
         assert r.n_removed == len(own) - len(r.text.split("\n"))
@@ -30,6 +31,19 @@ def test_matches_plain_counting(spark):
     assert {left[line] for line in wide} == {1}
 
 
+def test_a_site_with_a_third_of_the_rows_hides_no_boilerplate(spark):
+    pick = random.Random(3)
+    texts = {i: [prose(i)] for i in range(600)}
+    passages = [" ".join(prose(1_000 + k).split()) for k in range(40)]
+    for passage in passages:
+        for i in pick.sample(range(600), 15):
+            texts[i].append(passage)
+    rows = [(i, "\n".join(lines), "site0" if i % 3 == 0 else f"site{pick.randint(1, 19)}") for i, lines in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    left = Counter(line for r in remove_boilerplate(docs).collect() for line in r.text.split("\n"))
+    assert [left[passage] for passage in passages] == [1] * len(passages)
+
+
 def test_odd_rows_pass_unchanged(odd_documents, no_documents):
     out = remove_boilerplate(odd_documents)
     assert out.columns == [*odd_documents.columns, "n_removed"]
