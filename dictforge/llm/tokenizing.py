@@ -49,6 +49,31 @@ def byte_characters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def with_added_tokens(content: str, encode: Callable[[str], bytes]) -> Callable[[str], bytes]:
+    """``encode`` for the text between the tokenizer file's added tokens, which have
+    ids of their own wherever they stand in a text.
+
+    Added tokens that take in white space, match whole words only or are looked up in
+    normalised text are left to the tokenizers library, texts and all.
+    """
+    added = json.loads(content)["added_tokens"]
+    if any(token[flag] for token in added for flag in ("lstrip", "rstrip", "single_word", "normalized")):
+        from tokenizers import Tokenizer
+
+        whole = Tokenizer.from_str(content)
+        return lambda text: np.array(whole.encode(text, add_special_tokens=False).ids, ID).tobytes()
+    ids = {token["content"]: np.array([token["id"]], ID).tobytes() for token in added}
+    # The longest token wins where several begin.
+    split = re.compile("(" + "|".join(map(re.escape, sorted(ids, key=len, reverse=True))) + ")").split
+
+    def encode_all(text: str) -> bytes:
+        if not any(token in text for token in ids):
+            return encode(text)
+        return b"".join(ids[part] if i % 2 else encode(part) for i, part in enumerate(split(text)))
+
+    return encode_all
+
+
 @lru_cache(maxsize=2)
 def byte_level_encoder(content: str) -> Callable[[str], bytes]:
     """Encoder of a byte-level BPE tokenizer file: text to little-endian 32-bit ids.
@@ -76,7 +101,7 @@ def byte_level_encoder(content: str) -> Callable[[str], bytes]:
         first, *rest = text.split(" ")
         return np.array(encoding.encode_ordinary(first), ID).tobytes() + b"".join(map(after_space.__getitem__, rest))
 
-    return encode
+    return with_added_tokens(content, encode)
 
 
 @lru_cache(maxsize=2)
@@ -84,8 +109,8 @@ def word_encoder(content: str) -> Callable[[str], bytes]:
     """Encoder of a word-level BPE tokenizer file (lower case, white space dropped):
     text to little-endian 32-bit ids, by the model of the tokenizers library.
 
-    Special tokens in a text are ordinary text. Normalising and splitting follow the
-    file; they are done here because they take most of the library's time.
+    Normalising and splitting follow the file; they are done here because they take
+    most of the library's time.
     """
     import regex
     from tokenizers import Tokenizer
@@ -107,13 +132,12 @@ def word_encoder(content: str) -> Callable[[str], bytes]:
         return b"".join(map(words.__getitem__, pattern.findall(lowered)))
 
     pieces = Remembered(piece_ids)
-    return lambda text: b"".join(map(pieces.__getitem__, text.replace("\n", " ").split(" ")))
+    return with_added_tokens(
+        content, lambda text: b"".join(map(pieces.__getitem__, text.replace("\n", " ").split(" "))))
 
 
 def library_ids(content: str, text: str) -> list[int]:
-    """Ids by the tokenizers library itself; special tokens in a text are plain text."""
+    """Ids by the tokenizers library itself, without tokens that are not in the text."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    return Tokenizer.from_str(content).encode(text, add_special_tokens=False).ids

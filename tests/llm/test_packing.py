@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 import zlib
 
 import numpy as np
@@ -47,6 +48,20 @@ def test_encoders_give_the_ids_of_the_library():
             assert np.frombuffer(encoder(content)(text), "<u4").tolist() == library_ids(content, text), repr(text)
 
 
+def test_added_tokens_in_a_text_keep_their_ids():
+    # Made-up texts that hold the tokenizers' own markers.
+    texts = ["x <|endoftext|> y", "<|endoftext|>", "a<|endoftext|><|endoftext|>  b ", "a  <|startoftext|>b\n<|endoftext|>\n",
+             "<|ENDOFTEXT|> <|endoftext|", "it<|endoftext|>'s e<|endoftext|>\u0301", "<|<|endoftext|>|>"]
+    for name, encoder, length in (("byte_bpe_50k.json", byte_level_encoder, 4), ("word_bpe_49k.json", word_encoder, 3)):
+        content = tokenizer_file(name)
+        assert len(encoder(content)(texts[0])) == 4 * length
+        spec = json.loads(content)
+        spec["added_tokens"][-1] |= {"lstrip": True, "rstrip": True}
+        for file in (content, json.dumps(spec)):
+            for text in texts:
+                assert np.frombuffer(encoder(file)(text), "<u4").tolist() == library_ids(file, text), repr(text)
+
+
 def test_every_document_can_be_read_back(spark, odd_documents):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     rows = pack_documents(odd_documents, tokenizer, capacity=128).collect()
