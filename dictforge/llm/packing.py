@@ -9,6 +9,7 @@ placing the pieces stay distributed.
 from __future__ import annotations
 
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,51 +37,91 @@ def fewest_bins(counts: np.ndarray, capacity: int) -> int:
     return int(large + np.max(np.maximum(0, -((room - rest) // capacity))))
 
 
-def fillings(room: int, counts: np.ndarray) -> Iterator[tuple[int, ...]]:
-    """Undominated ways to fill ``room``, least waste first.
+def fillings(room: int, counts: np.ndarray) -> Iterator[tuple[int, ...] | None]:
+    """All undominated ways to fill ``room``, least waste first.
 
-    Each candidate starts with another length and fills the rest with the largest
-    pieces that fit. One is dominated if a single longer piece can take the place
-    of one or two of its pieces.
+    A filling is dominated if a piece left out can take the place of some of its pieces
+    and uses more of the room, or as much with fewer pieces. Lengths are decided from
+    the longest down. A piece that can replace others is longer than they are, so a
+    choice is given up as soon as it is dominated; each of these yields None, so that
+    the caller can limit the work. The first result is always a filling.
     """
-    lengths = np.flatnonzero(counts[:room + 1])
-    if not len(lengths) or counts[room]:
-        yield (room,) if room and counts[room] else ()
-        return
-    at_most = np.maximum.accumulate(np.where(counts[:room + 1] > 0, np.arange(room + 1), 0))
-    found = []
-    for first in lengths[::-1]:
-        filling, left = [int(first)], room - int(first)
-        while left and (size := int(at_most[left])):
-            uses = min(left // size, int(counts[size]) - filling.count(size))
-            if uses <= 0:
-                smaller = at_most[size - 1]
-                if not smaller:
-                    break
-                size = int(smaller)
-                uses = min(left // size, int(counts[size]) - filling.count(size))
-                if uses <= 0:
-                    break
-            filling += [size] * uses
-            left -= size * uses
-        found.append((left, len(filling), tuple(filling)))
-        if not left:
-            break
-    found.sort()
-    for waste, _, filling in found:
-        parts = {*filling[:4], *(a + b for i, a in enumerate(filling[:4]) for b in filling[i + 1:4])}
-        if not any(at_most[min(room, part + waste)] > part for part in parts) or waste == found[0][0]:
-            yield filling
+    lengths = [int(x) for x in np.flatnonzero(counts[:room + 1])]
+    present = sum(1 << length for length in lengths)
+    # Bit n of ``reach[i]``: some pieces of the i shortest lengths add up to n.
+    reach, fits = [1], (1 << room + 1) - 1
+    for length in lengths:
+        sums, number, step = reach[-1], min(int(counts[length]), room // length), 1
+        while number:
+            step = min(step, number)
+            sums |= sums << step * length & fits
+            number, step = number - step, 2 * step
+        reach.append(sums)
+
+    # Two pieces go before more where they waste as little: short pieces are worth
+    # keeping, since they fill what later bins have left.
+    most = reach[-1].bit_length() - 1
+    pair = next(((most - short, short) for short in range(1, most // 2 + 1)
+                 if counts[short] and counts[most - short] > (2 * short == most)), None) if not counts[most] else None
+    if pair:
+        yield pair
+    for waste in range(room + 1):
+        if not reach[-1] >> room - waste & 1:
+            continue
+        # Lengths to decide, room to fill, pieces; as bits: lengths left out, sums of
+        # any of the pieces, sums of two or more.
+        stack = [(len(lengths), room - waste, (), 0, 1, 0)]
+        while stack:
+            i, left, filling, out, sums, several = stack.pop()
+            fitting = bisect_right(lengths, left, 0, i)
+            if fitting < i:  # longer ones are left out
+                out |= present >> left + 1 << left + 1 & (1 << lengths[i - 1] + 1) - 1
+                i = fitting
+            replaced = several
+            for more in range(1, waste + 1):
+                replaced |= sums << more
+            if out & replaced:
+                yield None
+            elif not left:
+                if filling != pair:
+                    yield filling
+            else:
+                length = lengths[i - 1]
+                number = int(counts[length])
+                for uses in range(min(number, left // length) + 1):  # the last is tried first
+                    if uses:
+                        several |= (sums & ~1) << length
+                        sums |= sums << length
+                    if reach[i - 1] >> left - uses * length & 1:
+                        stack.append((i - 1, left - uses * length, filling + (length,) * uses,
+                                      out | (uses < number) << length, sums, several))
+
+
+def choices(counts: np.ndarray, capacity: int) -> Iterator[tuple[int, tuple[int, ...]] | None]:
+    """(times, lengths) patterns for the longest piece, each as often as the counts
+    allow and then once; None for each choice that ``fillings`` gives up."""
+    longest, rest = int(np.flatnonzero(counts)[-1]), counts.copy()
+    rest[longest] -= 1
+    for filling in fillings(capacity - longest, rest):
+        if filling is None:
+            yield None
+            continue
+        lengths = (longest, *filling)
+        most = min((int(rest[length]) + (length == longest)) // lengths.count(length) for length in set(lengths))
+        yield most, lengths
+        if most > 1:
+            yield 1, lengths
 
 
 def complete_bins(counts: np.ndarray, capacity: int, max_nodes: int = 5_000) -> list[tuple[int, tuple[int, ...]]]:
     """Bin completion: (times, lengths) patterns that hold all pieces in few bins.
 
     Depth-first branch and bound: the largest remaining piece is completed by each
-    undominated filling in turn, best fit first, and a filling is repeated as often
-    as the counts allow. A branch ends when its lower bound reaches the best
-    solution so far. The search stops at the lower bound, or after ``max_nodes``
-    steps with the best solution found; every solution holds all pieces.
+    undominated filling in turn, best fit first, repeated as often as the counts allow
+    or used once. A branch ends when its lower bound reaches the best solution so far.
+    The search stops at the lower bound, or after ``max_nodes`` steps with the best
+    solution found; every solution holds all pieces. Short of that limit, no packing
+    has fewer bins.
     """
     left = counts.astype(np.int64).copy()
     goal, best, answer = fewest_bins(left, capacity), None, []
@@ -90,19 +131,14 @@ def complete_bins(counts: np.ndarray, capacity: int, max_nodes: int = 5_000) ->
     descend = True
     while True:
         if descend:
-            lengths = np.flatnonzero(left)
-            if not len(lengths):
+            if not left.any():
                 if best is None or used < best:
                     best, answer = used, list(path)
                 descend = False
             elif best is not None and used + fewest_bins(left, capacity) >= best:
                 descend = False
             else:
-                longest = int(lengths[-1])
-                left[longest] -= 1
-                options = [(longest, *f) for f in fillings(capacity - longest, left)]
-                left[longest] += 1
-                stack.append(iter(options))
+                stack.append(choices(left, capacity))
         if best is not None and (best <= goal or nodes >= max_nodes):
             return answer
         if not descend:
@@ -112,19 +148,24 @@ def complete_bins(counts: np.ndarray, capacity: int, max_nodes: int = 5_000) ->
             used -= times
             for length in lengths:
                 left[length] += times
-        option = next(stack[-1], None)
+        option = next(stack[-1], ())
+        while option is None and nodes < max_nodes:
+            nodes += 1
+            option = next(stack[-1], ())
         if option is None:
+            return answer
+        if not option:
             stack.pop()
             if not stack:
                 return answer
             descend = False
             continue
         nodes += 1
-        times = min(int(left[length]) // option.count(length) for length in set(option))
-        for length in option:
+        times, lengths = option
+        for length in lengths:
             left[length] -= times
         used += times
-        path.append((times, option))
+        path.append(option)
         descend = True
 
 

@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from dictforge.llm.packing import complete_bins, fewest_bins, pack_documents
+from dictforge.llm.packing import complete_bins, fewest_bins, fillings, pack_documents
 from dictforge.llm.tokenizing import byte_level_encoder, library_ids, tokenizer_file, word_encoder
 
 
@@ -39,6 +41,25 @@ def test_small_cases_are_optimal():
         assert bins(items) == brute(items)
 
 
+def test_room_is_filled_by_any_combination_of_lengths():
+    lengths = [924, 900, 899, 75, 65, 60, 50, 49, 30, 20]
+    assert sum(times for times, _ in complete_bins(np.bincount(lengths, minlength=1025), 1024)) == 3
+
+
+def test_fillings_are_all_undominated_ones():
+    def replaceable(pieces, room, left_out):
+        subsets = [s for n in range(len(pieces) + 1) for s in combinations(pieces, n)]
+        return any(sum(s) < x <= sum(s) + room - sum(pieces) or x == sum(s) and len(s) > 1
+                   for x in left_out for s in subsets)
+
+    for seed in range(40):
+        items = sorted((int(x) for x in np.random.default_rng(seed).integers(1, 30, 8)), reverse=True)
+        expected = {s for n in range(9) for s in combinations(items, n)
+                    if sum(s) <= 40 and not replaceable(s, 40, (Counter(items) - Counter(s)))}
+        found = [f for f in fillings(40, np.bincount(items, minlength=41)) if f is not None]
+        assert len(found) == len(set(found)) and set(found) == expected
+
+
 def test_encoders_give_the_ids_of_the_library():
     texts = ["", " ", "a  b", " lead", "trail ", "it's   we'll\n\n x", "ΑΣ ΟΔΟΣ Σ", "é é İI ß", "a b c \x1c d",
              "<|endoftext|> x", "12345 6.7", "\U0001F600\U0001F600 ok", "tab\there \t and\r\nthere", "x" * 500, "e ́x"]
