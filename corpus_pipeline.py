@@ -20,8 +20,9 @@ from dictforge.llm.tokenizing import tokenizer_file
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language; fill in the language where it is missing."""
-    found = identify_languages(docs, learn_languages(docs)).where("lang_pred <> 'und'")
+    """Drop documents without any language; fill in the language where it is missing
+    and can be told."""
+    found = identify_languages(docs, learn_languages(docs)).where("lang_pred is distinct from 'und'")
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

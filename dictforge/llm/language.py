@@ -105,7 +105,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (its share of the typical n-grams, 0 to 1).
 
     Whole texts are read. A null text, or one without a letter, gives ``und`` and 0;
-    so does any text if the filter knows no language. Ties go to the first language
+    any other gives null and 0 if the filter knows no language. Ties go to the first language
     by name. ``docs`` may have any other columns; existing columns of these two names
     are replaced.
     """
@@ -115,7 +115,7 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         chance = [model.chance(i) for i in range(len(model.languages))]
-        names = np.array([*model.languages, "und"], dtype=object)
+        names = np.array([*(model.languages or [None]), "und"], dtype=object)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
             found, scores = [], []
@@ -139,9 +139,9 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 ascii_letters = per_text((_LETTERS[data] != 32) & (data < 128))
                 for i in np.flatnonzero(ascii_letters == 0):
                     if not any(map(str.isalpha, texts[row + int(i)].as_py() or "")):
-                        best[i], share[i] = len(chance), 0
+                        best[i], share[i] = len(names) - 1, 0
                 if not chance:
-                    best[:], share[:] = 0, 0
+                    share[:] = 0
                 found.append(names[best])
                 scores.append(share)
             yield pa.RecordBatch.from_arrays(
