@@ -60,9 +60,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Phrases, np.nd
             yield _Phrases(data, offsets, languages[row:row + len(offsets) - 1]), data
 
 
-def _range_bits(spark: SparkSession) -> int:
-    """Ranges enough for several in each shuffle partition."""
-    return math.ceil(math.log2(16 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
+def _range_bits(texts: DataFrame, megabytes: int = 16) -> int:
+    """Ranges enough that the phrases of so much text on average meet in each."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(4, math.ceil(math.log2(1 + size / (megabytes << 20))))
 
 
 def _shared_filter(phrases: DataFrame) -> bytes:
@@ -70,17 +71,15 @@ def _shared_filter(phrases: DataFrame) -> bytes:
     return bit_filter(phrases, "key", min(28, max(20, math.ceil(math.log2(max(1, phrases.count()))) + 5)))
 
 
-def frequent_phrases(texts: DataFrame, words: int, least: int, shorter: DataFrame | None = None) -> DataFrame:
+def frequent_phrases(texts: DataFrame, words: int, least: int, bits: int, shorter: DataFrame | None = None) -> DataFrame:
     """Phrases of ``words`` words that occur ``least`` times or more: their ``ids``,
-    number of occurrences ``n`` and ``key``, a hash.
+    number of occurrences ``n`` and ``key``, a hash. Counted in ``2**bits`` ranges.
 
     ``texts`` has the columns text and language (a hash). ``shorter`` are the frequent
     phrases of one word less. With one word, each language also has a row of its own
     hash, which counts all its words.
     """
-    spark = texts.sparkSession
-    bits = _range_bits(spark)
-    shared = spark.sparkContext.broadcast(_shared_filter(shorter)) if shorter is not None else None
+    shared = texts.sparkSession.sparkContext.broadcast(_shared_filter(shorter)) if shorter is not None else None
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(filters: Iterator[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +187,13 @@ def collocations(docs: DataFrame, longest: int = 5, least: int = 100, top: int =
     order go to the greater ``a``, then to the phrase that sorts first by its bytes.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE))
+    bits = _range_bits(docs.select(F.col("text").cast("string")))
     for seed in count():  # again only if two words share an id
         texts = docs.select(F.col("text").cast("string"), F.xxhash64(lang, F.lit(seed)).alias("language"))
-        phrases = level = stored(frequent_phrases(texts, 1, least), "words")
+        phrases = level = stored(frequent_phrases(texts, 1, least, bits), "words")
         used = None
         for words in range(2, longest + 1):
-            level = stored(frequent_phrases(texts, words, least, level), "phrases")
+            level = stored(frequent_phrases(texts, words, least, bits, level), "phrases")
             if level.isEmpty():
                 break
             phrases = phrases.union(level)
