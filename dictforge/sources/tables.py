@@ -65,6 +65,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("OCC_QTY", T.ArrayType(_I)), ("OCC_PRICE", T.ArrayType(T.DecimalType(18, 2))),
         ("OCC_ITEM", T.ArrayType(_S)), ("SOURCEDELETED", _B), ("Create_TS", _TS),
         ("Modify_TS", _TS), ("Modify_ID", _S)),
+    "staging_columns": _schema(
+        ("FileSource", _S), ("RecordType", _S), ("ColumnName", _S), ("DataType", _S), ("Length", _I),
+        ("Precision", _I), ("Scale", _I), ("DefaultValue", _S), ("IsNullable", _S)),
+    "product_categories": _schema(("ProductCategoryID", _L), ("Name", _S), ("ModifiedDate", _TS)),
+    "product_subcategories": _schema(
+        ("ProductSubcategoryID", _L), ("ProductCategoryID", _L), ("Name", _S), ("ModifiedDate", _TS)),
+    "products": _schema(
+        ("ProductID", _L), ("ProductSubcategoryID", _L), ("Name", _S), ("ProductNumber", _S), ("Color", _S),
+        ("StandardCost", T.DecimalType(19, 4)), ("ListPrice", T.DecimalType(19, 4)), ("SellStartDate", _TS),
+        ("SellEndDate", _TS)),
 }
 
 
