@@ -139,6 +139,20 @@ def prefix_scan(entities: DataFrame, prefix: str) -> DataFrame:
     return entities.where((F.col("row_key") >= F.lit(lo)) & (F.col("row_key") < F.lit(hi)))
 
 
+def prefix_scan_all(entities: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The range scans of many prefixes in one join: every entity with each ``prefix``
+    whose range ``[prefix, prefix + '.')`` holds its row key.
+
+    A key lies in that range if it is the prefix, or goes on after it with a character
+    below '.'. So each key has few possible prefixes, one for each such character, and
+    these are joined by equality.
+    """
+    at = F.filter(F.sequence(F.lit(1), F.length("row_key") + 1),
+                  lambda i: F.substr(F.col("row_key"), i, F.lit(1)) < F.lit("."))
+    possible = F.transform(at, lambda i: F.substr(F.col("row_key"), F.lit(1), i - 1))
+    return entities.withColumn("prefix", F.explode(possible)).join(prefixes.select("prefix").distinct(), "prefix")
+
+
 def row_key_version(row_key: Column | str = "row_key") -> Column:
     """The version prefix of a row key: its first three characters read as a number."""
     rk = F.col(row_key) if isinstance(row_key, str) else row_key

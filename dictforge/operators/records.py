@@ -25,11 +25,9 @@ def effective_ts() -> Column:
     return F.coalesce(F.col("Modify_TS"), F.col("Create_TS"))
 
 
-def latest_records(raw: DataFrame) -> DataFrame:
-    """One row per (FileSource, RECORD_KEY): the delivery with the greatest
-    effective time (modify time, else create time), then extract date, then
-    modifier, then account name, nulls lowest. Delivery order never matters."""
-    shaped = raw.select(
+def deliveries(raw: DataFrame) -> DataFrame:
+    """Raw extracts with the record columns by name, and the extract date as ``_dts``."""
+    return raw.select(
         F.col("FileSource").alias("file_source"), F.col("RECORD_KEY").alias("record_key"),
         F.col("RECTYPE").alias("rectype"), F.col("ACCT_NAME").alias("acct_name"),
         F.col("AMT_0").alias("amt_0"), F.col("OCC_QTY").alias("occ_qty"),
@@ -37,8 +35,17 @@ def latest_records(raw: DataFrame) -> DataFrame:
         F.col("SOURCEDELETED").alias("is_deleted"), F.col("Create_TS").alias("create_ts"),
         effective_ts().alias("effective_ts"), F.col("Modify_ID").alias("modify_id"),
         F.col("DTS_DTTMSP").alias("_dts"))
-    best = latest_per_key(shaped, RECORD_KEYS, ["effective_ts", "_dts", "modify_id", "acct_name"])
-    return best.select(*LATEST_COLUMNS)
+
+
+# Of deliveries of a record, the one that is greatest in these columns, then in all, counts.
+DELIVERY_ORDER = ["effective_ts", "_dts", "modify_id", "acct_name"]
+
+
+def latest_records(raw: DataFrame) -> DataFrame:
+    """One row per (FileSource, RECORD_KEY): the delivery with the greatest
+    effective time (modify time, else create time), then extract date, then
+    modifier, then account name, nulls lowest. Delivery order never matters."""
+    return latest_per_key(deliveries(raw), RECORD_KEYS, DELIVERY_ORDER).select(*LATEST_COLUMNS)
 
 
 def _empty_if_null(c: str) -> Column:

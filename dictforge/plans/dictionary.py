@@ -322,6 +322,17 @@ def entity_prefix_scan(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERS
     return hits.withColumn("n", hits.select(F.count(F.lit(1))).scalar())
 
 
+def scan_all_source_columns(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
+                            env: str = DEFAULT_ENV) -> DataFrame:
+    """Stage entities of every active file of version ``v``, history files included, by
+    row-key range, with the number of entities of the file."""
+    files = active_sources(spark, base_dir, v, env, include_history=True).select("file_source").distinct()
+    keys = stage_entities(spark, base_dir, None, env).select("row_key").distinct()
+    found = ent.prefix_scan_all(keys, files.select(F.concat(F.lit(f"{int(v)}-"), "file_source").alias("prefix")))
+    hits = found.select(F.substring("prefix", len(str(int(v))) + 2, 1 << 30).alias("file_source"), "row_key")
+    return hits.join(hits.groupBy("file_source").agg(F.count(F.lit(1)).alias("n")), "file_source")
+
+
 def dictionary_validation(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Flag dictionary rows that would publish badly, and write them apart for review."""
     t = Tables(spark, base_dir)

@@ -12,10 +12,10 @@ import re
 
 import pytest
 
-from dictforge.plans import catalog, dictionary, layouts, legacy, models, products, trade
+from dictforge.plans import catalog, dictionary, history, layouts, legacy, models, products, trade
 from dictforge.streaming import latest_state
 
-MODULES = (catalog, dictionary, layouts, legacy, models, products, trade, latest_state)
+MODULES = (catalog, dictionary, history, layouts, legacy, models, products, trade, latest_state)
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 WINDOW_LINE = re.compile(r"\s*[:+\- ]*\*?(\(\d+\) )?Window \[")
 

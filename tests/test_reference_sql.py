@@ -7,12 +7,12 @@ import pytest
 
 from compare import assert_same_rows
 from conftest import data_dir
-from dictforge.plans import catalog, dictionary, layouts, legacy, models, products, trade
+from dictforge.plans import catalog, dictionary, history, layouts, legacy, models, products, trade
 from dictforge.plans.reference_sql import reference_sql, reference_sql_names
 from dictforge.sources.tables import SCHEMAS, table_path
 from dictforge.streaming import latest_state
 
-JOB_MODULES = (dictionary, catalog, models, trade, legacy, latest_state, layouts, products)
+JOB_MODULES = (dictionary, catalog, models, trade, legacy, latest_state, layouts, products, history)
 
 
 def job(name: str):
