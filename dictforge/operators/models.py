@@ -141,55 +141,39 @@ def file_of_entity() -> Column:
 
 
 def stage_layout(active: DataFrame, stage: DataFrame) -> DataFrame:
-    """Staging layout of each active file: a base item and, when it has columns, a
-    repeating child item.
-
-    Each item lists the record key (``<file>_RECORD_KEY`` in the child), the
-    extract stamp, the file's discriminators (unless 'No Rectype'), its payload
-    columns by name (DATE and TIME renamed DATE_R and TIME_R), then the audit
-    envelope. ``active`` holds (file_source, rectype); ``stage`` holds stage
-    entities; an active file without any stage entity gives no rows. A file's
-    columns are gathered into one sorted array per item, bounded by the width of
-    a record layout, and exploded with their positions.
+    """Staging layout of each active file: one item for each of its staging tables.
+
+    An item lists the record key (``<file>_RECORD_KEY`` in a child, a repeating table),
+    the extract stamp, the file's discriminator, its payload columns by name (DATE and
+    TIME renamed DATE_R and TIME_R), then the audit envelope. ``active`` holds
+    (file_source, rectype); of several discriminators the greatest counts, and 'No
+    Rectype' is none. ``stage`` holds stage entities; of several for one column the one
+    of the greatest sequence number counts. A child without payload columns is left out.
+    An item's columns are gathered into one sorted array, bounded by the width of a
+    record layout, and exploded with their positions.
     """
-    discriminators = (active.where(F.col("rectype") != NO_RECTYPE)
-                      .groupBy("file_source").agg(F.array_sort(F.collect_set("rectype")).alias("_disc")))
-    # A file without any stage entity has no layout at all.
-    staged = stage.select(file_of_entity().alias("file_source")).distinct()
-    files = (active.select("file_source").distinct().join(staged, "file_source", "left_semi")
-             .join(discriminators, "file_source", "left"))
-    cols = stage.where(~F.col("stage_column_name").endswith("RECORD_KEY")
-                       & ~F.col("stage_column_name").isin(*LAYOUT_EXCLUDED))
-    cols = cols.select(
-        file_of_entity().alias("_file_from_key"),
-        "stage_table_name", "stage_column_name", "stage_easy_data_type", "is_base64", "sequence_number")
-    cols = cols.withColumn("is_child", F.col("stage_table_name").endswith(REOCCUR))
+    files = active.groupBy("file_source").agg(
+        F.max(F.when(F.col("rectype") != NO_RECTYPE, F.col("rectype"))).alias("_disc"))
+    name = F.col("stage_column_name")
+    is_payload = ~name.endswith("RECORD_KEY") & ~name.isin(*LAYOUT_EXCLUDED)
     st = stage_type(F.upper(F.col("stage_easy_data_type")))
-    renamed = F.when(F.col("stage_column_name").isin("DATE", "TIME"),
-                     F.concat(F.col("stage_column_name"), F.lit("_R"))).otherwise(F.col("stage_column_name"))
-    entries = cols.select(
-        F.col("_file_from_key").alias("file_source"), "is_child",
-        F.struct(F.col("stage_column_name").alias("_sort"), F.col("sequence_number").alias("_seq"),
-                 _layout_entry(renamed, None).withField("data_type", st["data_type"])
-                 .withField("length", st["length"]).withField("precision", st["precision"])
-                 .withField("scale", st["scale"]).withField("is_base64", F.col("is_base64").cast("int"))
-                 .alias("_e")).alias("_item"))
-    payload = (entries.join(files.select("file_source"), "file_source", "left_semi")
-               .groupBy("file_source", "is_child")
-               .agg(F.array_sort(F.collect_list("_item")).alias("_items")))
-    items = files.withColumn("is_child", F.explode(F.array(F.lit(False), F.lit(True))))
-    joined = items.join(payload, ["file_source", "is_child"], "left").where(
-        ~F.col("is_child") | (F.size(F.coalesce(F.col("_items"), F.array())) > 0))
+    renamed = F.when(name.isin("DATE", "TIME"), F.concat(name, F.lit("_R"))).otherwise(name)
+    entry = (_layout_entry(renamed, None).withField("data_type", st["data_type"])
+             .withField("length", st["length"]).withField("precision", st["precision"])
+             .withField("scale", st["scale"]).withField("is_base64", F.col("is_base64").cast("int")))
+    columns = stage.select(file_of_entity().alias("file_source"), F.col("stage_table_name").alias("item_name"),
+                           name.alias("_sort"), F.struct("sequence_number", is_payload.alias("payload"), entry.alias("entry"))
+                           .alias("_column"))
+    columns = columns.groupBy("file_source", "item_name", "_sort").agg(F.max("_column").alias("_column"))
+    items = columns.groupBy("file_source", "item_name").agg(
+        F.array_sort(F.collect_list(F.when(F.col("_column.payload"), F.struct("_sort", "_column.entry")))).alias("_items")) \
+        .join(files, "file_source").withColumn("is_child", F.col("item_name").endswith(REOCCUR)) \
+        .where(~F.col("is_child") | (F.size("_items") > 0))
     key_name = F.when(F.col("is_child"), F.concat(F.col("file_source"), F.lit("_RECORD_KEY"))).otherwise(F.lit("RECORD_KEY"))
     head = F.array(_layout_entry(key_name, "NUMERIC", None, 30, 0), _layout_entry("DTS_DTTMSP", "Integer"))
-    disc = F.transform(F.coalesce(F.col("_disc"), F.array().cast("array<string>")),
-                       lambda d: _layout_entry(d, "String", 255))
-    body = F.transform(F.coalesce(F.col("_items"), F.array()), lambda x: x["_e"])
+    disc = F.transform(F.array_compact(F.array("_disc")), lambda d: _layout_entry(d, "String", 255))
     tail = F.array(*[_layout_entry(*e) for e in AUDIT_ENVELOPE])
-    layout = joined.select(
-        "file_source", "is_child",
-        F.when(F.col("is_child"), F.concat(F.col("file_source"), F.lit(REOCCUR))).otherwise(F.col("file_source"))
-        .alias("item_name"),
-        F.posexplode(F.concat(head, disc, body, tail)).alias("_pos", "_c"))
+    layout = items.select("file_source", "item_name", "is_child", F.posexplode(
+        F.concat(head, disc, F.transform("_items", lambda x: x["entry"]), tail)).alias("_pos", "_c"))
     return layout.select("file_source", "item_name", "is_child", (F.col("_pos") + 1).cast("int").alias("position"),
                          *[F.col(f"_c.{f}").alias(f) for f in LAYOUT_FIELDS])

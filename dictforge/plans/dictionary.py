@@ -7,7 +7,9 @@ and return what they stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictforge.functions import keys as K
@@ -218,6 +220,63 @@ def list_versions(spark: SparkSession, base_dir: str, env: str = DEFAULT_ENV,
 PUBLISH_STEPS = ("sources", "stage", "dw_columns", "dw_sources", "versions")
 
 
+def _publish_order(step: str) -> list[Column | str]:
+    """Which of several rows of one key an entity table keeps: the greatest in these. A
+    file's discriminator goes before the note that a table of it has none."""
+    if step == "sources":
+        return [F.col("rectype") != K.NO_RECTYPE, "rectype"]
+    return ["sequence_number"] if step == "stage" else []
+
+
+def _version_of(step: str) -> Column:
+    """The version an entity of a published table belongs to."""
+    if step == "sources":
+        return F.substring_index("partition_key", "-", -1)
+    return F.substring_index("row_key", "-", 1)
+
+
+def publish_versions(spark: SparkSession, base_dir: str, versions: list[int], env: str, source_env: str,
+                     store: EntityStore, run_id: str, steps: tuple[str, ...] = PUBLISH_STEPS) -> None:
+    """Upsert the entities of ``versions`` into the four entity tables, then rebuild the
+    version index and store the highest version.
+
+    Tables are divided by environment and version, and only the parts asked for are
+    written; nothing is written without entities. The four tables are written as
+    concurrent jobs. Steps that the commit log lists for ``run_id`` are skipped.
+    """
+    t = Tables(spark, base_dir)
+    dd, asked = t.dict_columns, t.dict_columns.where(F.col("VersionNumber").isin(versions))
+    done = store.completed_steps(run_id)
+
+    def sources() -> DataFrame:
+        each = [ops.source_entities_of_version(dd, t.dict_tables, t.dict_rectypes, v, env) for v in versions]
+        return reduce(DataFrame.unionByName, each)
+
+    builders = {
+        "sources": sources,
+        "stage": lambda: ops.stage_entities(asked, None, env),
+        "dw_columns": lambda: ops.dw_entities(asked, t.conversion_rules, t.type_overrides, None, env, source_env),
+        "dw_sources": lambda: ops.dw_sources(asked, None, env),
+    }
+
+    def publish_table(step: str) -> None:
+        updates, order = builders[step](), _publish_order(step)
+        if store.is_whole(step):
+            store.write(step, ent.upsert(store.read(step), updates, order), run_id=run_id, step=step)
+            return
+        current = store.read(step, updates.schema, [f"{env}-{v}" for v in versions])
+        part = F.concat(F.lit(f"{env}-"), _version_of(step))
+        store.write_parts(step, ent.upsert(current, updates, order).withColumn("_part", part), "_part", run_id, step)
+
+    run_concurrently(publish_table, [s for s in builders if s in steps and s not in done])
+    if "versions" in steps and "versions" not in done and store.exists("stage"):
+        index = ops.list_versions(ent.partition_scan(store.read("stage"), env), env)
+        current = store.read("versions", index.schema)
+        store.write("versions", ent.replace_partition(current, env, index), run_id=run_id, step="versions")
+    if set(steps) >= set(PUBLISH_STEPS) and "highest_version" not in done and not asked.isEmpty():
+        store.write("highest_version", ops.highest_version(dd), run_id=run_id, step="highest_version", cluster_by=None)
+
+
 def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                                env: str = DEFAULT_ENV, source_env: str = DEFAULT_ENV,
                                store_root: str | None = None, run_id: str | None = None,
@@ -226,84 +285,81 @@ def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFA
     warehouse-source entity tables, then the version index and highest version.
 
     Each table is upserted (whole entity replaced, one row per key) and committed
-    atomically, the four independent tables as concurrent jobs. The commit log
-    records each completed step under ``run_id`` (a fresh id unless given), so
-    a rerun with the stopped run's id skips completed tables and redoes the
-    others from scratch, leaving no duplicates and no partial table visible.
-    Returns the entities stored per table.
+    atomically. The commit log records each completed step under ``run_id`` (a fresh id
+    unless given), so a rerun with the stopped run's id skips completed tables and redoes
+    the others from scratch, leaving no duplicates and no partial table visible.
+    Returns the entities stored per table; a version without dictionary rows writes
+    nothing and reports 0.
     """
-    t = Tables(spark, base_dir)
-    dd = t.dict_columns
     store = EntityStore(spark, store_root or new_run_folder(spark, "publish"))
-    run_id = run_id or new_run_id("publish")
-    done = store.completed_steps(run_id)
-    builders = {
-        "sources": lambda: ops.source_entities_of_version(dd, t.dict_tables, t.dict_rectypes, v, env),
-        "stage": lambda: ops.stage_entities(dd, v, env),
-        "dw_columns": lambda: ops.dw_entities(dd, t.conversion_rules, t.type_overrides, v, env, source_env),
-        "dw_sources": lambda: ops.dw_sources(dd, v, env),
-    }
-    counts: dict[str, int] = {s: done[s] for s in PUBLISH_STEPS if s in done}
-
-    def publish_table(step: str) -> int:
-        updates = builders[step]()
-        current = store.read(step, updates.schema)
-        return store.write(step, ent.upsert(current, updates, order=[]), run_id=run_id, step=step)
-
-    # The four entity tables are independent: their writes run as concurrent jobs.
-    todo = [s for s in builders if s in steps and s not in done]
-    counts.update(zip(todo, run_concurrently(publish_table, todo)))
-    if "versions" in steps and "versions" not in done:
-        updates = ops.list_versions(store.read("stage", ops.stage_entities(dd, v, env).schema), env)
-        current = store.read("versions", updates.schema)
-        counts["versions"] = store.write("versions", ent.replace_partition(current, env, updates),
-                                         run_id=run_id, step="versions")
-    if set(steps) >= set(PUBLISH_STEPS) and "highest_version" not in done:
-        store.write("highest_version", ops.highest_version(dd), run_id=run_id, step="highest_version",
-                    cluster_by=None)
-    rows = [(s, int(counts[s])) for s in PUBLISH_STEPS if s in counts]
+    empty = Tables(spark, base_dir).dict_columns.where(F.col("VersionNumber") == int(v)).isEmpty()
+    if not empty:
+        publish_versions(spark, base_dir, [int(v)], env, source_env, store, run_id or new_run_id("publish"), steps)
+    rows = [(s, 0 if empty else sum(e["rows"] for e in store.current(s).values())) for s in PUBLISH_STEPS if s in steps]
     return spark.createDataFrame(rows, "entity_table string, rows bigint")
 
 
-def republish_after_stop(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
-                         env: str = DEFAULT_ENV, source_env: str = DEFAULT_ENV,
-                         store_root: str | None = None) -> DataFrame:
-    """Resume a publish that stopped part-way.
+def publish_dictionary_versions(spark: SparkSession, base_dir: str, versions: list[int] | None = None,
+                                env: str = DEFAULT_ENV, source_env: str = DEFAULT_ENV, store_root: str | None = None,
+                                run_id: str | None = None) -> DataFrame:
+    """Publish several dictionary versions in one run (all in the dictionary unless given)
+    and rebuild the version index once.
 
-    The first attempt commits the source and stage tables and stops inside the
-    warehouse-column write (its files are all on disk but never committed); the
-    second attempt, with the same run id, skips what completed and finishes.
+    Files of versions not asked for stay untouched. A rerun with the same ``run_id``
+    finishes a run that stopped. Returns the entities of each version and table; a
+    version without dictionary rows gives 0 and stores nothing.
     """
-    root = store_root or new_run_folder(spark, "republish")
-    run_id = new_run_id("publish")
-    publish_dictionary_version(spark, base_dir, v, env, source_env, root, run_id, steps=("sources", "stage"))
-    t = Tables(spark, base_dir)
-    partial = ops.dw_entities(t.dict_columns, t.conversion_rules, t.type_overrides, v, env, source_env)
-    EntityStore(spark, root).abandon_write("dw_columns", partial)
-    return publish_dictionary_version(spark, base_dir, v, env, source_env, root, run_id)
+    present = {r[0] for r in Tables(spark, base_dir).dict_columns.select("VersionNumber").distinct().collect()}  # a row per version
+    asked = sorted(set(present if versions is None else map(int, versions)))
+    store = EntityStore(spark, store_root or new_run_folder(spark, "publish"))
+    found = [v for v in asked if v in present]
+    if found:
+        publish_versions(spark, base_dir, found, env, source_env, store, run_id or new_run_id("publish"))
+    counts = []
+    for step in PUBLISH_STEPS:
+        if step != "versions" and not store.is_whole(step):
+            stored = {int(part.rsplit("-", 1)[1]): e["rows"] for part, e in store.current(step).items() if part.startswith(f"{env}-")}
+        elif store.exists(step):
+            table = store.read(step)
+            keys = table.where(F.col("partition_key").startswith(f"{env}-") if step == "sources" else F.col("partition_key") == env)
+            stored = {int(r[0]): r[1] for r in keys.groupBy(_version_of(step)).count().collect()}  # a row per version
+        else:
+            stored = {}
+        counts += [(step, v, stored.get(v, 0) if v in present else 0) for v in asked]
+    return spark.createDataFrame(counts, "entity_table string, version int, rows bigint")
 
 
 def delete_versions(spark: SparkSession, base_dir: str, v: int = 243, env: str = DEFAULT_ENV,
                     and_later: bool = True, store_root: str | None = None) -> DataFrame:
     """Purge version ``v`` (and later ones) from the stage, warehouse-column and
-    warehouse-source tables, rewriting each, and report what remains per version."""
+    warehouse-source tables and report what remains per version.
+
+    Tables are divided by environment and version, so a purge takes whole parts out and
+    rewrites none. A table stored as a whole is rewritten without the version.
+    """
     t = Tables(spark, base_dir)
     dd = t.dict_columns
     store = EntityStore(spark, store_root or new_run_folder(spark, "delete_versions"))
     tables = {
-        "stage": ops.stage_entities(dd, None, env),
-        "dw_columns": ops.dw_entities(dd, t.conversion_rules, t.type_overrides, None, env),
-        "dw_sources": ops.dw_sources(dd, None, env),
+        "stage": lambda: ops.stage_entities(dd, None, env),
+        "dw_columns": lambda: ops.dw_entities(dd, t.conversion_rules, t.type_overrides, None, env),
+        "dw_sources": lambda: ops.dw_sources(dd, None, env),
     }
+
     def purge(name: str) -> DataFrame:
-        if not store.exists(name):
-            store.write(name, tables[name])
-        store.write(name, ent.purge_versions(store.read(name), v, and_later))
-        return (store.read(name).groupBy(ent.row_key_version().alias("version"))
+        if not store.exists(name) and not any(e["table_name"] == name for e in store.entries()):
+            part = F.concat(F.lit(f"{env}-"), _version_of(name))
+            store.write_parts(name, tables[name]().withColumn("_part", part), "_part")
+        if store.is_whole(name):
+            store.write(name, ent.purge_versions(store.read(name), v, and_later))
+        elif 100 <= int(v) <= 999:
+            stored = {part: int(part.rsplit("-", 1)[1]) for part in store.current(name)}
+            store.drop_parts(name, [part for part, u in stored.items() if u == int(v) or and_later and u > int(v)])
+        return (store.read(name, tables[name]().schema).groupBy(ent.row_key_version().alias("version"))
                 .agg(F.count(F.lit(1)).alias("rows"))
                 .select(F.lit(name).alias("entity_table"), "version", "rows"))
 
-    # The three tables are independent: they are written and rewritten concurrently.
+    # The three tables are independent: they are written and purged concurrently.
     remaining = run_concurrently(purge, list(tables))
     return remaining[0].unionByName(remaining[1]).unionByName(remaining[2])
 

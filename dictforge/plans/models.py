@@ -70,33 +70,49 @@ def map_stage_types(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION
                         st["scale"].alias("scale"))
 
 
-def stage_layout(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
-                 env: str = DEFAULT_ENV) -> DataFrame:
-    """Staging layout of each active file of version ``v``: base item and repeating child item."""
+def _stage_layout(spark: SparkSession, base_dir: str, v: int, env: str, history: bool) -> DataFrame:
     t = Tables(spark, base_dir)
     dd = t.dict_columns
     sources = dops.source_entities_of_version(dd, t.dict_tables, t.dict_rectypes, v, env)
-    active = dops.active_sources(sources, f"{env}-{int(v)}", include_history=False)
+    active = dops.active_sources(sources, f"{env}-{int(v)}", include_history=history)
+    if history:
+        active = active.where(F.col("file_source").endswith("_HIST"))
     return ops.stage_layout(active, dops.stage_entities(dd, v, env))
 
 
+def stage_layout(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
+                 env: str = DEFAULT_ENV) -> DataFrame:
+    """Staging layout of each active live file of version ``v``: base items and repeating child items."""
+    return _stage_layout(spark, base_dir, v, env, history=False)
+
+
+def stage_layout_history(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
+                         env: str = DEFAULT_ENV, store_root: str | None = None) -> DataFrame:
+    """Staging layout of each active history file of version ``v``, written as one table."""
+    store = EntityStore(spark, store_root or new_run_folder(spark, "stage_layout_history"))
+    store.write("stage_layout_history", _stage_layout(spark, base_dir, v, env, history=True), cluster_by=LAYOUT_KEYS)
+    return store.read("stage_layout_history")
+
+
+LAYOUT_KEYS = ("file_source", "item_name", "position")
+
+
 def derive_stage_schemas(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,
                          env: str = DEFAULT_ENV, store_root: str | None = None) -> DataFrame:
-    """Staging layouts of all active files, derived from the published source and
-    stage entity tables (publishing those two first when the store lacks the version) and
-    written as one layout table."""
+    """Staging layouts of all active live files, derived from the published source and
+    stage entity tables (publishing those two first when the store lacks the version in
+    this environment) and written as one layout table."""
     root = store_root or new_run_folder(spark, "stage_schemas")
     store = EntityStore(spark, root)
-    version = F.col("row_key").startswith(f"{int(v)}-")
-    if not (store.exists("sources") and store.exists("stage")) or store.read("stage").where(version).isEmpty():
+    of_version = (F.col("partition_key") == env) & F.col("row_key").startswith(f"{int(v)}-")
+    if not (store.exists("sources") and store.exists("stage")) or store.read("stage").where(of_version).isEmpty():
         publish_dictionary_version(spark, base_dir, v, env, store_root=root, steps=("sources", "stage"))
         store.refresh()
-    sources = store.read("sources")
-    stage = store.read("stage").where(version)
-    active = dops.active_sources(sources, f"{env}-{int(v)}", include_history=False)
-    store.write("stage_layout", ops.stage_layout(active, stage),
-                cluster_by=("file_source", "item_name", "position"))
-    return store.read("stage_layout").drop("is_base64")
+    if not (store.exists("sources") and store.exists("stage")):  # the version has no rows
+        return stage_layout(spark, base_dir, v, env)
+    active = dops.active_sources(store.read("sources"), f"{env}-{int(v)}", include_history=False)
+    store.write("stage_layout", ops.stage_layout(active, store.read("stage").where(of_version)), cluster_by=LAYOUT_KEYS)
+    return store.read("stage_layout")
 
 
 def stage_type_gaps(spark: SparkSession, base_dir: str, v: int = DEFAULT_VERSION,

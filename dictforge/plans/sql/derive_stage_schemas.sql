@@ -1,5 +1,5 @@
--- Staging layouts derived from the published stage table: one stage entity per row key (the upsert's winner).
-WITH se_all AS (WITH d AS (
+-- Staging layouts of version 242 as derived from the published entity tables.
+WITH se AS (WITH d AS (
   SELECT DISTINCT FileSource,
     '242-' || coalesce(FileSource, '') || '-' || LegacyTableName || '-' || LegacyColumnName AS row_key,
     LegacyTableName AS stage_table_name, LegacyColumnName AS stage_column_name,
@@ -15,14 +15,6 @@ SELECT 'MAIN' AS partition_key, row_key, 'Legacy' AS schema_name, stage_table_na
                               is_base64 NULLS FIRST, is_history NULLS FIRST, mfd_schema_name NULLS FIRST)::INTEGER
     AS sequence_number
 FROM d),
-se AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY partition_key, row_key
-      ORDER BY schema_name DESC NULLS LAST, stage_table_name DESC NULLS LAST, stage_column_name DESC NULLS LAST,
-               stage_easy_data_type DESC NULLS LAST, is_base64 DESC NULLS LAST, is_history DESC NULLS LAST,
-               mfd_schema_name DESC NULLS LAST, sequence_number DESC NULLS LAST) AS rn
-    FROM se_all)
-  WHERE rn = 1),
 src AS (WITH live_files AS (SELECT DISTINCT FileSource FROM dict_columns WHERE VersionNumber = 242 AND IsHistoryTable = 'N'),
 lookup AS (
   SELECT DISTINCT d.FileSource, coalesce(r.RecTypeColumnName, 'No Rectype') AS rectype
@@ -37,45 +29,41 @@ FROM live_files f JOIN lookup l ON l.FileSource = f.FileSource
 UNION ALL
 SELECT 'MAIN-242', h.FileSource, CASE WHEN t.FileSource IS NOT NULL THEN 'RECTYPE' ELSE 'No Rectype' END, true
 FROM hist_files h LEFT JOIN typed t ON t.FileSource = h.FileSource),
-active AS (SELECT DISTINCT row_key AS file_source, rectype FROM src WHERE NOT ends_with(row_key, '_HIST')),
-staged AS (SELECT DISTINCT substr(row_key, 5, length(row_key) - 6 - length(stage_table_name) - length(stage_column_name)) AS file_source FROM se),
-files AS (SELECT DISTINCT file_source FROM active WHERE file_source IN (SELECT file_source FROM staged)),
+files AS (
+  SELECT row_key AS file_source, max(rectype) FILTER (rectype <> 'No Rectype') AS disc
+  FROM src WHERE NOT ends_with(row_key, '_HIST') GROUP BY ALL),
 cols AS (
-  SELECT substr(row_key, 5, length(row_key) - 6 - length(stage_table_name) - length(stage_column_name)) AS file_source, ends_with(stage_table_name, '_REOCCUR') AS is_child,
-    stage_column_name, sequence_number, upper(stage_easy_data_type) AS t, is_base64
-  FROM se
-  WHERE NOT ends_with(stage_column_name, 'RECORD_KEY') AND stage_column_name NOT IN ('Create_TS', 'Modify_ID', 'Modify_TS', 'OCCNO', 'RowID', 'PartitionKey', 'SOURCEDELETED', 'DTS_DTTMSP', 'HASH', 'Distributed_KEY', 'Modification_Count', 'HistoryAsOfDate', 'PurgeAfterDate')),
+  SELECT * FROM (
+    SELECT substr(row_key, 5, length(row_key) - 6 - length(stage_table_name) - length(stage_column_name)) AS file_source,
+      stage_table_name AS item_name, stage_column_name AS c, upper(stage_easy_data_type) AS t, is_base64,
+      row_number() OVER (PARTITION BY row_key ORDER BY sequence_number DESC) AS rn,
+      NOT ends_with(stage_column_name, 'RECORD_KEY') AND stage_column_name NOT IN ('Create_TS', 'Modify_ID', 'Modify_TS',
+        'OCCNO', 'RowID', 'PartitionKey', 'SOURCEDELETED', 'DTS_DTTMSP', 'HASH', 'Distributed_KEY', 'Modification_Count',
+        'HistoryAsOfDate', 'PurgeAfterDate') AS payload
+    FROM se) WHERE rn = 1),
 items AS (
-  SELECT file_source, false AS is_child FROM files
-  UNION ALL
-  SELECT DISTINCT c.file_source, true FROM cols c JOIN files f ON f.file_source = c.file_source WHERE c.is_child),
+  SELECT file_source, item_name, ends_with(item_name, '_REOCCUR') AS is_child, any_value(disc) AS disc
+  FROM cols JOIN files USING (file_source) GROUP BY ALL HAVING bool_or(payload) OR NOT ends_with(item_name, '_REOCCUR')),
 entries AS (
-  SELECT file_source, is_child, 1 AS seg, '' AS k1, 0 AS k2,
-    CASE WHEN is_child THEN file_source || '_RECORD_KEY' ELSE 'RECORD_KEY' END AS column_name,
-    'NUMERIC' AS data_type, NULL::INTEGER AS length, 30 AS "precision", 0 AS scale, 0 AS is_base64
-  FROM items
-  UNION ALL
-  SELECT file_source, is_child, 2, '', 0, 'DTS_DTTMSP', 'Integer', NULL, NULL, NULL, 0 FROM items
-  UNION ALL
-  SELECT i.file_source, i.is_child, 3, a.rectype, 0, a.rectype, 'String', 255, NULL, NULL, 0
-  FROM items i JOIN active a ON a.file_source = i.file_source WHERE a.rectype <> 'No Rectype'
+  SELECT file_source, item_name, 1 AS seg, '' AS k, CASE WHEN is_child THEN file_source || '_' ELSE '' END || 'RECORD_KEY' AS column_name,
+    'NUMERIC' AS data_type, NULL::INTEGER AS length, 30 AS "precision", 0 AS scale, 0 AS is_base64 FROM items
+  UNION ALL SELECT file_source, item_name, 2, '', 'DTS_DTTMSP', 'Integer', NULL, NULL, NULL, 0 FROM items
+  UNION ALL SELECT file_source, item_name, 3, '', disc, 'String', 255, NULL, NULL, 0 FROM items WHERE disc IS NOT NULL
   UNION ALL
-  SELECT c.file_source, c.is_child, 4, c.stage_column_name, c.sequence_number,
-    CASE WHEN c.stage_column_name IN ('DATE', 'TIME') THEN c.stage_column_name || '_R' ELSE c.stage_column_name END,
+  SELECT file_source, item_name, 4, c, CASE WHEN c IN ('DATE', 'TIME') THEN c || '_R' ELSE c END,
     CASE WHEN starts_with(t, 'VARCHAR') THEN 'String' WHEN ends_with(t, 'INT') THEN 'Integer'
          WHEN starts_with(t, 'DATETIME') THEN 'Datetime' WHEN starts_with(t, 'NUMERIC') THEN 'NUMERIC' END,
     CASE WHEN starts_with(t, 'VARCHAR') THEN CASE WHEN ends_with(t, 'MAX)') THEN -1 ELSE 255 END END,
     CASE WHEN starts_with(t, 'VARCHAR') OR ends_with(t, 'INT') THEN NULL
          WHEN starts_with(t, 'DATETIME') THEN 7 WHEN starts_with(t, 'NUMERIC') THEN 30 END,
     CASE WHEN starts_with(t, 'VARCHAR') OR ends_with(t, 'INT') OR starts_with(t, 'DATETIME') THEN NULL
-         WHEN starts_with(t, 'NUMERIC') THEN 0 END,
-    c.is_base64
-  FROM cols c JOIN items i ON i.file_source = c.file_source AND i.is_child = c.is_child
-  UNION ALL SELECT file_source, is_child, 5, '', 1, 'SOURCEDELETED', 'Boolean', NULL, NULL, NULL, 0 FROM items
-  UNION ALL SELECT file_source, is_child, 5, '', 2, 'Create_TS', 'Datetime', NULL, 7, NULL, 0 FROM items
-  UNION ALL SELECT file_source, is_child, 5, '', 3, 'Modify_TS', 'Datetime', NULL, 7, NULL, 0 FROM items
-  UNION ALL SELECT file_source, is_child, 5, '', 4, 'Modify_ID', 'String', 20, NULL, NULL, 0 FROM items)
-SELECT file_source, CASE WHEN is_child THEN file_source || '_REOCCUR' ELSE file_source END AS item_name, is_child,
-  row_number() OVER (PARTITION BY file_source, is_child ORDER BY seg, k1, k2)::INTEGER AS position,
-  column_name, data_type, length, "precision", scale
+         WHEN starts_with(t, 'NUMERIC') THEN 0 END, is_base64
+  FROM cols JOIN items USING (file_source, item_name) WHERE payload
+  UNION ALL SELECT file_source, item_name, 5, '', 'SOURCEDELETED', 'Boolean', NULL, NULL, NULL, 0 FROM items
+  UNION ALL SELECT file_source, item_name, 6, '', 'Create_TS', 'Datetime', NULL, 7, NULL, 0 FROM items
+  UNION ALL SELECT file_source, item_name, 7, '', 'Modify_TS', 'Datetime', NULL, 7, NULL, 0 FROM items
+  UNION ALL SELECT file_source, item_name, 8, '', 'Modify_ID', 'String', 20, NULL, NULL, 0 FROM items)
+SELECT file_source, item_name, ends_with(item_name, '_REOCCUR') AS is_child,
+  row_number() OVER (PARTITION BY file_source, item_name ORDER BY seg, k)::INTEGER AS position,
+  column_name, data_type, length, "precision", scale, is_base64
 FROM entries

@@ -7,6 +7,9 @@ appended to the store's ``_log``. A job that stops part-way leaves at most an
 unreferenced snapshot behind; readers never see a partial table, and a rerun
 can ask the log which of its writes already completed. Nothing is ever written
 over a path that is being read.
+
+A table may be divided into named parts, such as one per version. Each part has a
+snapshot of its own, so a job that changes one part leaves the files of the others alone.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
     T.StructField("step", T.StringType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("part", T.StringType()),  # null: the whole table
 ])
 
 
@@ -79,32 +83,43 @@ class EntityStore:
             self._entries = None
         return self
 
-    def _latest_entry(self, table: str):
-        mine = [e for e in self.entries() if e["table_name"] == table]
-        return max(mine, key=lambda e: (e["committed_at"], e["snapshot"])) if mine else None
-
-    def snapshot_path(self, table: str) -> str | None:
-        entry = self._latest_entry(table)
-        return entry["snapshot"] if entry else None
+    def current(self, table: str) -> dict[str | None, dict]:
+        """The newest entry of each part of a table, or of the table as a whole (None),
+        which replaces earlier parts."""
+        parts: dict[str | None, dict] = {}
+        for entry in sorted((e for e in self.entries() if e["table_name"] == table),
+                            key=lambda e: (e["committed_at"], e["snapshot"] or "")):
+            if entry["part"] is None:
+                parts = {}
+            parts[entry["part"]] = entry
+        return {part: entry for part, entry in parts.items() if entry["snapshot"]}
 
     def exists(self, table: str) -> bool:
-        return self.snapshot_path(table) is not None
+        return bool(self.current(table))
+
+    def is_whole(self, table: str) -> bool:
+        return None in self.current(table)
 
-    def read(self, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The committed state of ``table``; empty (with ``schema``) when never written."""
-        path = self.snapshot_path(table)
-        if path is None:
+    def read(self, table: str, schema: T.StructType | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The committed state of ``table``, or of some of its parts; empty (with
+        ``schema``) when never written."""
+        paths = [e["snapshot"] for part, e in self.current(table).items() if parts is None or part in parts]
+        if not paths:
             if schema is None:
                 raise FileNotFoundError(f"entity table {table!r} has no committed snapshot")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(*paths)
 
     def completed_steps(self, run_id: str) -> dict[str, int]:
         """Steps of ``run_id`` already committed, with the rows each stored."""
-        return {e["step"]: e["rows"] for e in self.entries() if e["run_id"] == run_id}
+        steps: dict[str, int] = {}
+        for entry in self.entries():
+            if entry["run_id"] == run_id:
+                steps[entry["step"]] = steps.get(entry["step"], 0) + entry["rows"]
+        return steps
 
     def write(self, table: str, df: DataFrame, run_id: str | None = None,
               step: str | None = None, cluster_by: tuple[str, ...] | None = KEY_COLUMNS,
@@ -128,18 +143,33 @@ class EntityStore:
             writer = writer.partitionBy(partition_by)
         writer.parquet(snap)
         rows = int(obs.get.get("rows", 0) or 0)
-        self._commit(table, snap, rows, run_id, step or table)
+        self._commit(table, {None: (snap, rows)}, run_id, step)
         return rows
 
-    def _commit(self, table: str, snap: str, rows: int, run_id: str | None, step: str) -> None:
+    def write_parts(self, table: str, df: DataFrame, column: str, run_id: str | None = None,
+                    step: str | None = None, cluster_by: tuple[str, ...] = KEY_COLUMNS) -> dict[str, int]:
+        """Store the rows of each value of ``column`` as the new state of the part of that
+        name, in one write, and commit all of them together; returns the rows of each.
+        Parts without rows in ``df`` stay as they are."""
+        snap = f"{self.root}/{table}/parts-{uuid.uuid4().hex}"
+        named = df.withColumn("part", F.col(column).cast("string")).drop(column)
+        clustered(named, ("part", *cluster_by)).write.partitionBy("part").parquet(snap)
+        counts = self.spark.read.schema(named.schema).parquet(snap).groupBy("part", F.element_at(
+            F.split(F.input_file_name(), "/"), -2).alias("folder")).agg(F.count(F.lit(1)).alias("rows")).collect()  # a row per part
+        stored = {row.part: (f"{snap}/{row.folder}", row.rows) for row in counts}
+        if stored:
+            self._commit(table, stored, run_id, step)
+        return {part: rows for part, (_, rows) in stored.items()}
+
+    def drop_parts(self, table: str, parts: list[str]) -> None:
+        """Take parts out of a table; no file is rewritten."""
+        if parts:
+            self._commit(table, {part: (None, 0) for part in parts}, None, None)
+
+    def _commit(self, table: str, parts: dict, run_id: str | None, step: str | None) -> None:
         with self._lock:
-            values = (table, snap, rows, run_id, step, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))
+            now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            values = [(table, snap, rows, run_id, step or table, now, part) for part, (snap, rows) in parts.items()]
             entries = self.entries()
-            self.spark.createDataFrame([values], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-            entries.append(dict(zip(LOG_SCHEMA.fieldNames(), values)))
-
-    def abandon_write(self, table: str, df: DataFrame) -> str:
-        """Write a snapshot without committing it, as a job stopped mid-write leaves one."""
-        snap = f"{self.root}/{table}/snapshot-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(snap)
-        return snap
+            self.spark.createDataFrame(values, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            entries += [dict(zip(LOG_SCHEMA.fieldNames(), row)) for row in values]

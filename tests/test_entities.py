@@ -138,7 +138,7 @@ def test_entity_store_commits_and_reads_latest(spark, store_root):
     assert not store.exists("t")
     assert store.read("t", first.schema).count() == 0
     assert store.write("t", first, run_id="r", step="t") == 1
-    store.abandon_write("t", spark.createDataFrame([("p", "9", "partial", 9)], SCHEMA))
+    spark.createDataFrame([("p", "9", "partial", 9)], SCHEMA).write.parquet(f"{store_root}/t/snapshot-stopped")
     assert [tuple(r) for r in store.read("t").collect()] == [("p", "1", "a", 1)]
     store.write("t", ent.upsert(store.read("t"), spark.createDataFrame([("p", "2", "b", 2)], SCHEMA), ["ts"]))
     assert store.read("t").count() == 2
