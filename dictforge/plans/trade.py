@@ -115,20 +115,20 @@ def ordered_export(spark: SparkSession, base_dir: str, store_root: str | None =
 
 def entity_insert(spark: SparkSession, base_dir: str, cutoff: _dt.datetime = _dt.datetime(2021, 1, 1),
                   store_root: str | None = None) -> DataFrame:
-    """Insert-only load of the orders edited at or after ``cutoff`` into the table
-    built from earlier edits; keys already present are conflicts."""
+    """Insert-only load of the orders edited at or after ``cutoff`` into the stored order
+    table; keys already present are conflicts. A store without that table gets it from
+    the earlier edits first. Inserted entities are stored as a part of their own, so what
+    was stored before is neither changed nor rewritten."""
     store = EntityStore(spark, store_root or new_run_folder(spark, "orders_insert"))
     entities = ops.order_entities(Tables(spark, base_dir).trade_orders)
-    before = entities.where(F.col("last_edited_when") < timestamp_literal(cutoff))
+    if not store.exists("orders"):
+        before = entities.where(F.col("last_edited_when") < timestamp_literal(cutoff))
+        store.write("orders", ent.upsert(spark.createDataFrame([], before.schema), before, ORDER_EDIT_ORDER))
     after = entities.where(F.col("last_edited_when") >= timestamp_literal(cutoff))
-    empty = spark.createDataFrame([], before.schema)
-    store.write("orders", ent.upsert(empty, before, ORDER_EDIT_ORDER))
-    target = store.read("orders")
-    classified = ent.insert_only(target, after, ORDER_EDIT_ORDER)
-    store.write("insert_results", classified, cluster_by=None)
+    store.write("insert_results", ent.insert_only(store.read("orders"), after, ORDER_EDIT_ORDER), cluster_by=None)
     results = store.read("insert_results")
     inserted = results.where(F.col("status") == "inserted").drop("status")
-    store.write("orders", target.unionByName(inserted))
+    store.write_parts("orders", inserted.withColumn("_part", F.lit(new_run_id("insert"))), "_part")
     return results.select("partition_key", "row_key", "last_edited_when", "status")
 
 

@@ -4,8 +4,8 @@ Workbooks are listed and loaded with the ``binaryFile`` source, one row per
 file, and decoded inside ``mapInPandas`` with ``zipfile`` and ``xml.etree``: each
 task parses its own files and streams rows out in Arrow batches, so no workbook
 passes through the driver. A sheet holds at most 1,048,576 rows, which bounds
-the work per file. A file that cannot be read yields a single row with
-``error`` set instead of stopping the job.
+the work per file. A file that cannot be read to its end yields a last row with
+``error`` set instead of stopping the job; see :func:`whole_files`.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import xml.etree.ElementTree as ET
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,8 +151,6 @@ def _decode(batches: Iterator[pd.DataFrame], by_name: bool, sheet: str | None,
             out: list[dict] = []
             name = _file_name(path)
             try:
-                for _ in iter_sheet_rows(bytes(content), sheet):
-                    pass  # a sheet that breaks further on gives an error, not its first rows
                 rows = iter_sheet_rows(bytes(content), sheet)
                 header = next(rows, {})
                 if by_name:
@@ -169,7 +168,7 @@ def _decode(batches: Iterator[pd.DataFrame], by_name: bool, sheet: str | None,
                         yield _frame(out, names)
                         out = []
             except Exception as exc:
-                out = [{"file_name": name, "sheet_row": None, "error": f"{type(exc).__name__}: {exc}"}]
+                out.append({"file_name": name, "sheet_row": None, "error": f"{type(exc).__name__}: {exc}"})
             if out:
                 yield _frame(out, names)
 
@@ -184,6 +183,61 @@ def scan_first_sheet(files: DataFrame, max_rows: int | None = None) -> DataFrame
     return files.mapInPandas(lambda it: _decode(it, False, None, max_rows), POSITIONAL_SCHEMA)
 
 
+def whole_files(rows: DataFrame) -> DataFrame:
+    """Rows of a scan without those of files that break off somewhere. ``rows`` is read
+    twice, so it should be stored."""
+    broken = rows.where(F.col("error").isNotNull()).select("file_name").distinct()
+    return rows.join(broken, "file_name", "left_anti").drop("error")
+
+
+def scan_cells(files: DataFrame, sheet: str = DICTIONARY_SHEET) -> DataFrame:
+    """Rows of the named sheet of every workbook as ``cells``, a map of the non-empty
+    cells by lower-case header. Every header column is a key of the first row, which has
+    sheet_row 0; of columns with the same header the first counts."""
+    schema = pa.schema([("file_name", pa.string()), ("sheet_row", pa.int32()), ("error", pa.string()),
+                        ("cells", pa.map_(pa.string(), pa.string()))])
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
+                out, name, positions = [], _file_name(path), {}
+                try:
+                    for i, cells in enumerate(iter_sheet_rows(content.as_py(), sheet)):
+                        if i == 0:
+                            for at, header in sorted(cells.items()):
+                                if header is not None:
+                                    positions.setdefault(header.strip().lower(), at)
+                            cells = {at: None for at in cells}
+                        found = [(header, cells.get(at)) for header, at in positions.items() if i == 0 or cells.get(at) is not None]
+                        out.append({"file_name": name, "sheet_row": i, "error": None, "cells": found})
+                        if len(out) >= 10_000:
+                            yield pa.RecordBatch.from_pylist(out, schema)
+                            out = []
+                except Exception as exc:
+                    out.append({"file_name": name, "sheet_row": None, "error": f"{type(exc).__name__}: {exc}", "cells": []})
+                yield pa.RecordBatch.from_pylist(out, schema)
+
+    return files.mapInArrow(decode, "file_name string, sheet_row int, error string, cells map<string, string>")
+
+
+# Whole numbers and numbers as they are written without a needless zero or sign.
+WHOLE_NUMBER = r"^(0|-?[1-9][0-9]{0,17})$"
+NUMBER = r"^(-?(0|[1-9][0-9]*)\.[0-9]+|0|-?[1-9][0-9]*)$"
+
+
+def column_types(cells: DataFrame) -> DataFrame:
+    """The narrowest type that holds all cells of each column of ``scan_cells``: bigint,
+    decimal or string, with its non-empty cells and the most digits before and after the
+    point. Each figure is a sum or a maximum, so neither order nor partitioning matter."""
+    value = F.col("value")
+    kind = F.when(value.rlike(WHOLE_NUMBER), 0).when(value.rlike(NUMBER), 1).otherwise(2)
+    fraction = F.length(F.regexp_extract(value, r"\.([0-9]+)$", 1))
+    whole = F.length(F.regexp_extract(value, r"^-?([0-9]+)", 1))
+    return cells.where("sheet_row > 0").select(F.explode("cells").alias("column_name", "value")).groupBy("column_name").agg(
+        F.element_at(F.array(*map(F.lit, ("bigint", "decimal", "string"))), F.max(kind) + 1).alias("data_type"),
+        F.count("value").alias("filled"), F.max(whole).alias("whole"), F.max(fraction).alias("fraction"))
+
+
 def workbook_source_entities(rows: DataFrame, env: str = "MAIN", keep: tuple[str, ...] = ()) -> DataFrame:
     """Workbook dictionary rows as source entities, without deduplication;
     ``keep`` names extra columns to carry along."""

@@ -64,7 +64,12 @@ def read_current(spark: SparkSession, out_dir: str, keys: list[str], schema: T.S
     """
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     upto = _latest_base(spark, out_dir)
-    changes = spark.read.schema(full).parquet(f"{out_dir}/changes")
+    try:
+        changes = spark.read.schema(full).parquet(f"{out_dir}/changes")
+    except AnalysisException as error:  # the stream has had no rows yet
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        changes = spark.createDataFrame([], full)
     if upto is None:
         merged = changes
     else:

@@ -66,6 +66,16 @@ def test_scans_write_nothing_to_a_store_with_the_table(spark, store_root):
     assert len(EntityStore(spark, store_root).entries()) == written
 
 
+def test_an_insert_keeps_what_is_stored(spark, store_root):
+    stored = spark.createDataFrame([("made up", "1")], "partition_key string, row_key string")
+    orders = trade_ops.order_entities(Tables(spark, data_dir(DATA)).trade_orders)
+    EntityStore(spark, store_root).write("orders", stored.join(orders.limit(0), ["partition_key", "row_key"], "left").select(*orders.columns))
+    first = trade.entity_insert(spark, data_dir(DATA), store_root=store_root).where("status = 'inserted'").count()
+    again = trade.entity_insert(spark, data_dir(DATA), store_root=store_root).where("status = 'inserted'").count()
+    table = EntityStore(spark, store_root).read("orders")
+    assert first > 0 and again == 0 and table.count() == first + 1 and table.where("partition_key = 'made up'").count() == 1
+
+
 def test_heavy_keys_at_exactly_the_share(spark):
     orders = spark.createDataFrame([(1,)] * 7 + [(i,) for i in range(2, 95)], "CustomerID long")
     assert [r.partition_key for r in trade_ops.heavy_partition_keys(orders, 0.07).collect()] == ["1"]
