@@ -81,7 +81,10 @@ def maximal_segments(hits: list[tuple[int, float]], cost: float) -> list[tuple[i
     return [(first, last, after - before) for first, last, before, after in found]
 
 
-def learn_toxicity(labelled: DataFrame, max_rows: int = 40_000, prior: float = 0.003, least: float = 4,
+TRAINING_ROWS = 40_000
+
+
+def learn_toxicity(labelled: DataFrame, max_rows: int = TRAINING_ROWS, prior: float = 0.003, least: float = 4,
                    cost: float = 0.05) -> ToxicityModel:
     """Fit on ``text`` and ``label`` (1 toxic) of about ``max_rows`` random rows.
 
@@ -177,7 +180,10 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels of those not held out."""
     docs = corpus_table(spark, sf_dir, "documents")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
-    labels = corpus_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = learn_toxicity(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    labels = corpus_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label")) \
+        .where(~held_out & F.col("label").isNotNull())
+    # The sample is drawn from the labels, so that texts are not shuffled to meet them.
+    chosen = labels.sample(min(1.0, TRAINING_ROWS / max(labels.count(), 1)), seed=1)
+    model = learn_toxicity(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
     return toxic_passages(docs.select("doc_id", held_out.alias("held_out"), "text"), model) \
         .select("doc_id", "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "passages")

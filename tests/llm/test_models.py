@@ -63,5 +63,6 @@ def test_segments_are_maximal(text):
         return [*parts(i, a), (a, b - 1), *parts(b, j)]
 
     hits = [(m.start(), 1.0) for m in re.finditer(r"\+", text)]
-    assert sum(total(a, b + 1) for a, b, _ in maximal_segments(hits, 0.7)) == pytest.approx(
-        sum(total(a, b + 1) for a, b in parts(0, len(text))))
+    found = maximal_segments(hits, 0.7)
+    assert [(a, b) for a, b, _ in found] == parts(0, len(text))
+    assert [score for _, _, score in found] == pytest.approx([total(a, b + 1) for a, b in parts(0, len(text))])
