@@ -24,7 +24,7 @@ from dictforge.llm.text import BETWEEN_SPACES, BLOCK_BYTES, mix, shingles, text_
 WORDS = 5
 BANDS, ROWS = 25, 5  # texts of similarity 0.8 meet in a band with probability 0.9999
 SIZE = 2 * BANDS * ROWS  # the rest of the positions only sharpens the estimate
-BLOCK_TEXTS = 256  # texts of a band that meet in one task
+BLOCK_TEXTS, BLOCK_RUNS = 256, 1 << 20  # texts around an original in a block, and the runs in which they differ from it
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,25 +130,82 @@ def _promising(threshold: float):
     return keep
 
 
-def _promising_in_blocks(threshold: float):
-    """The promising pairs among the texts of each row that are of different groups and,
-    where the row holds two blocks, of different blocks."""
-    least = _least_agreement(threshold)
+def _of_pairs(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Distinct runs of words of both texts of each pair, a few megabytes of text at a
+    time: the pairs, and for each run its pair, whether it is of the first text, its hash
+    and its count."""
+    size = np.add(*(pc.binary_length(batch.column(i)).to_numpy(zero_copy_only=False).astype(np.int64) for i in (2, 3)))
+    block = np.cumsum(size) // BLOCK_BYTES
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(block)]):
+        part = batch.slice(start, end - start)
+        yield part, *(np.concatenate(x) for x in zip(*(
+            (row + text, np.full(len(text), side == 2), runs, counts)
+            for side in (2, 3) for row, data, offsets in text_blocks(part.column(side))
+            for text, runs, counts in [weighted_shingles(data, offsets)])))
+
+
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What distinguishes the first text of each pair from the second: the runs that it
+    has more or less often, with the difference; and the number of runs of both."""
+    for batch in batches:
+        for part, pair, is_first, run, count in _of_pairs(batch):
+            order = np.lexsort((run, pair))
+            pair, run, is_first, count = pair[order], run[order], is_first[order], count[order]
+            new = np.flatnonzero(np.concatenate(([True], (run[1:] != run[:-1]) | (pair[1:] != pair[:-1]))))
+            more = np.add.reduceat(np.where(is_first, count, -count), new)
+            pair_of, run = pair[new][more != 0], run[new][more != 0]
+            ends = pa.array(np.searchsorted(pair_of, np.arange(len(part) + 1)), pa.int32())
+            totals = [np.bincount(pair[side], weights=count[side], minlength=len(part)).astype(np.int64)
+                      for side in (is_first, ~is_first)]
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:2], *map(pa.array, totals), pa.ListArray.from_arrays(ends, pa.array(run.view(np.int64))),
+                 pa.ListArray.from_arrays(ends, pa.array(more[more != 0].astype(np.int32)))],
+                names=["key", "original", "total", "original_total", "runs", "more"])
+
 
+DIFFERENCES = "key long, original long, total long, original_total long, runs array<long>, more array<int>"
+
+
+def _joining_links(threshold: float):
+    """Links between texts of different groups among those of each row and, where the row
+    holds two blocks, of different blocks. Groups are joined as links are found, so there
+    are fewer links than texts.
+
+    All texts of a row are given by their differences from the same original. Two texts
+    have in common what the original has, and for each run the lesser of their
+    differences, which is never above zero for a run that only one of them changes.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in batch.column(0):
-                key, root, block, signature = texts.values.flatten()
-                key, root, block = (x.to_numpy() for x in (key, root, block))
-                signature = np.frombuffer(b"".join(signature.to_pylist()), np.uint8).reshape(-1, SIZE)
-                inner = block.min() == block.max()
-                found = []
+                key, group, block, total, original_total, runs, more = texts.values.flatten()
+                key, block, total, original_total = (x.to_numpy() for x in (key, block, total, original_total))
+                group = np.unique(group.to_numpy(), return_inverse=True)[1]
+                text = np.repeat(np.arange(len(key)), runs.value_lengths().to_numpy())
+                distinct, run = np.unique(runs.flatten().to_numpy(), return_inverse=True)
+                more = more.flatten().to_numpy().astype(np.int64)
+                less = np.minimum(more, 0)
+                lost = np.bincount(text, weights=less, minlength=len(key))
+                inner, mine, found = block.min() == block.max(), np.zeros(len(distinct), np.int64), []
                 for i in range(len(key) - 1):
-                    other = i + 1 + np.flatnonzero((root[i + 1:] != root[i]) & (inner | (block[i + 1:] != block[i])))
-                    other = other[(signature[other] == signature[i]).sum(axis=1) >= least]
-                    found.append(np.stack((np.minimum(key[i], key[other]), np.maximum(key[i], key[other]))))
-                a, b = np.concatenate(found, axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+                    other = i + 1 + np.flatnonzero((group[i + 1:] != group[i]) & (inner | (block[i + 1:] != block[i])))
+                    if not len(other):
+                        continue
+                    own = slice(*np.searchsorted(text, (i, i + 1)))
+                    mine[run[own]] = more[own]
+                    both = np.flatnonzero(mine[run])
+                    here = mine[run[both]]
+                    shared = np.minimum(here, more[both]) - np.minimum(here, 0) - less[both]
+                    common = original_total + lost[i] + lost + np.bincount(text[both], weights=shared, minlength=len(key))
+                    mine[run[own]] = 0
+                    similar = common[other] / np.maximum(1, total[i] + total[other] - common[other]) >= threshold
+                    for j in other[similar]:
+                        if group[j] != group[i]:
+                            group[group == group[j]] = group[i]
+                            found.append((key[i], key[j]))
+                a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
     return find
 
@@ -156,14 +213,7 @@ def _promising_in_blocks(threshold: float):
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact weighted Jaccard similarity of pairs of texts."""
     for batch in batches:
-        size = np.add(*(pc.binary_length(batch.column(i)).to_numpy(zero_copy_only=False).astype(np.int64) for i in (2, 3)))
-        block = np.cumsum(size) // BLOCK_BYTES
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        for start, end in zip(starts, [*starts[1:], len(block)]):
-            part = batch.slice(start, end - start)
-            pair, run, count = (np.concatenate(x) for x in zip(*(
-                (row + text, runs, counts) for side in (2, 3) for row, data, offsets in text_blocks(part.column(side))
-                for text, runs, counts in [weighted_shingles(data, offsets)])))
+        for part, pair, _, run, count in _of_pairs(batch):
             place = mix(run + _STEP * pair.astype(np.uint64))
             order = np.argsort(place)
             place, pair, count = place[order], pair[order], count[order]
@@ -185,10 +235,11 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
     Copies count once. In each band, all texts are first compared with the one that
     shares most bands with others, which is the original if the rest are its edited
-    copies. Where that leaves several groups in a band, each text is compared with all
-    those of other groups, in blocks, so that no link within a band is missed. The cost
-    of that second step is quadratic in the texts of a band, but only signatures are
-    compared there, and a task never holds more than two blocks.
+    copies. Where that leaves several groups around an original, each text is compared
+    with all those of other groups, in blocks, so that no link within a band is missed.
+    These texts are held as their differences from the original. The comparisons are
+    quadratic in their number, but a task never holds more than two blocks, and hands out
+    only the links that join groups.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -216,23 +267,24 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                        .select("band", F.col("original.key").alias("original")), "originals")
     pairs = members.join(originals, "band").where("key <> original") \
         .select(F.least("key", "original").alias("a"), F.greatest("key", "original").alias("b")).distinct()
-    compared = stored(with_both(pairs, known_signatures).mapInArrow(_promising(threshold), "a long, b long"), "pairs")
-    groups = connected_components(links(compared))
-
-    rest = members.join(originals.toDF("band", "key"), ["band", "key"], "left_anti") \
-        .join(groups.withColumnRenamed("node", "key"), "key", "left").select("key", "band", F.coalesce("root", "key").alias("root"))
-    rest = stored(rest, "rest")
-    mixed = rest.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")) \
-        .where("low < high").select("band", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks"))
-    blocks = rest.join(mixed, "band").join(known_signatures, "key") \
+    groups = connected_components(links(with_both(pairs, known_signatures).mapInArrow(_promising(threshold), "a long, b long")))
+
+    around = members.join(originals, "band").where("key <> original").select("key", "original").distinct() \
+        .join(groups.withColumnRenamed("node", "key"), "key", "left").select("key", "original", F.coalesce("root", "key").alias("root"))
+    around = stored(around, "around")
+    mixed = around.groupBy("original").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("original")
+    rest = around.join(mixed, "original")
+    pairs = with_both(rest.select(F.col("key").alias("a"), F.col("original").alias("b")), known_texts)
+    different = stored(pairs.mapInArrow(_differences, DIFFERENCES), "differences")
+    sizes = different.groupBy("original").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum(F.size("runs")) / BLOCK_RUNS)).cast("int").alias("blocks"))
+    blocks = different.join(sizes, "original").join(rest, ["key", "original"]) \
         .withColumn("block", F.pmod(F.xxhash64("key"), "blocks").cast("int")) \
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .groupBy("band", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two")) \
-        .agg(F.collect_list(F.struct("key", "root", "block", "signature")).alias("texts"), F.min("root").alias("low"),
-             F.max("root").alias("high")).where("low < high").select("texts")
-    pairs = stored(blocks.mapInArrow(_promising_in_blocks(threshold), "a long, b long").distinct()
-                   .join(compared, ["a", "b"], "left_anti"), "pairs")
-    more = stored(links(pairs), "links")
+        .groupBy("original", F.least("block", "with").alias("one"), F.greatest("block", "with").alias("two")) \
+        .agg(F.collect_list(F.struct("key", "root", "block", "total", "original_total", "runs", "more")).alias("texts"),
+             F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("texts")
+    more = stored(blocks.mapInArrow(_joining_links(threshold), "a long, b long").distinct(), "links")
     if not more.isEmpty():
         groups = connected_components(more.union(groups.toDF("a", "b")))
 
