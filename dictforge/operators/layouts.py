@@ -16,6 +16,9 @@ from dictforge.operators.records import parse_yyyymmdd
 
 FIELDS = "array<struct<column_name:string,occ_index:int,value:string,issue:string>>"
 LAYOUT_KEYS = ["_file", "_type"]
+# Whole numbers and numbers as they are written without a needless zero or sign.
+WHOLE_NUMBER = r"^(0|-?[1-9][0-9]{0,17})$"
+NUMBER = r"^(-?(0|[1-9][0-9]*)\.[0-9]+|0|-?[1-9][0-9]*)$"
 TEXT_TYPES = ("String", "Character")
 
 
@@ -106,3 +109,35 @@ def conform_by_layout(records: DataFrame, layout: DataFrame, file_column: str =
             .withColumn("fields", F.when(F.col("_specs").isNull(), no_layout)
                         .otherwise(F.transform(F.transform(fields, _with_value), _checked).cast(FIELDS)))
             .select(*records.columns, "fields"))
+
+
+def derive_layouts(records: DataFrame, fields: list[str], file_column: str = "FileSource",
+                   type_column: str = "RECTYPE") -> DataFrame:
+    """A layout of ``fields`` for every file and record type, from the values themselves:
+    the narrowest type that holds them all, their greatest length or digits, and whether
+    any is missing. Loading the same records by it finds nothing wrong."""
+    def values(name: str) -> Column:
+        if isinstance(records.schema[name].dataType, T.ArrayType):
+            return F.col(name).cast("array<string>")
+        return F.array(F.col(name).cast("string"))
+
+    cells = records.select(layout_file(F.col(file_column)).alias("FileSource"), layout_type(F.col(type_column)).alias("RecordType"),
+                           F.inline(F.array(*[F.struct(F.lit(f).alias("ColumnName"), values(f).alias("values")) for f in fields]))) \
+        .select("FileSource", "RecordType", "ColumnName", F.posexplode_outer("values").alias("at", "value"))
+    filled = F.when(F.col("value") != "", F.col("value"))
+    kind = (F.when(parse_yyyymmdd(filled).isNotNull(), 0).when(filled.rlike(WHOLE_NUMBER), 1)
+            .when(filled.rlike(NUMBER), 2).when(filled.isNotNull(), 3))
+    # Dates are whole numbers too, so that a column of both is one of whole numbers.
+    fraction = F.length(F.regexp_extract(filled, r"\.([0-9]+)$", 1))
+    whole = F.length(F.regexp_extract(filled, r"^-?([0-9]+)", 1))
+    found = cells.groupBy("FileSource", "RecordType", "ColumnName").agg(
+        F.max(kind).alias("kind"), F.max(F.length(filled)).alias("longest"), F.max(whole).alias("whole"), F.max(fraction).alias("fraction"),
+        F.coalesce(F.bool_or(F.col("at").isNotNull() & filled.isNull()), F.lit(False)).alias("missing"))
+    kind, is_numeric = F.coalesce("kind", F.lit(3)), F.coalesce(F.col("kind") == 2, F.lit(False))
+    return found.select(
+        "FileSource", "RecordType", "ColumnName",
+        F.element_at(F.array(*map(F.lit, ("Date", "Integer", "NUMERIC", "String"))), kind + 1).alias("DataType"),
+        F.when(kind == 3, F.coalesce("longest", F.lit(-1))).otherwise(-1).alias("Length"),
+        F.when(is_numeric, F.col("whole") + F.col("fraction")).otherwise(0).alias("Precision"),
+        F.when(is_numeric, F.col("fraction")).otherwise(0).alias("Scale"), F.lit(None).cast("string").alias("DefaultValue"),
+        F.when(F.col("missing"), "YES").otherwise("NO").alias("IsNullable"))

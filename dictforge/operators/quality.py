@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -92,3 +92,26 @@ def rule_usage(dd: DataFrame, rules: DataFrame) -> DataFrame:
               .otherwise(F.lit("inactive")))
     return joined.select("rule", "is_active", F.coalesce("rows", F.lit(0)).alias("rows"),
                          F.coalesce("versions", F.lit(0)).alias("versions"), status.alias("status"))
+
+
+def table_changes(dd: DataFrame, a: int, b: int) -> DataFrame:
+    """Warehouse tables that differ between versions ``a`` and ``b``: new, dropped or
+    altered, with the columns added, removed and of other types. Repeated rows of the
+    dictionary don't count twice."""
+    def types(v: int) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("VersionNumber") == v, F.upper("MfdEasyDataType"))))
+
+    columns = dd.where(F.col("VersionNumber").isin(int(a), int(b))).groupBy("FileSource", "TableName", "ColumnName").agg(
+        F.bool_or(F.col("VersionNumber") == int(a)).alias("in_a"), F.bool_or(F.col("VersionNumber") == int(b)).alias("in_b"),
+        (types(int(a)) != types(int(b))).alias("other"))
+
+    def number(condition: Column) -> Column:
+        return F.sum(condition.cast("long"))
+
+    tables = columns.groupBy(F.col("FileSource").alias("file_source"), F.col("TableName").alias("table_name")).agg(
+        F.bool_or("in_a").alias("in_a"), F.bool_or("in_b").alias("in_b"),
+        number(~F.col("in_a")).alias("added"), number(~F.col("in_b")).alias("removed"),
+        number(F.col("in_a") & F.col("in_b") & F.col("other")).alias("retyped"))
+    return tables.where(F.col("added") + F.col("removed") + F.col("retyped") > 0).select(
+        "file_source", "table_name", F.when(~F.col("in_a"), "new").when(~F.col("in_b"), "dropped").otherwise("altered").alias("change"),
+        "added", "removed", "retyped")

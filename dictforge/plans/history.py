@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dictforge.operators import record_history as ops
 from dictforge.operators.entities import assign_batches
+from dictforge.operators.quality import table_changes
 from dictforge.plans.legacy import load_legacy_records
 from dictforge.plans.trade import BatchCheck
 from dictforge.session import new_run_folder, new_run_id
@@ -58,14 +59,29 @@ def sync_legacy_changes(spark: SparkSession, base_dir: str, cutoff: _dt.datetime
     return changes.select("partition_key", "row_key", "operation", "batch_no")
 
 
+def _loaded(spark: SparkSession, base_dir: str, store_root: str) -> EntityStore:
+    """The store of a load; the records are loaded first if it has none."""
+    if not EntityStore(spark, store_root).exists("base"):
+        load_legacy_records(spark, base_dir, store_root)
+    return EntityStore(spark, store_root)
+
+
+def plan_version_upgrade(spark: SparkSession, base_dir: str, a: int = 242, b: int = 243,
+                         store_root: str | None = None) -> DataFrame:
+    """What a move of the stored records from dictionary version ``a`` to ``b`` involves:
+    the warehouse tables that are new, dropped or altered, with the rows stored in them."""
+    store = _loaded(spark, base_dir, store_root or new_run_folder(spark, "version_upgrade"))
+    stored = store.read("base").select("file_source", "target_table").unionByName(store.read("child").select("file_source", "target_table")) \
+        .groupBy("file_source", F.col("target_table").alias("table_name")).agg(F.count(F.lit(1)).alias("rows"))
+    return table_changes(Tables(spark, base_dir).dict_columns, a, b).join(stored, ["file_source", "table_name"], "left") \
+        .withColumn("stored_rows", F.coalesce("rows", F.lit(0)).cast("long")).drop("rows")
+
+
 def reconcile_legacy_load(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
     """Account for every raw extract after a load into ``store_root``, per file. Loads the
     records first if the store has none. Files that don't balance are written to the
     table ``unbalanced_files``."""
-    root = store_root or new_run_folder(spark, "reconcile_load")
-    if not EntityStore(spark, root).exists("base"):
-        load_legacy_records(spark, base_dir, root)
-    store = EntityStore(spark, root)
+    store = _loaded(spark, base_dir, store_root or new_run_folder(spark, "reconcile_load"))
     balance = ops.load_balance(Tables(spark, base_dir).legacy_records, store.read("base"), store.read("child"))
     store.write("load_balance", balance, cluster_by=("file_source",))
     store.write("unbalanced_files", ops.unbalanced(store.read("load_balance")), cluster_by=("file_source",))

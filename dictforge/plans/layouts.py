@@ -26,3 +26,17 @@ def load_records_by_layout(spark: SparkSession, base_dir: str, layout: DataFrame
         F.when(F.exists("fields", lambda f: f["issue"].isNotNull()), "quarantined").otherwise("conformed").alias("outcome"))
     store.write("extracts", loaded, cluster_by=("file_source", "record_key"), partition_by="outcome")
     return store.read("extracts").select("file_source", "record_key", F.inline("fields"))
+
+
+EXTRACT_FIELDS = ["ACCT_NAME", "AMT_0", "STATUS_CD", "DATE", "MEMO_TXT", "BLOB_B64", "OCC_QTY", "OCC_PRICE", "OCC_ITEM"]
+
+
+def derive_extract_layouts(spark: SparkSession, base_dir: str, store_root: str | None = None) -> DataFrame:
+    """Derive a layout for every file and record type from its extracts, and write them as
+    a column catalog, ``layouts``, which :func:`load_records_by_layout` takes."""
+    store = EntityStore(spark, store_root or new_run_folder(spark, "extract_layouts"))
+    store.write("layouts", ops.derive_layouts(Tables(spark, base_dir).legacy_records, EXTRACT_FIELDS),
+                cluster_by=("FileSource", "RecordType", "ColumnName"))
+    names = {"FileSource": "file_source", "RecordType": "record_type", "ColumnName": "column_name", "DataType": "data_type",
+             "Length": "length", "Precision": "precision", "Scale": "scale", "IsNullable": "is_nullable"}
+    return store.read("layouts").select(*[F.col(c).alias(n) for c, n in names.items()])

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dictforge.operators.layouts import NUMBER, WHOLE_NUMBER
+
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "rel": "http://schemas.openxmlformats.org/package/2006/relationships"}
@@ -220,11 +222,6 @@ def scan_cells(files: DataFrame, sheet: str = DICTIONARY_SHEET) -> DataFrame:
     return files.mapInArrow(decode, "file_name string, sheet_row int, error string, cells map<string, string>")
 
 
-# Whole numbers and numbers as they are written without a needless zero or sign.
-WHOLE_NUMBER = r"^(0|-?[1-9][0-9]{0,17})$"
-NUMBER = r"^(-?(0|[1-9][0-9]*)\.[0-9]+|0|-?[1-9][0-9]*)$"
-
-
 def column_types(cells: DataFrame) -> DataFrame:
     """The narrowest type that holds all cells of each column of ``scan_cells``: bigint,
     decimal or string, with its non-empty cells and the most digits before and after the
