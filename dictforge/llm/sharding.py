@@ -7,14 +7,16 @@ dimensions can skip most shards.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dictforge.llm.storage import corpus_table, stored
+from dictforge.operators.indexing import with_running_sum
 
 BITS = 8  # cells per dimension: 2**BITS
 
@@ -43,38 +45,51 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return gray
 
 
-def _ordinal(docs: DataFrame, column: str) -> Column:
-    """A number that orders a column's values: of a text, the seven bytes after the
-    beginning that all its values share."""
-    if docs.schema[column].dataType.typeName() != "string":
-        return F.col(column).cast("double")
-    first, last = docs.select(F.min(column), F.max(column)).first()
-    shared = 0
-    while first and shared < min(len(first), len(last)) and first[shared] == last[shared]:
-        shared += 1
-    digits = F.rpad(F.substring(F.hex(F.encode(F.substring(column, shared + 1, 7), "utf-8")), 1, 14), 14, "0")
-    return F.conv(digits, 16, 10).cast("double")
+def _text_limits(docs: DataFrame, column: str) -> list[str]:
+    """The quantiles of a text column, at most one for each cell: of its distinct values
+    in order, those at which the rows so far pass another equal share of all rows."""
+    counts = docs.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    running = with_running_sum(counts, ["value"], "n", "upto")
+    total = running.agg(F.max("upto")).first()[0]
+    if not total:
+        return []
+    first = F.floor((F.col("upto") - F.col("n")) * (1 << BITS) / total) + 1
+    last = F.least(F.floor(F.col("upto") * (1 << BITS) / total), F.lit((1 << BITS) - 1))
+    found = running.where(first <= last).select("value", F.explode(F.sequence(first, last)).alias("cell"))
+    return [row.value for row in found.orderBy("cell").collect()]  # at most a row per cell
+
+
+def _cells(values: pa.Array, limits: list) -> np.ndarray:
+    """The cell of each value: how many limits it reaches. A null lies in the first."""
+    if pa.types.is_string(values.type):
+        coded = values.dictionary_encode()
+        places = np.array([bisect_right(limits, v) for v in coded.dictionary.to_pylist()] + [0])
+        return places[coded.indices.fill_null(len(places) - 1).to_numpy()]
+    numbers = values.to_numpy(zero_copy_only=False).astype(float)
+    return np.where(np.isnan(numbers), 0, np.searchsorted(np.array(limits, dtype=float), numbers, "right"))
 
 
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
     """Deal rows to ``shards`` runs of the curve whose sizes differ by one at most.
 
-    Adds ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard).
-    Dimensions are cut at their quantiles over all rows; a null lies in the first
-    cell. Rows in the same cell, copies included, are dealt in order of their other
-    columns, so a large group of equal rows may span several shards.
+    Adds ``shard`` (from 0) and ``slot`` (from 0 without gaps in each shard), which
+    replace columns of these names. Dimensions are cut at their quantiles over all rows;
+    a value that many rows share takes up as many cells as its share of the rows. Rows in
+    the same cell, copies included, are dealt in order of their other columns, so a large
+    group of equal rows may span several shards.
     """
-    table = stored(docs.select("*", *[_ordinal(docs, d).alias(f"_dim{i}") for i, d in enumerate(dimensions)]),
-                   "metadata")
+    docs = docs.drop("shard", "slot")
+    is_text = [docs.schema[d].dataType.typeName() == "string" for d in dimensions]
+    table = stored(docs.select("*", *[F.col(d).cast("string" if text else "double").alias(f"_dim{i}")
+                                      for i, (d, text) in enumerate(zip(dimensions, is_text))]), "metadata")
     cuts = [i / (1 << BITS) for i in range(1, 1 << BITS)]
-    limits = table.select([F.percentile_approx(f"_dim{i}", cuts, 10_000) for i in range(len(dimensions))]).first()
-    limits = [np.unique(x or []) for x in limits]
+    limits = [_text_limits(table, f"_dim{i}") if text
+              else table.select(F.percentile_approx(f"_dim{i}", cuts, 10_000)).first()[0] or []
+              for i, text in enumerate(is_text)]
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = np.stack([np.searchsorted(limit, np.nan_to_num(
-                batch.column(f"_dim{i}").to_numpy(zero_copy_only=False).astype(float), nan=-np.inf), "right")
-                for i, limit in enumerate(limits)], axis=1)
+            cells = np.stack([_cells(batch.column(f"_dim{i}"), limit) for i, limit in enumerate(limits)], axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hilbert_index(cells, BITS))],
                                              names=[*batch.schema.names, "_curve"])
 
@@ -98,9 +113,10 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int) -> DataF
         .select(*docs.columns, "shard", F.expr(f"_rank - (shard * {total}L) div {shards}").alias("slot"))
 
 
-def write_shards(docs: DataFrame, dealt: DataFrame, key: str, folder: str) -> None:
-    """Write the rows of ``docs`` to one folder per shard, in slot order, as Parquet."""
-    docs.join(dealt.select(key, "shard", "slot"), key).repartitionByRange("shard", "slot") \
+def write_shards(docs: DataFrame, dimensions: list[str], shards: int, folder: str) -> None:
+    """Deal all rows of ``docs`` to shards and write each to a folder of its own, in slot
+    order, as Parquet."""
+    hilbert_shards(docs, dimensions, shards).repartitionByRange("shard", "slot") \
         .sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 

@@ -5,7 +5,8 @@ from itertools import product
 
 import numpy as np
 
-from dictforge.llm.sharding import hilbert_index, hilbert_shards
+from dictforge.llm.sharding import hilbert_index, hilbert_shards, write_shards
+from dictforge.session import new_run_folder
 
 
 def test_curve_visits_every_cell_by_single_steps():
@@ -35,5 +36,20 @@ def test_shards_cover_small_boxes(spark):
     assert sum(share) / len(share) < 0.15
 
 
+def test_a_shard_holds_few_sources_even_with_a_blank_one(spark):
+    docs = spark.range(20_000).selectExpr(
+        "id", "if(id = 7, '', concat('https://www.example.org/', id % 20)) as source", "element_at(array('en', 'en', 'fr', 'de'), int(id / 20) % 4 + 1) as lang",
+        "xxhash64(id) % 1000 as size")
+    per_shard = hilbert_shards(docs, ["lang", "source", "size"], 16).groupBy("shard").agg({"source": "approx_count_distinct"}).collect()
+    assert len(per_shard) == 16 and sum(r[1] for r in per_shard) / 16 <= 10
+
+
+def test_writing_keeps_every_row(spark, odd_documents):
+    folder = new_run_folder(spark, "tests")
+    write_shards(odd_documents.withColumn("slot", odd_documents.score), ["lang", "source", "n_chars"], 3, folder)
+    written = spark.read.parquet(folder).select(odd_documents.columns)
+    assert written.exceptAll(odd_documents).count() == odd_documents.exceptAll(written).count() == 0
+
+
 def test_no_rows(no_documents):
     assert hilbert_shards(no_documents.select("doc_id", "source"), ["source"], 4).count() == 0
