@@ -13,11 +13,11 @@ import argparse
 import datetime as dt
 import inspect
 
-from dictforge.plans import catalog, dictionary, legacy, models, trade, workbooks
+from dictforge.plans import catalog, dictionary, history, layouts, legacy, models, products, trade, workbooks
 from dictforge.session import build_session
 from dictforge.streaming import latest_state
 
-JOB_MODULES = (dictionary, trade, legacy, catalog, models, workbooks, latest_state)
+JOB_MODULES = (dictionary, trade, legacy, layouts, history, products, catalog, models, workbooks, latest_state)
 
 
 def job_names() -> list[str]:

@@ -235,7 +235,7 @@ def _version_of(step: str) -> Column:
     return F.substring_index("row_key", "-", 1)
 
 
-def publish_versions(spark: SparkSession, base_dir: str, versions: list[int], env: str, source_env: str,
+def _publish_versions(spark: SparkSession, base_dir: str, versions: list[int], env: str, source_env: str,
                      store: EntityStore, run_id: str, steps: tuple[str, ...] = PUBLISH_STEPS) -> None:
     """Upsert the entities of ``versions`` into the four entity tables, then rebuild the
     version index and store the highest version.
@@ -294,7 +294,7 @@ def publish_dictionary_version(spark: SparkSession, base_dir: str, v: int = DEFA
     store = EntityStore(spark, store_root or new_run_folder(spark, "publish"))
     empty = Tables(spark, base_dir).dict_columns.where(F.col("VersionNumber") == int(v)).isEmpty()
     if not empty:
-        publish_versions(spark, base_dir, [int(v)], env, source_env, store, run_id or new_run_id("publish"), steps)
+        _publish_versions(spark, base_dir, [int(v)], env, source_env, store, run_id or new_run_id("publish"), steps)
     rows = [(s, 0 if empty else sum(e["rows"] for e in store.current(s).values())) for s in PUBLISH_STEPS if s in steps]
     return spark.createDataFrame(rows, "entity_table string, rows bigint")
 
@@ -314,7 +314,7 @@ def publish_dictionary_versions(spark: SparkSession, base_dir: str, versions: li
     store = EntityStore(spark, store_root or new_run_folder(spark, "publish"))
     found = [v for v in asked if v in present]
     if found:
-        publish_versions(spark, base_dir, found, env, source_env, store, run_id or new_run_id("publish"))
+        _publish_versions(spark, base_dir, found, env, source_env, store, run_id or new_run_id("publish"))
     counts = []
     for step in PUBLISH_STEPS:
         if step != "versions" and not store.is_whole(step):
