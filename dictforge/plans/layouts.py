@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dictforge.operators import layouts as ops
 from dictforge.session import new_run_folder
-from dictforge.sources.entity_store import EntityStore
+from dictforge.sources.entity_store import EntityStore, clustered
 from dictforge.sources.tables import Tables
 
 
@@ -21,10 +21,12 @@ def load_records_by_layout(spark: SparkSession, base_dir: str, layout: DataFrame
     """
     t = Tables(spark, base_dir)
     store = EntityStore(spark, store_root or new_run_folder(spark, "layout_load"))
-    loaded = ops.conform_by_layout(t.legacy_records, t.staging_columns if layout is None else layout).select(
+    # Extracts are put in order before they are converted: afterwards, finding the ranges would convert them twice.
+    records = clustered(t.legacy_records, ("FileSource", "RECORD_KEY"))
+    loaded = ops.conform_by_layout(records, t.staging_columns if layout is None else layout).select(
         F.col("FileSource").alias("file_source"), F.col("RECORD_KEY").alias("record_key"), "fields",
         F.when(F.exists("fields", lambda f: f["issue"].isNotNull()), "quarantined").otherwise("conformed").alias("outcome"))
-    store.write("extracts", loaded, cluster_by=("file_source", "record_key"), partition_by="outcome")
+    store.write("extracts", loaded, cluster_by=None, partition_by="outcome")
     return store.read("extracts").select("file_source", "record_key", F.inline("fields"))
 
 

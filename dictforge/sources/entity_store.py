@@ -130,14 +130,13 @@ class EntityStore:
         data is not scanned twice. ``partition_by`` gives each value of that
         column its own folder (for example one per target table); the rows are
         range-partitioned on it and ``cluster_by``, so each task writes into one
-        or a few folders while a large value still spreads over several tasks.
+        or a few folders while a large value still spreads over several tasks. Without
+        ``cluster_by`` rows are written as they come.
         """
         snap = f"{self.root}/{table}/snapshot-{uuid.uuid4().hex}"
         obs = Observation(f"write_{table}_{uuid.uuid4().hex[:8]}")
-        if partition_by:
-            out = clustered(df, (partition_by, *(cluster_by or ())))
-        else:
-            out = clustered(df, cluster_by) if cluster_by else df
+        keys = (partition_by, *cluster_by) if partition_by and cluster_by else cluster_by
+        out = clustered(df, keys) if keys else df
         writer = out.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
