@@ -14,6 +14,7 @@ from dictforge.llm.storage import corpus_table, stored
 SKETCH_BITS = 10  # 2**10 registers: a standard error of 1.04 / 32
 NEAR = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)  # four standard errors
 PARTS = 64  # sketches per line before they merge, so that a common line is shared out
+COMMON = 1_000  # a line with over one in so many rows is common; fewer lines than that can be
 
 
 def line_hash(line: Column) -> Column:
@@ -22,23 +23,34 @@ def line_hash(line: Column) -> Column:
     return F.when(text != "", F.xxhash64(text))
 
 
+def rows_of(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """``lines`` joined with a list of distinct lines that tells which are ``common``.
+    Those are fewer than ``COMMON``, so they are broadcast and their rows stay where they
+    are; no other line has enough rows to burden a task."""
+    common = F.broadcast(listed.where("common").drop("common"))
+    others = lines.join(common.select("line"), "line", "left_anti")
+    return lines.join(common, "line").union(others.join(listed.where("not common").drop("common"), "line"))
+
+
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     """``line`` hashes found on at least ``min_sites`` distinct sites, each with the
-    ``first`` document that has it. ``lines`` has line, doc and site, a row for each
-    line of a document; a null site counts as none."""
+    ``first`` document that has it, and whether it is ``common``. ``lines`` has line, doc
+    and site, a row for each line of a document; a null site counts as none."""
     # A line is on no more sites than documents: for most lines this ends the search.
-    repeated = lines.groupBy("line").agg(F.count("site").alias("n"), F.min("doc").alias("first")) \
-        .where(F.col("n") >= min_sites).select("line", "first")
-    candidates = lines.join(repeated.select("line"), "line", "left_semi")
+    repeated = stored(lines.groupBy("line").agg(
+        F.count("site").alias("n"), F.min("doc").alias("first"), (F.count("*") > lines.count() / COMMON).alias("common"))
+        .where(F.col("n") >= min_sites).drop("n"), "repeated-lines")
+    candidates = rows_of(lines, repeated.select("line", "common"))
     sketches = candidates.groupBy("line", F.pmod("doc", F.lit(PARTS)).alias("part")) \
         .agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
     spread = stored(sketches.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites")), "line-spread")
     sure = spread.where(F.col("sites") > min_sites * (1 + NEAR)).select("line")
     near = spread.where(F.col("sites").between(min_sites * (1 - NEAR), min_sites * (1 + NEAR))).select("line")
-    exact = lines.join(near, "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one")) \
+    exact = rows_of(lines, repeated.join(near, "line").select("line", "common")) \
+        .groupBy("line", "site").agg(F.lit(1).alias("one")) \
         .groupBy("line").agg(F.count("site").alias("sites")).where(F.col("sites") >= min_sites).select("line")
-    return repeated.join(sure.union(exact), "line", "left_semi")
+    return stored(repeated.join(sure.union(exact), "line", "left_semi"), "shared-lines")
 
 
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5) -> DataFrame:
@@ -58,7 +70,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 5
     lines = stored(docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col(site).cast("string").alias("site"),
                                F.explode(hashes).alias("line")).where("line is not null"), "lines")
     shared = widespread_lines(lines, min_sites)
-    removed = lines.join(shared, "line").where(F.col("doc") != F.col("first")) \
+    removed = rows_of(lines, shared).where(F.col("doc") != F.col("first")) \
         .groupBy("doc").agg(F.collect_set("line").alias("removed"))
     kept = F.filter(F.split("text", "\n"),
                     lambda line: ~F.coalesce(F.array_contains("removed", line_hash(line)), F.lit(False)))

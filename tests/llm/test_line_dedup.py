@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
-from dictforge.llm.line_dedup import remove_boilerplate
+from dictforge.llm.line_dedup import remove_boilerplate, rows_of
 from tests.llm.conftest import prose
 
 
@@ -49,3 +49,10 @@ def test_odd_rows_pass_unchanged(odd_documents, no_documents):
     assert out.columns == [*odd_documents.columns, "n_removed"]
     assert sorted(map(str, out.drop("n_removed").collect())) == sorted(map(str, odd_documents.collect()))
     assert remove_boilerplate(no_documents).count() == 0
+
+
+def test_common_lines_are_not_shuffled(spark):
+    lines = spark.createDataFrame([(i % 7, i) for i in range(70)], "line long, doc long")
+    listed = spark.createDataFrame([(1, True, "a"), (2, False, "b"), (9, False, "c")], "line long, common boolean, first string")
+    got = sorted(tuple(r) for r in rows_of(lines, listed).collect())
+    assert got == sorted((i % 7, i, " ab"[i % 7]) for i in range(70) if i % 7 in (1, 2))
