@@ -24,6 +24,7 @@ RULES = {
     "repeated words": "n_repeat_words / n_words",
 }
 QUANTILES = [0.5, 0.6, 0.7, 0.75, 0.8, 0.85, 0.9, 0.93, 0.96, 0.99]
+MEASURES = ["word_chars", "n_symbols", "n_marks", "n_words", "n_lines", "n_dup_lines", "n_repeat_words"]
 # False rejections are limited among short, middling and long texts alike.
 STRATUM = "case when n_words < 100 then 0 when n_words < 500 then 1 else 2 end"
 
@@ -32,20 +33,27 @@ def _length_without(text: Column, pattern: str) -> Column:
     return F.length(F.regexp_replace(text, pattern, "")).cast("long")
 
 
+def _packed(docs: DataFrame, replaced: list[str]) -> DataFrame:
+    """``text``, and all other columns in a struct, out of the way of new names."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", *replaced)]
+    return docs.select(F.struct(*others).alias("row"), "text")
+
+
 def text_measures(docs: DataFrame) -> DataFrame:
     """Counts of words, characters, lines and repetitions of every whole text.
 
     Replaces ``text`` by n_words, word_chars (characters in words), n_symbols, n_marks
     (neither letter, digit, space nor common punctuation), n_lines (with a word),
     n_dup_lines (equal to an earlier one) and n_repeat_words (in runs of eight words
-    found twice or more). All are 0 for a null text.
+    found twice or more). All are 0 for a null text. Columns that already have one of these
+    names are replaced; all others are kept.
     """
-    others = [c for c in docs.columns if c != "text"]
+    docs = _packed(docs, MEASURES)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     counted = docs.select(
-        *others, F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES)).alias("_words"),
+        "row", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACES)).alias("_words"),
         _length_without(text, SPACES).alias("word_chars"),
         _length_without(text, r"[^#*$%&|<>]+").alias("n_symbols"),
         _length_without(text, r"[\p{L}\p{N}\s.,;:?'\"()-]+").alias("n_marks"),
@@ -55,7 +63,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         F.sequence(F.lit(1), F.size("_words") - (WINDOW - 1)),
         lambda i: F.xxhash64(F.slice("_words", i, WINDOW)))).otherwise(F.array().cast("array<bigint>"))
     hashed = counted.select(
-        *others, "word_chars", "n_symbols", "n_marks", F.size("_words").cast("long").alias("n_words"),
+        "row", "word_chars", "n_symbols", "n_marks", F.size("_words").cast("long").alias("n_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         windows.alias("_windows"))
@@ -69,8 +77,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
         places, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-WINDOW).alias("last")),
         lambda seen, i: F.struct((seen["n"] + F.least(F.lit(WINDOW), i - seen["last"])).alias("n"), i.alias("last")),
         lambda seen: seen["n"])
-    return ordered.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))) \
-        .drop("_windows", "_sorted")
+    return ordered.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).select("row.*", *MEASURES)
 
 
 def at_most_chance(k: Column, n: Column, rate: float) -> Column:
@@ -124,17 +131,20 @@ def apply_quality_rules(docs: DataFrame, good: DataFrame, risk: float = 0.04, do
     texts of under 20 words, or with over 30 % of their words in repeated runs;
     ``failed`` lists the rules that a text breaks; it is ``kept`` if neither holds. A
     null or empty text fails the base check. Without labels no rule rejects a text.
+    Columns of ``docs`` named as one of the results are replaced; all others are kept.
     """
-    measures = stored(text_measures(docs), "measures")
+    measures = stored(text_measures(_packed(docs, [*MEASURES, "base_failed", "failed", "kept"])), "measures")
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    labelled = measures.where(~base).join(good.select("doc_id").distinct(), "doc_id", "left_semi")
+    good = good.select(F.col("doc_id").alias("good_id")).distinct()
+    labelled = measures.where(~base).join(good, F.col("row.doc_id") == F.col("good_id"), "left_semi")
     cutoffs = stored(safe_cutoffs(measures.where(~base), labelled, risk, doubt), "cutoffs")  # three rows
     failed = F.filter(F.array(*[F.when(F.expr(f"try_divide({f.split(' / ')[0]}, {f.split(' / ')[1]})")
                                        > F.try_element_at("cutoffs", F.lit(rule)), F.lit(rule))
                                 for rule, f in RULES.items()]), lambda rule: rule.isNotNull())
     return measures.withColumns({"stratum": F.expr(STRATUM), "base_failed": base}) \
         .join(F.broadcast(cutoffs), "stratum", "left").withColumn("failed", failed) \
-        .withColumn("kept", ~F.col("base_failed") & (F.size("failed") == 0)).drop("cutoffs", "stratum")
+        .select("row.*", *MEASURES, "base_failed", "failed",
+                (~F.col("base_failed") & (F.size("failed") == 0)).alias("kept"))
 
 
 def document_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

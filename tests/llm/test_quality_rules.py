@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from math import comb
 
 from pyspark.sql import functions as F
 
-from dictforge.llm.quality_rules import apply_quality_rules, at_most_chance, text_measures
+from dictforge.llm.quality_rules import (QUANTILES, RULES, STRATUM, apply_quality_rules, at_most_chance, safe_cutoffs,
+                                         text_measures)
 from tests.llm.conftest import prose
 
 
@@ -31,8 +33,6 @@ def test_measures_match_plain_counting(spark, odd_documents):
 
 
 def test_binomial_tail(spark):
-    from math import comb
-
     cases = [(0, 10), (1, 50), (3, 100), (0, 1), (40, 5000)]
     rows = spark.createDataFrame(cases, "k long, n long").withColumn("p", at_most_chance(F.col("k"), F.col("n"), 0.05)).collect()
     for r in rows:
@@ -55,3 +55,31 @@ def test_odd_rows(odd_documents, no_documents):
     assert out.count() == 11
     assert not out.where("n_words < 20 and not base_failed or failed is null or kept is null").count()
     assert apply_quality_rules(no_documents, no_documents).count() == 0
+
+
+def test_columns_named_like_results_or_steps(spark):
+    docs = spark.createDataFrame([(1, prose(1), 7, "a", "b", "c")],
+                                 "doc_id long, text string, n_words int, stratum string, row string, cutoffs string")
+    out = apply_quality_rules(docs, docs.select("doc_id")).first()
+    assert (out.n_words, out.stratum, out.row, out.cutoffs, out.kept) == (60, "a", "b", "c", True)
+
+
+def test_cutoffs_are_the_strictest_proven_ones(spark):
+    rows = [(i, prose(i, 120 + i % 3 * 200) + " #" * (i % 40) + " …" * (i % 23)) for i in range(3_000)]
+    measures = text_measures(spark.createDataFrame(rows, "doc_id long, text string"))
+    good = measures.where("doc_id % 3 > 0")
+    got = {r.stratum: r.cutoffs for r in safe_cutoffs(measures, good, 0.2, 0.05).collect()}
+    columns = {rule: f"coalesce(try_divide({formula.replace(' / ', ', ')}), 0.0)" for rule, formula in RULES.items()}
+    tried = measures.selectExpr(*[f"percentile_approx({v}, array({', '.join(map(str, QUANTILES))}), 1000) as `{r}`"
+                                  for r, v in columns.items()]).first().asDict()
+    tests = 3 * sum(len(set(cutoffs)) for cutoffs in tried.values())
+    expected = {}
+    texts = good.selectExpr(f"{STRATUM} as stratum", *[f"{v} as `{r}`" for r, v in columns.items()]).collect()
+    for stratum in {r.stratum for r in texts}:
+        own = [r for r in texts if r.stratum == stratum]
+        for rule, cutoffs in tried.items():
+            for cutoff in sorted(set(cutoffs), reverse=True):
+                k, n, rate = sum(r[rule] > cutoff for r in own), len(own), 0.2 / len(RULES)
+                if sum(comb(n, j) * rate ** j * (1 - rate) ** (n - j) for j in range(k + 1)) <= 0.05 / tests:
+                    expected.setdefault(stratum, {})[rule] = cutoff
+    assert got == expected and len(got) == 2
