@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from dictforge.llm.storage import bit_filter, corpus_table, in_filter, stored
 from dictforge.llm.text import WORD_CHARACTERS, shingles, text_blocks, word_hashes
@@ -84,6 +85,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     item of fewer. Adds ``n_words``, ``n_hit`` and ``items`` (ids as text, sorted) to
     the columns of ``docs`` but keeps ``text`` only where something was hit. Null and
     empty texts have no words; items without words, and an empty benchmark, hit nothing.
+    Existing columns of the added names are replaced; all others pass through.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")) \
@@ -92,12 +94,12 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     "fingerprints")
     sizes = [row.size_ for row in prints.select(F.col("size").alias("size_")).distinct().collect()]  # 13 at most
     shared = spark.sparkContext.broadcast(bit_filter(prints, "fingerprint", FILTER_BITS))  # of fixed size
-    docs = docs.drop("n_words", "n_hit", "items")
-    others = [c for c in docs.columns if c != "text"]
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_words", "n_hit", "items")]
+    docs = docs.select(F.struct(*others).alias("row"), F.col("text").cast("string"))
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.num_columns - 1)
+            rows, texts = batch.columns
             for row, data, offsets in text_blocks(texts, lower=True):
                 hashes, first = word_hashes(data, offsets, WORD_CHARACTERS)
                 n, found, owner = len(first) - 1, [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
@@ -112,19 +114,17 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(found)[order]))
                 text = texts.take(pa.array(np.arange(row, row + n), mask=np.diff(ends) == 0))  # null without a hit
                 yield pa.RecordBatch.from_arrays(
-                    [*(c.slice(row, n) for c in batch.columns[:-1]), text, pa.array(np.diff(first)), lists],
-                    names=[*others, "text", "n_words", "_prints"])
+                    [rows.slice(row, n), text, pa.array(np.diff(first)), lists],
+                    names=["row", "text", "n_words", "prints"])
 
-    schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.select(others).schema)
-    screened = stored(docs.select(*others, F.col("text").cast("string")).mapInArrow(
-        screen, schema + "text string, n_words long, _prints array<long>")
-        .withColumn("_row", F.monotonically_increasing_id()), "screened")
+    schema = StructType([*docs.schema.fields]).add("n_words", LongType()).add("prints", ArrayType(LongType()))
+    screened = stored(docs.mapInArrow(screen, schema).withColumn("number", F.monotonically_increasing_id()), "screened")
 
     # Fingerprints that the filter let through, joined with the items' own.
-    pairs = screened.where("size(_prints) > 0").select("_row", F.explode(F.array_distinct("_prints")).alias("fingerprint")) \
-        .join(prints.select("fingerprint", "item_id"), "fingerprint").select("_row", "item_id").distinct()
+    pairs = screened.where("size(prints) > 0").select("number", F.explode(F.array_distinct("prints")).alias("fingerprint")) \
+        .join(prints.select("fingerprint", "item_id"), "fingerprint").select("number", "item_id").distinct()
     candidates = pairs.join(items.distinct(), "item_id") \
-        .groupBy("_row").agg(F.collect_list(F.struct("item_id", "text")).alias("_items"))
+        .groupBy("number").agg(F.collect_list(F.struct("item_id", "text")).alias("near"))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,14 +132,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([n for n, _ in hits], pa.int64()),
                  pa.array([sorted(set(found)) for _, found in hits], pa.list_(pa.string()))],
-                names=["_row", "n_hit", "items"])
+                names=["number", "n_hit", "items"])
 
-    hits = screened.select("_row", "text").where("text is not null").join(candidates, "_row") \
-        .mapInArrow(extend, "_row long, n_hit long, items array<string>")
-    return screened.drop("_prints").join(hits, "_row", "left").drop("_row") \
-        .withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")),
-                      "items": F.coalesce("items", F.array().cast("array<string>"))}) \
-        .withColumn("text", F.when(F.col("n_hit") > 0, F.col("text")))
+    hits = screened.select("number", "text").where("text is not null").join(candidates, "number") \
+        .mapInArrow(extend, "number long, n_hit long, items array<string>")
+    return screened.join(hits, "number", "left").select(
+        "row.*", F.when(F.col("n_hit") > 0, F.col("text")).alias("text"), "n_words",
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 
 def contaminated() -> F.Column:
@@ -149,11 +149,12 @@ def contaminated() -> F.Column:
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents (``doc_id``, ``text`` and any columns) that are not contaminated."""
-    keyed = docs.withColumn("_text", F.xxhash64("text"))
-    bad = benchmark_overlap(keyed.select("doc_id", "_text", "text"), benchmark) \
-        .where(contaminated()).select("doc_id", "_text").distinct()
-    same = keyed["doc_id"].eqNullSafe(bad["doc_id"]) & (keyed["_text"] == bad["_text"])
-    return keyed.join(bad, same, "left_anti").drop("_text")
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                        F.xxhash64("text").alias("hash"))
+    bad = benchmark_overlap(docs.select("doc_id", F.xxhash64("text").alias("hash"), "text"), benchmark) \
+        .where(contaminated()).select("doc_id", "hash").distinct()
+    same = keyed["doc_id"].eqNullSafe(bad["doc_id"]) & (keyed["hash"] == bad["hash"])
+    return keyed.join(bad, same, "left_anti").select("row.*")
 
 
 def document_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:

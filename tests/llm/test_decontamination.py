@@ -49,3 +49,12 @@ def test_clean_documents_stay_whole(spark, odd_documents, no_documents):
     nothing = benchmark.limit(0)
     assert remove_contaminated(odd_documents, nothing).count() == 11
     assert benchmark_overlap(no_documents, benchmark).count() == 0
+
+
+def test_columns_named_like_results_or_steps(spark):
+    docs = spark.createDataFrame([(1, prose(1), "a", "b", 5), (2, prose(2), "c", "d", 6)],
+                                 "doc_id long, text string, _row string, row string, n_words int")
+    benchmark = spark.createDataFrame([("1", prose(1))], "item_id string, text string")
+    out = benchmark_overlap(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r._row, r.row, r.n_words, r.n_hit) for r in out] == [("a", "b", 60, 60), ("c", "d", 60, 0)]
+    assert remove_contaminated(docs, benchmark).collect() == docs.where("doc_id = 2").collect()
