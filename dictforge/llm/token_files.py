@@ -27,11 +27,13 @@ from dictforge.llm.tokenizing import ID, tokenizer_file, word_encoder
 from dictforge.session import new_run_folder
 
 NO_ID = np.iinfo(np.int64).min  # stands for a null document id in ``.docs``
+SHARD_BYTES = 256 << 20  # of text
 
 
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
-        else (fs.LocalFileSystem(), folder)
+def _full_path(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme of the file system that Spark itself would use for it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).makeQualified(path).toString()
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
@@ -39,18 +41,22 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     """Encode whole texts, end each with ``end_id`` and write them to ``folder``,
     which all executors must share. Returns the manifest, also kept in the folder.
 
-    ``docs`` needs ``doc_id`` and ``text``. One shard per shuffle partition unless
-    ``shards`` is given. A null or empty text is its end token alone. Rows that
-    repeat a document id are all written, one after another; null ids come first.
+    ``docs`` needs ``doc_id`` and ``text``. Unless ``shards`` is given, there is one per
+    shuffle partition, and more where they would hold over 256 MB of text. A null or
+    empty text is its end token alone. Rows that repeat a document id are all written,
+    one after another; null ids come first.
     A task that runs twice writes the same files again under the same names.
     """
     spark = docs.sparkSession
-    shards = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if not shards:
+        size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+        shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // SHARD_BYTES))
+    location = _full_path(spark, folder)
     shared = spark.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = word_encoder(shared.value), np.array([end_id], ID).tobytes()
-        files, path = _file_system(folder)
+        files, path = fs.FileSystem.from_uri(location)
         shard, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         files.create_dir(path, recursive=True)
         name, unfinished = f"{path}/shard-{shard:06d}", f"{path}/.shard-{shard:06d}-{attempt}"
@@ -89,26 +95,33 @@ def id_type(tokenizer: str) -> str:
     return "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
 
 
-def read_token_files(manifest: DataFrame, folder: str, width: str) -> DataFrame:
+def read_token_files(manifest: DataFrame, folder: str, width: str, read_tokens: int = 4 << 20) -> DataFrame:
     """One row per document in the files: doc_id, start (ids of all documents before
-    it), n_tokens and ids_crc32 (of its ids as little-endian 32-bit integers)."""
+    it), n_tokens and ids_crc32 (of its ids as little-endian 32-bit integers). Local files
+    are mapped into memory, others read in ranges of whole documents, ``read_tokens`` long unless one document is longer."""
+    location = _full_path(manifest.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(folder)
+        files, path = fs.FileSystem.from_uri(location)
 
-        def mapped(shard: int, kind: str, dtype: str) -> np.ndarray:
+        def opened(shard: int, kind: str) -> pa.NativeFile:
             name = f"{path}/shard-{shard:06d}.{kind}"
-            source = pa.memory_map(name) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(name)
-            return np.frombuffer(source.read_buffer(), dtype)
+            return pa.memory_map(name) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(name)
 
         for row in (row for batch in batches for row in batch.to_pylist()):
-            ids, offsets = mapped(row["shard"], "ids", width), mapped(row["shard"], "offsets", "<u8").astype(np.int64)
-            doc_ids = mapped(row["shard"], "docs", "<i8")
-            crc = [zlib.crc32(ids[a:b].astype(ID)) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, mask=doc_ids == NO_ID), pa.array(offsets[:-1] + row["base"]),
-                 pa.array(np.diff(offsets)), pa.array(crc, pa.int64())],
-                names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            offsets = np.frombuffer(opened(row["shard"], "offsets").read_buffer(), "<u8").astype(np.int64)
+            doc_ids, ids = np.frombuffer(opened(row["shard"], "docs").read_buffer(), "<i8"), opened(row["shard"], "ids")
+            first = 0
+            while first < len(doc_ids):
+                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + read_tokens, "right")) - 1)
+                places, own = offsets[first:last + 1], doc_ids[first:last]
+                tokens = np.frombuffer(ids.read_buffer(int(places[-1] - places[0]) * np.dtype(width).itemsize), width)
+                crc = [zlib.crc32(tokens[a:b].astype(ID)) for a, b in zip(places - places[0], places[1:] - places[0])]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(own, mask=own == NO_ID), pa.array(places[:-1] + row["base"]),
+                     pa.array(np.diff(places)), pa.array(crc, pa.int64())],
+                    names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                first = last
 
     shards = max(1, manifest.count())
     return manifest.repartition(shards).mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

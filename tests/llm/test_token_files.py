@@ -22,6 +22,14 @@ def test_files_hold_every_document_in_order(spark, odd_documents):
         position += r.n_tokens
 
 
+def test_ranges_of_a_shard_give_the_same_documents(spark, odd_documents):
+    tokenizer, folder = tokenizer_file("word_bpe_49k.json"), new_run_folder(spark, "tests")
+    manifest = write_token_files(odd_documents, folder, tokenizer, shards=1)
+    whole = read_token_files(manifest, folder, id_type(tokenizer)).collect()
+    read = read_token_files(manifest, folder, id_type(tokenizer), read_tokens=50).collect()
+    assert sorted(map(str, read)) == sorted(map(str, whole)) and len(read) == 11
+
+
 def test_no_documents(spark, no_documents):
     tokenizer, folder = tokenizer_file("word_bpe_49k.json"), new_run_folder(spark, "tests")
     assert read_token_files(write_token_files(no_documents, folder, tokenizer), folder, "<u2").count() == 0
