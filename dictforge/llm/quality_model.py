@@ -76,7 +76,7 @@ def dual_coordinate_descent(rows: list[np.ndarray], labels: np.ndarray, scale: n
 def learn_quality(labelled: DataFrame, max_rows: int = TRAINING_ROWS, cost: float = 1.0, epochs: int = 15) -> QualityModel:
     """Fit on ``text`` and ``label`` (1 good, 0 bad) of about ``max_rows`` random rows.
 
-    A quarter of them is kept from the descent to turn margins into probabilities.
+    A quarter of them is kept from all training to turn margins into probabilities.
     Rows with a null label are ignored. With a single class, or none, every text gets
     the share of good rows, or one half.
     """
@@ -93,12 +93,12 @@ def learn_quality(labelled: DataFrame, max_rows: int = TRAINING_ROWS, cost: floa
         return QualityModel(flat, flat, 0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
     kept_out = np.arange(len(rows)) % 4 == 3 if len(rows) >= 40 else np.zeros(len(rows), dtype=bool)
 
+    train = np.flatnonzero(~kept_out)
     counts = np.ones((2, 1 << BITS))
-    for row, label in zip(rows, good):
-        counts[int(label), row] += 1
+    for i in train:
+        counts[int(good[i]), rows[i]] += 1
     counts /= counts.sum(axis=1, keepdims=True)
     scale = np.log(counts[1] / counts[0])
-    train = np.flatnonzero(~kept_out)
     weights = dual_coordinate_descent([rows[i] for i in train], np.where(good[train], 1, -1), scale, cost, epochs)
 
     check = np.flatnonzero(kept_out) if kept_out.any() else train
