@@ -67,6 +67,17 @@ def flatten_hierarchy(nested: DataFrame) -> DataFrame:
                         F.col("l.unit_price"))
 
 
+def hierarchy_lines(customers: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The rows that :func:`flatten_hierarchy` gives for the nested tables, by joins alone,
+    so that a customer with many orders never has to fit into one row."""
+    latest = latest_orders(orders).select("CustomerID", "OrderID", "OrderDate")
+    return customers.select("CustomerID", "CustomerName").join(latest, "CustomerID", "left") \
+        .join(lines.distinct(), "OrderID", "left").select(
+            F.col("CustomerID").alias("customer_id"), F.col("CustomerName").alias("customer_name"),
+            F.col("OrderID").alias("order_id"), F.col("OrderDate").alias("order_date"),
+            *[F.col(s).alias(t) for s, t in LINE_FIELDS])
+
+
 def backorder_chain_ends(orders: DataFrame) -> DataFrame:
     """Follow each latest order's backorder links to the last order of its chain.
 

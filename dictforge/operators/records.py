@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dictforge.operators.entities import latest_per_key
@@ -67,42 +67,61 @@ def split_base(latest: DataFrame) -> DataFrame:
     return latest.drop(*[a for a, _ in GROUP_FIELDS])
 
 
-def split_children(latest: DataFrame) -> DataFrame:
-    """Child rows keyed (record, occ_index), aligned across the parallel arrays.
+def split_children(latest: DataFrame, *carried: str) -> DataFrame:
+    """Child rows keyed (record, occ_index), aligned across the parallel arrays, with the
+    ``carried`` columns of their record.
 
     ``arrays_zip`` pads shorter arrays with nulls, so a record of lengths a, b, c
     gives max(a, b, c) rows; null arrays are read as empty first, since a null
     argument would null the whole zip.
     """
     zipped = F.arrays_zip(*[_empty_if_null(a).alias(n) for a, n in GROUP_FIELDS])
-    exploded = latest.select(*RECORD_KEYS, *AUDIT_FIELDS,
+    exploded = latest.select(*RECORD_KEYS, *AUDIT_FIELDS, *carried,
                              F.posexplode(zipped).alias("occ_index", "_occ"))
     return exploded.select(
         *RECORD_KEYS, F.col("occ_index").cast("int"),
-        *[F.col(f"_occ.{n}").alias(n) for _, n in GROUP_FIELDS], *AUDIT_FIELDS)
+        *[F.col(f"_occ.{n}").alias(n) for _, n in GROUP_FIELDS], *AUDIT_FIELDS, *carried)
 
 
-def _field_at(name: str):
-    """A one-argument lambda reading field ``name`` of the occurrence at position i."""
-    return lambda i: F.col("_m")[i][name]
-
-
-def assemble_records(base: DataFrame, children: DataFrame) -> DataFrame:
-    """Rebuild the parallel arrays from child rows, each value at its position.
+def with_occurrences(base: DataFrame, children: DataFrame) -> DataFrame:
+    """``base`` with the parallel arrays of its child rows, each value at its position.
 
     Arrays have length 1 + the largest position of the record's children, with
     null where no child has that position, and are empty for records without
-    children. Groups are one record's occurrences.
+    children. Groups are one record's occurrences, sorted once.
     """
+    fields = [n for _, n in GROUP_FIELDS]
     per_record = children.groupBy(*RECORD_KEYS).agg(
-        F.max("occ_index").alias("_max"),
-        F.map_from_entries(F.collect_list(F.struct(
-            "occ_index", F.struct(*[n for _, n in GROUP_FIELDS])))).alias("_m"))
-    positions = F.sequence(F.lit(0), F.col("_max"))
-    arrays = [F.transform(positions, _field_at(n)).alias(a) for a, n in GROUP_FIELDS]
-    rebuilt = per_record.select(*RECORD_KEYS, *arrays)
-    joined = base.select(*RECORD_KEYS).join(rebuilt, RECORD_KEYS, "left")
-    return joined.select(*RECORD_KEYS, *[_empty_if_null(a).alias(a) for a, _ in GROUP_FIELDS])
+        F.collect_list(F.struct("occ_index", *fields)).alias("_found"), F.max("occ_index").alias("_max"))
+    gaps = F.array_except(F.sequence(F.lit(0), F.col("_max")), F.col("_found.occ_index"))
+    empty = [F.lit(None).cast(children.schema[n].dataType).alias(n) for n in fields]
+    filled = F.array_sort(F.concat("_found", F.transform(gaps, lambda i: F.struct(i.alias("occ_index"), *empty))))
+    rebuilt = per_record.select(*RECORD_KEYS, filled.alias("_all"))
+    arrays = [F.coalesce(F.col(f"_all.{n}"), F.array().cast(_array_type(a))).alias(a) for a, n in GROUP_FIELDS]
+    return base.join(rebuilt, RECORD_KEYS, "left").select(*base.columns, *arrays)
+
+
+def assemble_records(base: DataFrame, children: DataFrame) -> DataFrame:
+    """The keys of all base rows with their rebuilt arrays (see :func:`with_occurrences`)."""
+    return with_occurrences(base.select(*RECORD_KEYS), children)
+
+
+BASE_SCHEMA = ("file_source string, record_key decimal(30,0), rectype string, acct_name string, amt_0 decimal(18,2), "
+               "create_ts timestamp, effective_ts timestamp, modify_id string")
+CHILD_SCHEMA = ("file_source string, record_key decimal(30,0), occ_index int, qty int, price decimal(18,2), "
+                "item string")
+
+
+def rebuild_records(spark: SparkSession, base_folder: str, child_folder: str) -> DataFrame:
+    """Whole records from any number of stored tables, read in one scan for each folder.
+
+    A folder holds Parquet tables, at any depth, that may each lack some columns: a field
+    that its table lacks is null. One row per record of the base tables, with its
+    occurrences from the child tables.
+    """
+    base, children = [spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+                      for folder, schema in ((base_folder, BASE_SCHEMA), (child_folder, CHILD_SCHEMA))]
+    return with_occurrences(base, children).select(*[c for c in LATEST_COLUMNS if c != "is_deleted"])
 
 
 def route_records(latest: DataFrame) -> DataFrame:

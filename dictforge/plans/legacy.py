@@ -86,10 +86,9 @@ def load_legacy_records(spark: SparkSession, base_dir: str, store_root: str | No
             base = ops.split_base(routed).withColumnRenamed("base_table", "target_table").drop("child_table")
             store.write("base", base, run_id=run_id, step="base", cluster_by=TARGET_CLUSTER)
         if "child" not in done:
-            children = ops.split_children(routed.where(F.col("child_table").isNotNull()))
-            tables = routed.select(*ops.RECORD_KEYS, F.col("child_table").alias("target_table"))
-            store.write("child", children.join(tables, ops.RECORD_KEYS), run_id=run_id, step="child",
-                        cluster_by=TARGET_CLUSTER)
+            children = ops.split_children(routed.where(F.col("child_table").isNotNull()), "child_table")
+            store.write("child", children.withColumnRenamed("child_table", "target_table"), run_id=run_id,
+                        step="child", cluster_by=TARGET_CLUSTER)
     counts = [store.read(kind).groupBy("target_table").agg(F.count(F.lit(1)).alias("rows"))
               for kind in ("base", "child")]
     return counts[0].unionByName(counts[1])

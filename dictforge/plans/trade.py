@@ -231,8 +231,9 @@ def nest_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def flatten_hierarchy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The nested customers flattened back to one row per order line."""
-    return hier.flatten_hierarchy(nest_hierarchy(spark, base_dir))
+    """One row per order line of each customer, with customers and orders that have none."""
+    t = Tables(spark, base_dir)
+    return hier.hierarchy_lines(t.trade_customers, t.trade_orders, t.trade_order_lines)
 
 
 def backorder_chain_ends(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ def test_nest_flatten_nest_round_trip(spark):
     nested = trade.nest_hierarchy(spark, data_dir())
     flat = H.flatten_hierarchy(nested)
     assert flat.count() >= nested.count()
+    assert_same_rows(trade.flatten_hierarchy(spark, data_dir()).collect(), flat.collect())
     # Nesting the flat rows again gives the same orders and lines per customer.
     again = {}
     for r in flat.collect():

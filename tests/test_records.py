@@ -56,6 +56,31 @@ def test_split_then_assemble_round_trip(spark):
     assert rebuilt[4].occ_qty == [None, 5, None, None] and rebuilt[4].occ_item == ["x", None, "z", "w"]
 
 
+def test_assemble_fills_gaps(spark):
+    base = spark.createDataFrame([("F", 1), ("F", 2)], "file_source string, record_key int")
+    children = spark.createDataFrame([("F", 1, 4, 40, None, "e"), ("F", 1, 1, 10, Decimal("1.00"), "b")],
+                                     "file_source string, record_key int, occ_index int, qty int, price decimal(18,2), item string")
+    one, two = R.assemble_records(base, children).orderBy("record_key").collect()
+    assert (one.occ_qty, one.occ_item) == ([None, 10, None, None, 40], [None, "b", None, None, "e"])
+    assert one.occ_price == [None, Decimal("1.00"), None, None, None] and two.occ_qty == two.occ_price == []
+
+
+def test_rebuild_from_tables_with_columns_of_their_own(spark, store_root):
+    def store(table, rows, schema):
+        spark.createDataFrame(rows, schema).write.parquet(f"{store_root}/{table}")
+
+    key = "file_source string, record_key decimal(30,0)"
+    store("base/F_A", [("F", Decimal(1), "a", "Ann")], f"{key}, rectype string, acct_name string")
+    store("base/F_B_HIST", [("F_HIST", Decimal(1), "b ", Decimal("2.50"))], f"{key}, rectype string, amt_0 decimal(18,2)")
+    store("base/deep/G", [("G", Decimal(7))], key)
+    store("child/F_A_REOCCUR", [("F", Decimal(1), 2, 5)], f"{key}, occ_index int, qty int")
+    store("child/F_B_HIST_REOCCUR", [("F_HIST", Decimal(1), 0, "x")], f"{key}, occ_index int, item string")
+    got = R.rebuild_records(spark, f"{store_root}/base", f"{store_root}/child").orderBy("file_source").collect()
+    assert [(r.file_source, r.rectype, r.acct_name, r.amt_0, r.occ_qty, r.occ_price, r.occ_item) for r in got] == [
+        ("F", "a", "Ann", None, [None, None, 5], [None] * 3, [None] * 3),
+        ("F_HIST", "b ", None, Decimal("2.50"), [None], [None], ["x"]), ("G", None, None, None, [], [], [])]
+
+
 def test_route_records(spark):
     rows = [rec(1, RECTYPE=" a ", OCC_QTY=[1]), rec(2, file="F1_HIST", RECTYPE=None),
             rec(3, RECTYPE="  "), rec(4, file="HIST", RECTYPE="b", OCC_ITEM=[None])]
