@@ -10,7 +10,7 @@ import re
 
 from conftest import data_dir
 from dictforge.operators import entities as ent
-from dictforge.plans import trade
+from dictforge.plans import dictionary, trade
 from dictforge.sources.entity_store import EntityStore
 
 
@@ -59,3 +59,7 @@ def test_a_hot_key_is_numbered_in_many_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def test_files_are_never_gathered_in_the_driver(spark):
+    assert "Broadcast" not in plan_of(dictionary.scan_all_source_columns(spark, data_dir("sf0.001")))
