@@ -109,7 +109,7 @@ def stream_workbook_import(spark: SparkSession, folder: str, target: str) -> Dat
 
 def unreadable_workbooks(spark: SparkSession, target: str) -> DataFrame:
     """The workbooks of a streamed import that could not be read, with the reason."""
-    return _imported(spark, target).where("error is not null").select("file_name", "error")
+    return _imported(spark, target).where("error is not null").groupBy("file_name").agg(F.min("error").alias("error"))
 
 
 def _imported(spark: SparkSession, target: str) -> DataFrame:

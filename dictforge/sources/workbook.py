@@ -1,22 +1,22 @@
 """Read dictionary workbooks (.xlsx) at scale.
 
 Workbooks are listed and loaded with the ``binaryFile`` source, one row per
-file, and decoded inside ``mapInPandas`` with ``zipfile`` and ``xml.etree``: each
-task parses its own files and streams rows out in Arrow batches, so no workbook
-passes through the driver. A sheet holds at most 1,048,576 rows, which bounds
-the work per file. A file that cannot be read to its end yields a last row with
+file. A task unpacks a workbook and cuts its sheet into pieces of whole rows, which
+takes little time; the pieces are shuffled and decoded with ``xml.etree`` by all
+tasks, so neither memory nor time hangs on the largest workbook's rows, and no workbook
+passes through the driver. A file that cannot be read to its end yields a row with
 ``error`` set instead of stopping the job; see :func:`whole_files`.
 """
 
 from __future__ import annotations
 
-import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import repeat
+from typing import BinaryIO
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,15 +41,19 @@ DICTIONARY_SHEET = "Data Dictionary Output"
 
 _M = f"{{{_NS['m']}}}"
 _ROW, _CELL, _VALUE, _INLINE, _TEXT = f"{_M}row", f"{_M}c", f"{_M}v", f"{_M}is", f"{_M}t"
+_ITEM = f"{_M}si"
+_SHEET_DATA = re.compile(rb"<((?:[\w.-]+:)?)sheetData(?:\s[^<>]*)?(?<!/)>")
+_BLOCK = 1 << 16
+PIECE_BYTES = 4 << 20  # of a sheet's XML, decoded together
 _LETTERS = re.compile(r"[A-Z]+")
 _COLUMN_CACHE: dict[str, int] = {}
 
 
 def _col_index(ref: str) -> int:
     """Zero-based column of a cell reference such as 'AB12'."""
-    letters = _LETTERS.match(ref).group(0)
-    index = _COLUMN_CACHE.get(letters)
+    index = _COLUMN_CACHE.get(ref.rstrip("0123456789"))
     if index is None:
+        letters = _LETTERS.match(ref).group(0)
         n = 0
         for ch in letters:
             n = n * 26 + (ord(ch) - 64)
@@ -57,7 +61,7 @@ def _col_index(ref: str) -> int:
     return index
 
 
-def _cell_text(cell: ET.Element, shared: list[str]) -> str | None:
+def _cell_text(cell: ET.Element, shared: dict[int, str]) -> str | None:
     t = cell.get("t")
     raw = None
     for child in cell:
@@ -97,22 +101,78 @@ def _sheet_path(zf: zipfile.ZipFile, sheet_name: str | None) -> str:
     return target if target.startswith("xl/") else f"xl/{target}"
 
 
-def iter_sheet_rows(content: bytes, sheet_name: str | None = None) -> Iterator[dict[int, str | None]]:
-    """Rows of one sheet as {column index: text}, streamed with ``iterparse``."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).findall("m:si", _NS):
-                shared.append("".join(x.text or "" for x in si.iter(f"{{{_NS['m']}}}t")))
+def _shared_strings(zf: zipfile.ZipFile) -> pa.Array:
+    """The string table of a workbook, held in little more than the size of its texts."""
+    arrays, texts = [], []
+    if "xl/sharedStrings.xml" in zf.namelist():
+        with zf.open("xl/sharedStrings.xml") as fh:
+            events = ET.iterparse(fh, ("start", "end"))
+            _, root = next(events)
+            for event, elem in events:
+                if event == "end" and elem.tag == _ITEM:
+                    texts.append("".join(x.text or "" for x in elem.iter(_TEXT)))
+                    root.clear()
+                    if len(texts) >= 10_000:
+                        arrays.append(pa.array(texts, pa.large_string()))
+                        texts = []
+    return pa.concat_arrays([*arrays, pa.array(texts, pa.large_string())])
+
+
+def _sheet_rows(top: bytes, body: bytes, strings: dict[int, str], last: bool) -> Iterator[dict[int, str | None]]:
+    """Rows of a piece of a sheet as {column index: text}. ``top`` is what stands before the
+    first row of the sheet; only the last piece is a document with an end."""
+    parser = ET.XMLPullParser()
+    parser.feed(top)
+    for at in range(0, len(body) + 1, _BLOCK):
+        parser.feed(body[at:at + _BLOCK])
+        if at + _BLOCK > len(body):
+            parser.close() if last else parser.flush()
+        for _, elem in parser.read_events():
+            if elem.tag == _ROW:
+                cells = {}
+                for i, c in enumerate(x for x in elem if x.tag == _CELL):
+                    ref = c.get("r")
+                    cells[_col_index(ref) if ref else i] = _cell_text(c, strings)
+                yield cells
+                elem.clear()
+
+
+def sheet_pieces(workbook: BinaryIO, sheet_name: str | None = None, max_rows: int | None = None,
+                 size: int = PIECE_BYTES) -> Iterator[dict]:
+    """One sheet in pieces of about ``size`` bytes that can be decoded apart from each other.
+
+    Pieces end where a row ends. Each has the number of its first row, the sheet's first
+    row as ``header``, and those texts of the string table that its cells refer to. A sheet
+    with comments or other markup that may hide the end of a row is not cut from there on,
+    nor is one whose text isn't ASCII-compatible. Pieces after ``max_rows`` data rows are left out.
+    """
+    with zipfile.ZipFile(workbook) as zf:
+        strings = _shared_strings(zf)
         with zf.open(_sheet_path(zf, sheet_name)) as fh:
-            for _, elem in ET.iterparse(fh):
-                if elem.tag == _ROW:
-                    cells = {}
-                    for i, c in enumerate(x for x in elem if x.tag == _CELL):
-                        ref = c.get("r")
-                        cells[_col_index(ref) if ref else i] = _cell_text(c, shared)
-                    yield cells
-                    elem.clear()
+            rest, first, header = bytearray(fh.read(size)), 0, None
+            start = _SHEET_DATA.search(rest)
+            top, prefix = (bytes(rest[:start.end()]), bytes(start[1])) if start else (b"", b"")
+            del rest[:len(top)]
+            tag = re.escape(prefix)
+            row_end, row_start = b"</" + prefix + b"row>", re.compile(b"<" + tag + rb"row[\s/>]")
+            value = re.compile(b"<" + tag + rb"v(?:\s[^<>]*)?>([^<]*)<")
+            plain, last = start is not None, False
+            while not last and (max_rows is None or first <= max_rows):
+                more = fh.read(size)
+                last, plain = not more, plain and b"<!" not in rest and b"<?" not in rest
+                end = len(rest) if last else rest.rfind(row_end) + len(row_end) if plain and row_end in rest else 0
+                if end or last:
+                    body = bytes(rest[:end])
+                    del rest[:end]
+                    used = sorted({int(v) for v in set(value.findall(body)) if v.strip().isdigit() and int(v) < len(strings)}) \
+                        if plain else range(len(strings))
+                    texts = strings.take(pa.array(used, pa.int64())).to_pylist()
+                    if header is None:
+                        header = next(_sheet_rows(top, body, dict(zip(used, texts)), last), {})
+                    yield {"first": first, "last": last, "header": list(header.items()), "top": top, "body": body,
+                           "used": used, "texts": texts}
+                    first += len(row_start.findall(body))
+                rest += more
 
 
 def _file_name(path: str) -> str:
@@ -123,66 +183,88 @@ def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") ->
     """One row per workbook: ``path`` and ``content`` (the file's bytes).
 
     The file source packs small files into one read partition; workbooks are
-    spread over one task each instead (the count comes from the file listing
-    alone), so they are decoded in parallel.
+    spread over a task each instead (the count comes from the file listing
+    alone), and over so many tasks that a few large ones seldom meet in one.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     n = files.select("path").count()
-    return files.select("path", "content").repartition(max(1, n), "path")
+    return files.select("path", "content").repartition(max(64, n), "path")
+
 
+PIECES = pa.schema([
+    ("path", pa.string()), ("error", pa.string()), ("first", pa.int32()), ("last", pa.bool_()),
+    ("header", pa.map_(pa.int32(), pa.string())), ("top", pa.binary()), ("body", pa.binary()),
+    ("used", pa.list_(pa.int32())), ("texts", pa.list_(pa.string()))])
+PIECES_DDL = ("path string, error string, first int, last boolean, header map<int, string>, top binary, body binary, "
+              "used array<int>, texts array<string>")
+ARROW_TYPES = {"string": pa.string(), "map<string, string>": pa.map_(pa.string(), pa.string())}
 
-SCAN_SCHEMA = ("file_name string, sheet_row int, error string, "
-               + ", ".join(f"{n} string" for n in NAMED_COLUMNS))
-POSITIONAL_SCHEMA = ("file_name string, sheet_row int, error string, "
-                     + ", ".join(f"{n} string" for _, n in DICTIONARY_COLUMNS))
 
+def _scan(files: DataFrame, sheet: str | None, max_rows: int | None, columns: dict[str, str],
+          reader: Callable[[dict], Callable[[int, dict], dict | None]]) -> DataFrame:
+    """Rows of one sheet of every workbook, with ``file_name``, ``sheet_row`` and ``error``.
 
-def _frame(records: list[dict], names: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(records, columns=["file_name", "sheet_row", "error", *names])
-    frame["sheet_row"] = frame["sheet_row"].astype("Int32")
-    for c in ["file_name", "error", *names]:
-        frame[c] = frame[c].astype(object)
-    return frame
+    One task reads a workbook and cuts its sheet; the pieces are dealt out and decoded by
+    all tasks. ``reader`` gets the sheet's first row and returns what makes the ``columns``
+    of a row from its number and cells, or None for a row to leave out.
+    """
+    schema = pa.schema([("file_name", pa.string()), ("sheet_row", pa.int32()), ("error", pa.string()),
+                        *((name, ARROW_TYPES[kind]) for name, kind in columns.items())])
+    ddl = ", ".join(["file_name string, sheet_row int, error string", *(f"{name} {kind}" for name, kind in columns.items())])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                try:
+                    for piece in sheet_pieces(pa.BufferReader(content.as_buffer()), sheet, max_rows):
+                        yield pa.RecordBatch.from_pylist([{"path": path, **piece}], PIECES)
+                except Exception as exc:
+                    yield pa.RecordBatch.from_pylist([{"path": path, "error": f"{type(exc).__name__}: {exc}"}], PIECES)
 
-def _decode(batches: Iterator[pd.DataFrame], by_name: bool, sheet: str | None,
-            max_rows: int | None) -> Iterator[pd.DataFrame]:
-    names = NAMED_COLUMNS if by_name else [n for _, n in DICTIONARY_COLUMNS]
-    for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            out: list[dict] = []
-            name = _file_name(path)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (row.to_pylist()[0] for batch in batches for row in map(batch.slice, range(len(batch)), repeat(1))):
+            out, name, error = [], _file_name(piece["path"]), piece["error"]
             try:
-                rows = iter_sheet_rows(bytes(content), sheet)
-                header = next(rows, {})
-                if by_name:
-                    index = {str(v).strip().lower(): k for k, v in header.items() if v is not None}
-                    positions = [(index.get(n), n) for n in names]
-                else:
-                    positions = list(DICTIONARY_COLUMNS)
-                for i, cells in enumerate(rows, start=1):
-                    if max_rows is not None and i > max_rows:
-                        break
-                    rec = {"file_name": name, "sheet_row": i, "error": None}
-                    rec.update({n: (cells.get(p) if p is not None else None) for p, n in positions})
-                    out.append(rec)
-                    if len(out) >= 10_000:
-                        yield _frame(out, names)
-                        out = []
+                if error is None:
+                    strings, values = dict(zip(piece["used"], piece["texts"])), reader(dict(piece["header"]))
+                    for i, cells in enumerate(_sheet_rows(piece["top"], piece["body"], strings, piece["last"]), piece["first"]):
+                        if max_rows is not None and i > max_rows:
+                            break
+                        found = values(i, cells)
+                        if found is not None:
+                            out.append({"file_name": name, "sheet_row": i, **found})
+                        if len(out) >= 10_000:
+                            yield pa.RecordBatch.from_pylist(out, schema)
+                            out = []
             except Exception as exc:
-                out.append({"file_name": name, "sheet_row": None, "error": f"{type(exc).__name__}: {exc}"})
-            if out:
-                yield _frame(out, names)
+                error = f"{type(exc).__name__}: {exc}"
+            if error is not None:
+                out.append({"file_name": name, "error": error})
+            yield pa.RecordBatch.from_pylist(out, schema)
+
+    pieces = files.select("path", "content").mapInArrow(cut, PIECES_DDL)
+    # A number of tasks of its own: small pieces take long to decode, so few tasks would be too few.
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    return pieces.repartition(tasks, "path", "first").mapInArrow(decode, ddl)
+
+
+def _by_position(positions: list[tuple[int | None, str]]) -> Callable[[int, dict], dict | None]:
+    return lambda i, cells: {n: cells.get(p) for p, n in positions} if i else None
 
 
 def scan_named_sheet(files: DataFrame, sheet: str = DICTIONARY_SHEET) -> DataFrame:
     """Rows of the named sheet of every workbook, header names as column names."""
-    return files.mapInPandas(lambda it: _decode(it, True, sheet, None), SCAN_SCHEMA)
+    def reader(header: dict) -> Callable[[int, dict], dict | None]:
+        index = {v.strip().lower(): k for k, v in header.items() if v is not None}
+        return _by_position([(index.get(n), n) for n in NAMED_COLUMNS])
+
+    return _scan(files, sheet, None, dict.fromkeys(NAMED_COLUMNS, "string"), reader)
 
 
 def scan_first_sheet(files: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Rows of the first sheet of every workbook, columns named by position."""
-    return files.mapInPandas(lambda it: _decode(it, False, None, max_rows), POSITIONAL_SCHEMA)
+    columns = {n: "string" for _, n in DICTIONARY_COLUMNS}
+    return _scan(files, None, max_rows, columns, lambda header: _by_position(DICTIONARY_COLUMNS))
 
 
 def whole_files(rows: DataFrame) -> DataFrame:
@@ -196,30 +278,15 @@ def scan_cells(files: DataFrame, sheet: str = DICTIONARY_SHEET) -> DataFrame:
     """Rows of the named sheet of every workbook as ``cells``, a map of the non-empty
     cells by lower-case header. Every header column is a key of the first row, which has
     sheet_row 0; of columns with the same header the first counts."""
-    schema = pa.schema([("file_name", pa.string()), ("sheet_row", pa.int32()), ("error", pa.string()),
-                        ("cells", pa.map_(pa.string(), pa.string()))])
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                out, name, positions = [], _file_name(path), {}
-                try:
-                    for i, cells in enumerate(iter_sheet_rows(content.as_py(), sheet)):
-                        if i == 0:
-                            for at, header in sorted(cells.items()):
-                                if header is not None:
-                                    positions.setdefault(header.strip().lower(), at)
-                            cells = {at: None for at in cells}
-                        found = [(header, cells.get(at)) for header, at in positions.items() if i == 0 or cells.get(at) is not None]
-                        out.append({"file_name": name, "sheet_row": i, "error": None, "cells": found})
-                        if len(out) >= 10_000:
-                            yield pa.RecordBatch.from_pylist(out, schema)
-                            out = []
-                except Exception as exc:
-                    out.append({"file_name": name, "sheet_row": None, "error": f"{type(exc).__name__}: {exc}", "cells": []})
-                yield pa.RecordBatch.from_pylist(out, schema)
-
-    return files.mapInArrow(decode, "file_name string, sheet_row int, error string, cells map<string, string>")
+    def reader(header: dict) -> Callable[[int, dict], dict | None]:
+        positions: dict[str, int] = {}
+        for at, name in sorted(header.items()):
+            if name is not None:
+                positions.setdefault(name.strip().lower(), at)
+        return lambda i, cells: {"cells": [(name, cells.get(at) if i else None) for name, at in positions.items()
+                                           if i == 0 or cells.get(at) is not None]}
+
+    return _scan(files, sheet, None, {"cells": "map<string, string>"}, reader)
 
 
 def column_types(cells: DataFrame) -> DataFrame:
