@@ -182,13 +182,10 @@ def _file_name(path: str) -> str:
 def list_workbooks(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
     """One row per workbook: ``path`` and ``content`` (the file's bytes).
 
-    The file source packs small files into one read partition; workbooks are
-    spread over a task each instead (the count comes from the file listing
-    alone), and over so many tasks that a few large ones seldom meet in one.
+    The file source gives a large file a task of its own and packs small ones by size, so
+    the contents, which are one value each, stay where they are read.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    n = files.select("path").count()
-    return files.select("path", "content").repartition(max(64, n), "path")
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
 
 
 PIECES = pa.schema([
