@@ -14,6 +14,7 @@ import re
 import zipfile
 import xml.etree.ElementTree as ET
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import repeat
 from typing import BinaryIO
 
@@ -61,6 +62,15 @@ def _col_index(ref: str) -> int:
     return index
 
 
+@lru_cache(maxsize=10_000)
+def _number_text(raw: str) -> str:
+    try:
+        num = float(raw)
+    except ValueError:
+        return raw
+    return str(int(num)) if num.is_integer() else raw
+
+
 def _cell_text(cell: ET.Element, shared: dict[int, str]) -> str | None:
     t = cell.get("t")
     raw = None
@@ -76,13 +86,7 @@ def _cell_text(cell: ET.Element, shared: dict[int, str]) -> str | None:
         return shared[int(raw)] or None
     if t == "b":
         return "TRUE" if raw == "1" else "FALSE"
-    if t in (None, "n"):
-        try:
-            num = float(raw)
-        except ValueError:
-            return raw
-        return str(int(num)) if num.is_integer() else raw
-    return raw or None
+    return _number_text(raw) if t in (None, "n") else raw or None
 
 
 def _sheet_path(zf: zipfile.ZipFile, sheet_name: str | None) -> str:
@@ -198,12 +202,12 @@ ARROW_TYPES = {"string": pa.string(), "map<string, string>": pa.map_(pa.string()
 
 
 def _scan(files: DataFrame, sheet: str | None, max_rows: int | None, columns: dict[str, str],
-          reader: Callable[[dict], Callable[[int, dict], dict | None]]) -> DataFrame:
+          reader: Callable[[dict], Callable[[int, dict], list | None]]) -> DataFrame:
     """Rows of one sheet of every workbook, with ``file_name``, ``sheet_row`` and ``error``.
 
     One task reads a workbook and cuts its sheet; the pieces are dealt out and decoded by
-    all tasks. ``reader`` gets the sheet's first row and returns what makes the ``columns``
-    of a row from its number and cells, or None for a row to leave out.
+    all tasks. ``reader`` gets the sheet's first row and returns what makes the values of the
+    ``columns`` of a row from its number and cells, or None for a row to leave out.
     """
     schema = pa.schema([("file_name", pa.string()), ("sheet_row", pa.int32()), ("error", pa.string()),
                         *((name, ARROW_TYPES[kind]) for name, kind in columns.items())])
@@ -218,6 +222,10 @@ def _scan(files: DataFrame, sheet: str | None, max_rows: int | None, columns: di
                 except Exception as exc:
                     yield pa.RecordBatch.from_pylist([{"path": path, "error": f"{type(exc).__name__}: {exc}"}], PIECES)
 
+    def table(rows: list[tuple]) -> pa.RecordBatch:
+        values = zip(*rows) if rows else [()] * len(schema)
+        return pa.RecordBatch.from_arrays([pa.array(v, field.type) for v, field in zip(values, schema)], schema=schema)
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in (row.to_pylist()[0] for batch in batches for row in map(batch.slice, range(len(batch)), repeat(1))):
             out, name, error = [], _file_name(piece["path"]), piece["error"]
@@ -229,15 +237,15 @@ def _scan(files: DataFrame, sheet: str | None, max_rows: int | None, columns: di
                             break
                         found = values(i, cells)
                         if found is not None:
-                            out.append({"file_name": name, "sheet_row": i, **found})
+                            out.append((name, i, None, *found))
                         if len(out) >= 10_000:
-                            yield pa.RecordBatch.from_pylist(out, schema)
+                            yield table(out)
                             out = []
             except Exception as exc:
                 error = f"{type(exc).__name__}: {exc}"
             if error is not None:
-                out.append({"file_name": name, "error": error})
-            yield pa.RecordBatch.from_pylist(out, schema)
+                out.append((name, None, error, *[None] * len(columns)))
+            yield table(out)
 
     pieces = files.select("path", "content").mapInArrow(cut, PIECES_DDL)
     # A number of tasks of its own: small pieces take long to decode, so few tasks would be too few.
@@ -245,15 +253,15 @@ def _scan(files: DataFrame, sheet: str | None, max_rows: int | None, columns: di
     return pieces.repartition(tasks, "path", "first").mapInArrow(decode, ddl)
 
 
-def _by_position(positions: list[tuple[int | None, str]]) -> Callable[[int, dict], dict | None]:
-    return lambda i, cells: {n: cells.get(p) for p, n in positions} if i else None
+def _by_position(positions: list[int | None]) -> Callable[[int, dict], list | None]:
+    return lambda i, cells: [*map(cells.get, positions)] if i else None
 
 
 def scan_named_sheet(files: DataFrame, sheet: str = DICTIONARY_SHEET) -> DataFrame:
     """Rows of the named sheet of every workbook, header names as column names."""
-    def reader(header: dict) -> Callable[[int, dict], dict | None]:
+    def reader(header: dict) -> Callable[[int, dict], list | None]:
         index = {v.strip().lower(): k for k, v in header.items() if v is not None}
-        return _by_position([(index.get(n), n) for n in NAMED_COLUMNS])
+        return _by_position([index.get(n) for n in NAMED_COLUMNS])
 
     return _scan(files, sheet, None, dict.fromkeys(NAMED_COLUMNS, "string"), reader)
 
@@ -261,7 +269,7 @@ def scan_named_sheet(files: DataFrame, sheet: str = DICTIONARY_SHEET) -> DataFra
 def scan_first_sheet(files: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Rows of the first sheet of every workbook, columns named by position."""
     columns = {n: "string" for _, n in DICTIONARY_COLUMNS}
-    return _scan(files, None, max_rows, columns, lambda header: _by_position(DICTIONARY_COLUMNS))
+    return _scan(files, None, max_rows, columns, lambda header: _by_position([p for p, _ in DICTIONARY_COLUMNS]))
 
 
 def whole_files(rows: DataFrame) -> DataFrame:
@@ -275,13 +283,13 @@ def scan_cells(files: DataFrame, sheet: str = DICTIONARY_SHEET) -> DataFrame:
     """Rows of the named sheet of every workbook as ``cells``, a map of the non-empty
     cells by lower-case header. Every header column is a key of the first row, which has
     sheet_row 0; of columns with the same header the first counts."""
-    def reader(header: dict) -> Callable[[int, dict], dict | None]:
+    def reader(header: dict) -> Callable[[int, dict], list | None]:
         positions: dict[str, int] = {}
         for at, name in sorted(header.items()):
             if name is not None:
                 positions.setdefault(name.strip().lower(), at)
-        return lambda i, cells: {"cells": [(name, cells.get(at) if i else None) for name, at in positions.items()
-                                           if i == 0 or cells.get(at) is not None]}
+        return lambda i, cells: [[(name, cells.get(at) if i else None) for name, at in positions.items()
+                                  if i == 0 or cells.get(at) is not None]]
 
     return _scan(files, sheet, None, {"cells": "map<string, string>"}, reader)
 
