@@ -95,7 +95,7 @@ def with_occurrences(base: DataFrame, children: DataFrame) -> DataFrame:
         F.collect_list(F.struct("occ_index", *fields)).alias("_found"), F.max("occ_index").alias("_max"))
     gaps = F.array_except(F.sequence(F.lit(0), F.col("_max")), F.col("_found.occ_index"))
     empty = [F.lit(None).cast(children.schema[n].dataType).alias(n) for n in fields]
-    filled = F.array_sort(F.concat("_found", F.transform(gaps, lambda i: F.struct(i.alias("occ_index"), *empty))))
+    filled = F.sort_array(F.concat("_found", F.transform(gaps, lambda i: F.struct(i.alias("occ_index"), *empty))))
     rebuilt = per_record.select(*RECORD_KEYS, filled.alias("_all"))
     arrays = [F.coalesce(F.col(f"_all.{n}"), F.array().cast(_array_type(a))).alias(a) for a, n in GROUP_FIELDS]
     return base.join(rebuilt, RECORD_KEYS, "left").select(*base.columns, *arrays)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dictforge.operators import records as ops
 from dictforge.session import new_run_folder, new_run_id
-from dictforge.sources.entity_store import EntityStore
+from dictforge.sources.entity_store import EntityStore, clustered
 from dictforge.sources.tables import Tables
 
 
@@ -68,10 +68,11 @@ def load_legacy_records(spark: SparkSession, base_dir: str, store_root: str | No
 
     Target tables (one per file, record type and history flag, and their
     children) number in the thousands, so they are stored as two datasets, base
-    and child, range-clustered by (target_table, file_source, record_key): each
+    and child, range-clustered by (base table, file_source, record_key): each
     target table is a contiguous, sorted run of rows, and a reader of one table
     skips the others through Parquet min/max statistics (see
-    :func:`read_target_table`) without a folder and small files per table. Each
+    :func:`read_target_table`) without a folder and small files per table. Whole
+    records are clustered once, before their occurrences become rows. Each
     dataset is committed atomically under ``run_id`` (a fresh id unless given):
     a restart after a stop, with the same id, skips committed writes and redoes
     the rest.
@@ -81,14 +82,14 @@ def load_legacy_records(spark: SparkSession, base_dir: str, store_root: str | No
     done = store.completed_steps(run_id)
     if not {"base", "child"} <= set(done):
         latest = _latest(spark, base_dir).where(~F.coalesce(F.col("is_deleted"), F.lit(False)))
-        routed = ops.route_records(latest).checkpoint()
+        routed = ops.route_records(latest).withColumnRenamed("base_table", "target_table")
+        routed = clustered(routed.checkpoint(), TARGET_CLUSTER).checkpoint()
         if "base" not in done:
-            base = ops.split_base(routed).withColumnRenamed("base_table", "target_table").drop("child_table")
-            store.write("base", base, run_id=run_id, step="base", cluster_by=TARGET_CLUSTER)
+            store.write("base", ops.split_base(routed).drop("child_table"), run_id=run_id, step="base", cluster_by=None)
         if "child" not in done:
             children = ops.split_children(routed.where(F.col("child_table").isNotNull()), "child_table")
             store.write("child", children.withColumnRenamed("child_table", "target_table"), run_id=run_id,
-                        step="child", cluster_by=TARGET_CLUSTER)
+                        step="child", cluster_by=None)
     counts = [store.read(kind).groupBy("target_table").agg(F.count(F.lit(1)).alias("rows"))
               for kind in ("base", "child")]
     return counts[0].unionByName(counts[1])
